@@ -1,0 +1,102 @@
+"""A plain-Python statement of the landed-file reading rules, used as a test oracle.
+
+It reads the whole landing table into memory, so it is only for the small
+test tables.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections import defaultdict
+
+import duckdb
+
+
+def load_versions(root: str) -> dict[tuple[str, object], list[tuple[int, str]]]:
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    rows = con.sql(
+        f"SELECT path, landed_at, line_no, text FROM read_parquet('{root}/landing_files.parquet')"
+    ).fetchall()
+    versions = defaultdict(list)
+    for path, landed_at, line_no, text in rows:
+        versions[(path, landed_at)].append((line_no, text))
+    for key in versions:
+        versions[key].sort()
+    return versions
+
+
+def current(versions):
+    latest = {}
+    for path, landed_at in versions:
+        if path not in latest or landed_at > latest[path]:
+            latest[path] = landed_at
+    return {(p, t): versions[(p, t)] for p, t in latest.items()}
+
+
+def content(lines) -> str:
+    return "\n".join(text for _, text in lines)
+
+
+def one_value(text: str):
+    """(True, value) when the text is exactly one JSON value."""
+    try:
+        return True, json.loads(text)
+    except ValueError:
+        return False, None
+
+
+def record_line(text: str):
+    """Records of a valid JSON Lines line, or None when the line is not valid."""
+    if not text.strip():
+        return []
+    ok, value = one_value(text)
+    if not ok:
+        return None
+    if isinstance(value, dict):
+        return [value]
+    if isinstance(value, list) and all(isinstance(v, dict) for v in value):
+        return list(value)
+    return None
+
+
+def read_auto(lines):
+    """(layout, status, records list or None)."""
+    ok, value = one_value(content(lines).strip())
+    if ok:
+        if isinstance(value, dict):
+            records = [value]
+        elif isinstance(value, list):
+            records = list(value)
+        else:
+            return "document", "error", None
+        layout = "document"
+    else:
+        records = []
+        for _, text in lines:
+            got = record_line(text)
+            if got is None:
+                return None, "error", None
+            records.extend(got)
+        layout = "lines"
+    keyed = [r for r in records if isinstance(r, dict) and r]
+    status = "empty" if not records or not keyed else "ok"
+    return layout, status, records
+
+
+def flatten(record, prefix=""):
+    out = {}
+    if not isinstance(record, dict):
+        return out
+    for key, value in record.items():
+        name = f"{prefix}{key}"
+        if isinstance(value, dict) and value:
+            out.update(flatten(value, name + "."))
+        else:
+            out[name] = value
+    return out
+
+
+def is_nan(value) -> bool:
+    return isinstance(value, float) and math.isnan(value)
