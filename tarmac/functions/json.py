@@ -37,7 +37,7 @@ def variant_kind(value: Column) -> Column:
     NULL input gives NULL; a JSON null gives 'VOID'.
     """
     schema = F.schema_of_variant(value)
-    return F.regexp_extract(schema, r"^([A-Z_]+)", 1)
+    return F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
 
 
 def json_elements(text: Column) -> Column:
@@ -60,7 +60,7 @@ def json_string_field(element: Column, key: str) -> Column:
     """String value of ``key`` in an object element, ``''`` when the key is absent,
     null, not a string, or the element is not an object. Never NULL."""
     value = field(element, key)
-    return F.when(variant_kind(value) == "STRING", F.variant_get(value, "$", "string")).otherwise(
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")).otherwise(
         F.lit("")
     )
 
@@ -70,7 +70,7 @@ def json_int_field(element: Column, key: str) -> Column:
     optional sign and ASCII digits. Out-of-range, fractional, blank-padded or
     other values give NULL."""
     value = field(element, key)
-    kind = variant_kind(value)
+    kind = F.schema_of_variant(value)
     text = F.variant_get(value, "$", "string")
     return (
         F.when((kind == "STRING") & text.rlike(CLEAN_INTEGER), text.try_cast("int"))

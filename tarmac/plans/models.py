@@ -109,16 +109,20 @@ def transactions_enriched(staging: DataFrame, locations: DataFrame) -> DataFrame
     """Segment rows with countries, distinct departures per booking id and journey type, deduplicated.
 
     The distinct departure count is computed as an aggregate per id and
-    joined back (null ids form one group), instead of a window over the id.
-    The deduplication runs before that join; this is equivalent because the
-    two added columns are functions of the id and of the countries.
+    joined back (null ids form one group), instead of a window over the id,
+    which would sort a hot id's rows in one task. The deduplication runs
+    before that join; this is equivalent because the two added columns are
+    functions of the id and of the countries.
     """
     typed = with_countries(staging, locations).withColumn(
         "JourneyType", journey_type(F.col("OriginCountry"), F.col("DestinationCountry"))
     )
     rows = typed.distinct()
+    # Deduplicated rows keep every (id, departure) pair, so the count is taken
+    # from them: the staging input is then read and parsed once, and the
+    # distinct's shuffle is reused by both branches.
     departures = distinct_count_per_key(
-        staging, ["UniqueId"], "DepartureAirportCode", "NumberOfSegments"
+        rows, ["UniqueId"], "DepartureAirportCode", "NumberOfSegments"
     ).withColumnRenamed("UniqueId", "_id")
     joined = rows.join(departures, rows["UniqueId"].eqNullSafe(departures["_id"]), "left")
     return joined.select(

@@ -41,8 +41,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy input at least one partition per core.
+
+    Large inputs already scan as many splits and are returned unchanged; a
+    small input stored in few row groups would otherwise parse its JSON on a
+    handful of cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, BOOKINGS).select(*BOOKING_COLUMNS)
+    return spread(read_table(spark, root, BOOKINGS).select(*BOOKING_COLUMNS))
 
 
 def read_airports(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +63,7 @@ def read_airports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LANDING_FILES).select("path", "line_no", "text", "landed_at")
+    return spread(read_table(spark, root, LANDING_FILES).select("path", "line_no", "text", "landed_at"))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
