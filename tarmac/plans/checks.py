@@ -258,3 +258,9 @@ SELECT UniqueId, sum(c)::BIGINT AS n_rows, count(*) AS n_versions,
        CASE WHEN count(*) = 1 THEN 'exact' ELSE 'conflicting' END AS kind
 FROM v GROUP BY UniqueId HAVING sum(c) >= 2
 """
+
+# The distinct raw rows, each once.
+DISTINCT_BOOKING_ROWS_SQL = """
+SELECT DISTINCT UniqueId, TransactionDateUTC, Itinerary, OriginAirportCode, DestinationAirportCode, OneWayOrReturn, Segment
+FROM bookings
+"""

@@ -114,10 +114,19 @@ def transactions_enriched(staging: DataFrame, locations: DataFrame) -> DataFrame
     before that join; this is equivalent because the two added columns are
     functions of the id and of the countries.
     """
+    return with_departure_counts(enriched_base(staging, locations))
+
+
+def enriched_base(staging: DataFrame, locations: DataFrame) -> DataFrame:
+    """Distinct segment rows with countries and journey type (everything but the departure count)."""
     typed = with_countries(staging, locations).withColumn(
         "JourneyType", journey_type(F.col("OriginCountry"), F.col("DestinationCountry"))
     )
-    rows = typed.distinct()
+    return typed.distinct()
+
+
+def with_departure_counts(rows: DataFrame) -> DataFrame:
+    """Add NumberOfSegments, the distinct departure codes of each id, to distinct enriched rows."""
     # Deduplicated rows keep every (id, departure) pair, so the count is taken
     # from them: the staging input is then read and parsed once, and the
     # distinct's shuffle is reused by both branches.
