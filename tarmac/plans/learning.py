@@ -146,18 +146,23 @@ def run_booking_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     last_day = daily.agg(F.max("day").alias("d")).first().d
     if last_day is None:
         return spark.createDataFrame([], "OriginCountry string, day date, forecast_bookings double")
-    calendar = spark.range(HISTORY_DAYS).select(F.date_sub(F.lit(last_day), F.col("id").cast("int")).alias("day"))
     countries = daily.select("OriginCountry").distinct()
+    # Every country gets the same day grid, built per row with sequence().
     history = (
-        countries.join(bounded_broadcast(calendar), how="inner")
+        countries.select(
+            "OriginCountry",
+            F.explode(F.sequence(F.date_sub(F.lit(last_day), HISTORY_DAYS - 1), F.lit(last_day))).alias("day"),
+        )
         .join(daily, ["OriginCountry", "day"], "left")
         .fillna(0, ["bookings"])
     )
     weekday_mean = history.groupBy("OriginCountry", F.dayofweek("day").alias("dow")).agg(
         F.avg("bookings").alias("forecast_bookings")
     )
-    future = spark.range(1, FORECAST_DAYS + 1).select(F.date_add(F.lit(last_day), F.col("id").cast("int")).alias("day"))
-    plan = countries.join(bounded_broadcast(future), how="inner").withColumn("dow", F.dayofweek("day"))
+    plan = countries.select(
+        "OriginCountry",
+        F.explode(F.sequence(F.date_add(F.lit(last_day), 1), F.date_add(F.lit(last_day), FORECAST_DAYS))).alias("day"),
+    ).withColumn("dow", F.dayofweek("day"))
     return plan.join(weekday_mean, ["OriginCountry", "dow"], "left").select(
         "OriginCountry", "day", F.coalesce("forecast_bookings", F.lit(0.0)).alias("forecast_bookings")
     )
