@@ -12,7 +12,7 @@ from tarmac.sources import landing, loader
 from tarmac.sources.landing import VERSION
 from tarmac.sources.loader import leaf_text, restrict
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import BOOKING_COLUMNS, AIRPORT_COLUMNS, read_landing_files
+from tarmac.sources.tables import AIRPORT_COLUMNS, BOOKING_COLUMNS, read_landing_files, source_key
 
 
 def _current_json(spark: SparkSession, root: str):
@@ -268,7 +268,7 @@ def run_landing_bookings_merge(spark: SparkSession, root: str) -> DataFrame:
     reads new versions, and because the merge is idempotent, a stop between
     replacing the table and recording progress is harmless.
     """
-    store = TableStore(spark, "tarmac_merge")
+    store = TableStore(spark, f"tarmac_merge_{source_key(root)}")
     lines = read_landing_files(spark, root)
     versions = _all_json_versions(lines)
     if store.exists("merged_versions"):

@@ -37,7 +37,7 @@ class TableStore:
         return f"`{self.database}`.`{identifier(name)}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(identifier(name), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{identifier(name)}")
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Replace table ``name`` with ``df`` (schema and rows) in one catalog step."""

@@ -7,6 +7,7 @@ pushdown reach the reader.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -98,6 +99,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def source_key(root: str) -> str:
+    """A short stable key for a source directory, to keep incremental state per source."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_folder(base: str, prefix: str) -> str:
     """A new, unique folder name below ``base`` (not created here)."""
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -17,23 +17,20 @@ Two ways of keeping results exact across restarts are used:
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.timestamps import parse_booking_time
 from tarmac.plans.models import country_summary, enriched_base, stg_locations, stg_transactions, with_departure_counts
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import BOOKING_COLUMNS, BOOKINGS, read_airports, shared_root
+from tarmac.sources.tables import BOOKING_COLUMNS, BOOKINGS, read_airports, shared_root, source_key
 
 BOOKING_SCHEMA = ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
 
 
 def state_folder(spark: SparkSession, name: str, root: str) -> str:
     """Progress and output folder of one streaming job over one source directory."""
-    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/streams/{name}-{key}"
+    return f"{shared_root(spark)}/streams/{name}-{source_key(root)}"
 
 
 def booking_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
