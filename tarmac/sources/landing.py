@@ -167,8 +167,10 @@ def parse_versions(lines: DataFrame) -> ParsedFiles:
 
     # Multi-line versions that are not valid JSON Lines: try them as one document.
     candidates = per_version.where((F.col("n_nonblank") >= 2) & ~F.col("lines_ok")).select(*VERSION)
+    # Joins against lists derived from the parse are left to AQE, which sees
+    # their measured size at runtime; a count here would parse every line twice.
     assembled = (
-        lines_of(lines, candidates)
+        lines.join(candidates, VERSION, "left_semi")
         .groupBy(*VERSION)
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
         .select(*VERSION, parse_json_value(F.concat_ws("\n", F.transform("_lines", lambda x: x["text"]))).alias("doc"))
@@ -213,12 +215,10 @@ def parse_versions(lines: DataFrame) -> ParsedFiles:
 
     # Records of versions read line by line (including single-line documents).
     readable_lines = status.where((F.col("status") != "error") & ((F.col("layout") == "lines") | single_from(status)))
-    from_lines = _number_line_records(
-        facts.join(bounded_broadcast(readable_lines.select(*VERSION), VERSION_BROADCAST_LIMIT), VERSION, "left_semi")
-    )
+    from_lines = _number_line_records(facts.join(readable_lines.select(*VERSION), VERSION, "left_semi"))
     multi_docs = status.where((F.col("status") != "error") & (F.col("layout") == "document") & ~single_from(status))
     from_docs = (
-        assembled.join(bounded_broadcast(multi_docs.select(*VERSION), VERSION_BROADCAST_LIMIT), VERSION, "left_semi")
+        assembled.join(multi_docs.select(*VERSION), VERSION, "left_semi")
         .select(*VERSION, F.posexplode(_records_of(F.col("doc"))).alias("_idx", "record"))
         .select(*VERSION, (F.col("_idx") + 1).cast("bigint").alias("record_no"), "record")
     )
