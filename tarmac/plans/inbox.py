@@ -292,10 +292,12 @@ def run_landing_country_summary(spark: SparkSession, root: str) -> DataFrame:
     keep = loader.loaded_versions(result.audit)
     records = restrict(result.loaded.records, keep)
     rec = F.col("record")
-    present = lambda key: F.try_variant_get(rec, f"$.{key}", "variant").isNotNull()
-    fields = lambda keys: [
-        leaf_text(F.try_variant_get(rec, f"$.{k}", "variant")).alias(k) for k in keys
-    ]
+    def present(key: str):
+        return F.try_variant_get(rec, f"$.{key}", "variant").isNotNull()
+
+    def fields(keys):
+        return [leaf_text(F.try_variant_get(rec, f"$.{k}", "variant")).alias(k) for k in keys]
+
     bookings = records.where(present("UniqueId")).select(*fields(BOOKING_COLUMNS))
     airports = records.where(present("AirportCode")).select(*fields(AIRPORT_COLUMNS))
     store = TableStore(spark, "tarmac_inbox_models")

@@ -24,6 +24,16 @@ from tarmac.functions.timestamps import parse_booking_time
 from tarmac.operators.relational import explode_json_array, lookup
 from tarmac.sources.tables import read_airports, read_bookings
 
+# The raw booking columns, as they arrive.
+BOOKING_SOURCE_COLUMNS = [
+    "UniqueId",
+    "TransactionDateUTC",
+    "Itinerary",
+    "OriginAirportCode",
+    "DestinationAirportCode",
+    "OneWayOrReturn",
+    "Segment",
+]
 STAGING_COLUMNS = [
     "UniqueId",
     "TransactionDateUTC",

@@ -2,7 +2,7 @@
 
 import pytest
 
-import landing_reference as ref
+import landing_oracle as ref
 from tarmac.plans import inbox
 from tarmac.sources import landing
 from tarmac.sources.tables import read_landing_files
@@ -13,7 +13,7 @@ def root(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
-def test_read_auto_matches_reference(spark, root):
+def test_read_auto_matches_plain_python(spark, root):
     lines = read_landing_files(spark, root)
     parsed = landing.parse_versions(landing.lines_of(lines, landing.json_manifest(lines)))
     got = {r.path: (r.layout, r.status, r.records) for r in parsed.status.collect()}
@@ -28,7 +28,7 @@ def test_read_auto_matches_reference(spark, root):
     assert got == expected
 
 
-def test_flatten_matches_reference(spark, root):
+def test_flatten_matches_plain_python(spark, root):
     names = {}
     versions = ref.current(ref.load_versions(root))
     for path, _ in versions:
@@ -72,3 +72,41 @@ def test_made_up_layouts_agree(spark):
         "in/e.json": ("document", "empty", 1),
         "in/f.json": (None, "error", None),
     }
+
+
+def test_landing_summary_matches_plain_python(spark, root):
+    import json
+
+    import duckdb
+    import pandas as pd
+
+    from compare import assert_same_rows, rows_of_duckdb, rows_of_spark
+    from tarmac.plans import models
+
+    def text(v):
+        return v if v is None or isinstance(v, str) else json.dumps(v)
+
+    versions = ref.current(ref.load_versions(root))
+    names = {}
+    for path, _ in versions:
+        if path.endswith(".json"):
+            names.setdefault(inbox.landing_table_name(path), []).append(path)
+    bookings, airports = [], []
+    for (path, _), lines_ in versions.items():
+        if not path.endswith(".json") or len(names[inbox.landing_table_name(path)]) > 1:
+            continue
+        _, status, records = ref.read_auto(lines_)
+        if status != "ok":
+            continue
+        for rec in records:
+            if isinstance(rec, dict) and "UniqueId" in rec:
+                bookings.append({k: text(rec.get(k)) for k in models.BOOKING_SOURCE_COLUMNS})
+            if isinstance(rec, dict) and "AirportCode" in rec:
+                airports.append({k: text(rec.get(k)) for k in ["AirportCode", "CountryName", "Region"]})
+    con = duckdb.connect()
+    con.register("bookings", pd.DataFrame(bookings, columns=models.BOOKING_SOURCE_COLUMNS, dtype=object))
+    con.register("airports", pd.DataFrame(airports, columns=["AirportCode", "CountryName", "Region"], dtype=object))
+    assert_same_rows(
+        rows_of_spark(inbox.run_landing_country_summary(spark, root)),
+        rows_of_duckdb(con, models.COUNTRY_SUMMARY_SQL),
+    )
