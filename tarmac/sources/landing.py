@@ -22,6 +22,7 @@ prefix sum, so no version's lines are sorted in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -147,9 +148,20 @@ class ParsedFiles:
     records: DataFrame
 
 
-def parse_versions(lines: DataFrame) -> ParsedFiles:
-    """Parse every version present in ``lines`` under the document-or-lines rule."""
-    facts = line_facts(lines)
+def _keep(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame] | None = None) -> ParsedFiles:
+    """Parse every version present in ``lines`` under the document-or-lines rule.
+
+    ``stage`` may store intermediate results (the parsed lines, assembled
+    documents and the status) so that later steps read them instead of
+    parsing the text again; without it everything stays one lazy plan.
+    """
+    stored = stage is not None
+    stage = stage or _keep
+    facts = stage(line_facts(lines), "lines")
     line_records = _records_of(F.col("value"))
     n_rec, n_keyed = _record_counts(line_records)
     per_version = facts.groupBy(*VERSION).agg(
@@ -170,11 +182,13 @@ def parse_versions(lines: DataFrame) -> ParsedFiles:
     # Joins against lists derived from the parse are left to AQE, which sees
     # their measured size at runtime; a count here would parse every line twice.
     assembled = (
-        lines.join(candidates, VERSION, "left_semi")
+        (facts if stored else lines)
+        .join(candidates, VERSION, "left_semi")
         .groupBy(*VERSION)
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
         .select(*VERSION, parse_json_value(F.concat_ws("\n", F.transform("_lines", lambda x: x["text"]))).alias("doc"))
     )
+    assembled = stage(assembled, "documents")
     doc_records = _records_of(F.col("doc"))
     d_rec, d_keyed = _record_counts(doc_records)
     documents = assembled.select(
@@ -212,6 +226,7 @@ def parse_versions(lines: DataFrame) -> ParsedFiles:
         "n_lines",
         ((F.col("n_nonblank") >= 2) & F.col("doc_kind").isNotNull()).alias("from_document"),
     )
+    status = stage(status, "status")
 
     # Records of versions read line by line (including single-line documents).
     readable_lines = status.where((F.col("status") != "error") & ((F.col("layout") == "lines") | single_from(status)))

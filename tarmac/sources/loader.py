@@ -220,8 +220,10 @@ def materialize(spark: SparkSession, df: DataFrame, prefix: str) -> DataFrame:
 
 def analyse(spark: SparkSession, lines: DataFrame, versions: DataFrame) -> LoadedFiles:
     """Parse, flatten and profile the given file versions; keep records of readable ones."""
-    parsed = landing.parse_versions(landing.lines_of(lines, versions))
-    status = materialize(spark, parsed.status, "status")
+    parsed = landing.parse_versions(
+        landing.lines_of(lines, versions), stage=lambda df, name: materialize(spark, df, name)
+    )
+    status = parsed.status
     records = materialize(
         spark,
         parsed.records.withColumn("file_id", F.xxhash64(*VERSION)).repartition("file_id"),
@@ -273,7 +275,8 @@ def write_tables(
         except Exception:
             return (path, landed_at), False
 
-    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+    threads = max(WRITE_THREADS, store.spark.sparkContext.defaultParallelism)
+    with ThreadPoolExecutor(max_workers=threads) as pool:
         return dict(pool.map(one, targets))
 
 

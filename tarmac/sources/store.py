@@ -24,6 +24,13 @@ def identifier(name: str) -> str:
     return cleaned or "_"
 
 
+def schema_ddl(df: DataFrame) -> str:
+    """Column list for CREATE TABLE, so the catalog need not read files to learn the schema."""
+    return ", ".join(
+        "`" + f.name.replace("`", "``") + "` " + f.dataType.simpleString() for f in df.schema.fields
+    )
+
+
 class TableStore:
     """Versioned Parquet tables registered in one catalog database."""
 
@@ -46,7 +53,8 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         table = self.qualified(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
+        columns = f"({schema_ddl(df)}) " if df.columns else ""
+        self.spark.sql(f"CREATE TABLE {table} {columns}USING parquet LOCATION '{location}'")
         return self.spark.table(table)
 
     def read(self, name: str) -> DataFrame:
