@@ -20,7 +20,7 @@ from tarmac.functions.json import (
 )
 from tarmac.functions.timestamps import parse_booking_time
 from tarmac.operators.quality import not_null, unique
-from tarmac.plans.models import STG_TRANSACTIONS_SQL, stg_locations, stg_transactions
+from tarmac.plans.models import SEGMENT_ELEMENTS_SQL, STG_TRANSACTIONS_SQL, _sql_int, _sql_string, stg_locations, stg_transactions
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import BOOKING_COLUMNS, bounded_broadcast, read_airports, read_bookings
 
@@ -264,3 +264,53 @@ DISTINCT_BOOKING_ROWS_SQL = """
 SELECT DISTINCT UniqueId, TransactionDateUTC, Itinerary, OriginAirportCode, DestinationAirportCode, OneWayOrReturn, Segment
 FROM bookings
 """
+
+# Latest version per booking id: latest parsed time, then greatest text fields, NULL lowest.
+BOOKING_VERSIONS_LATEST_SQL = r"""
+WITH t AS (
+  SELECT *, CASE WHEN regexp_full_match(regexp_replace(regexp_replace(TransactionDateUTC, '\s*UTC\s*', '', 'g'), '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')
+    THEN try_cast(regexp_replace(regexp_replace(regexp_replace(TransactionDateUTC, '\s*UTC\s*', '', 'g'), '^\s+|\s+$', '', 'g'), '(\.\d{3})\d+$', '\1') AS TIMESTAMP) END AS t
+  FROM bookings WHERE UniqueId IS NOT NULL
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY UniqueId ORDER BY t DESC NULLS LAST, Segment DESC NULLS LAST,
+      TransactionDateUTC DESC NULLS LAST, Itinerary DESC NULLS LAST, OriginAirportCode DESC NULLS LAST,
+      DestinationAirportCode DESC NULLS LAST, OneWayOrReturn DESC NULLS LAST) AS k
+  FROM t
+)
+SELECT UniqueId, TransactionDateUTC, Itinerary, OriginAirportCode, DestinationAirportCode, OneWayOrReturn, Segment
+FROM r WHERE k = 1
+"""
+
+TRIP_TYPE_CONSISTENCY_SQL = f"""
+WITH el AS (SELECT rid, OneWayOrReturn, {_sql_int('LegNumber')} AS leg FROM ({SEGMENT_ELEMENTS_SQL}) s),
+r AS (SELECT rid, any_value(OneWayOrReturn) AS OneWayOrReturn, bool_or(coalesce(leg = 2, false)) AS ret FROM el GROUP BY rid)
+SELECT OneWayOrReturn, count(*) AS rows, count(*) FILTER (WHERE ret) AS with_return_leg,
+       count(*) FILTER (WHERE NOT ret) AS without_return_leg
+FROM r GROUP BY OneWayOrReturn
+"""
+
+SEGMENT_QUARANTINE_SQL = f"""
+WITH b AS (SELECT *, row_number() OVER () AS rid FROM bookings),
+el AS (
+  SELECT rid, json_type(e) AS kind, {_sql_string('DepartureAirportCode')} AS dep, {_sql_string('ArrivalAirportCode')} AS arr,
+         {_sql_int('SegmentNumber')} AS sn, {_sql_int('LegNumber')} AS ln, {_sql_int('NumberOfPassengers')} AS np
+  FROM ({SEGMENT_ELEMENTS_SQL}) s
+),
+a AS (
+  SELECT rid, bool_or(kind <> 'OBJECT' OR dep = '' OR arr = '') AS bad_element,
+         bool_or(sn IS NULL OR ln IS NULL OR np IS NULL) AS bad_number
+  FROM el GROUP BY rid
+),
+q AS (
+  SELECT b.UniqueId, b.Segment,
+    CASE WHEN b.Segment IS NULL THEN 'null'
+         WHEN NOT json_valid(b.Segment) THEN 'invalid_json'
+         WHEN json_type(b.Segment) <> 'ARRAY' THEN 'not_array'
+         WHEN json_array_length(b.Segment) = 0 THEN 'empty'
+         WHEN a.bad_element THEN 'bad_element'
+         WHEN a.bad_number THEN 'bad_number' END AS reason
+  FROM b LEFT JOIN a ON a.rid = b.rid
+)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""

@@ -323,3 +323,28 @@ def run_ingest_json_table(spark: SparkSession, root: str) -> DataFrame:
         loader.file_records(result.records, row.path, row.landed_at), result.specs.get((row.path, row.landed_at), [])
     )
     return store.replace(table, landing_table_name(row.path))
+
+
+# -- reference SQL (DuckDB) over the landing table ------------------------------
+
+LATEST_LANDING_PER_PATH_SQL = """
+WITH v AS (
+  SELECT path, landed_at, count(*) AS n_lines, (sum(strlen(text)) + count(*) - 1)::BIGINT AS n_bytes
+  FROM landing_files GROUP BY path, landed_at
+)
+SELECT path, max(landed_at) AS landed_at, count(*) AS versions,
+       arg_max(n_lines, landed_at) AS n_lines, arg_max(n_bytes, landed_at) AS n_bytes
+FROM v GROUP BY path
+"""
+
+JSON_MANIFEST_SQL = """
+SELECT path, max(landed_at) AS landed_at FROM landing_files
+WHERE path IS NOT NULL GROUP BY path HAVING suffix(path, '.json')
+"""
+
+TABLE_NAME_MAP_SQL = f"""
+WITH n AS (
+  SELECT path, lower(replace(regexp_extract(path, '[^/]*$'), '.json', '')) AS table_name FROM ({JSON_MANIFEST_SQL}) f
+)
+SELECT path, table_name, count(*) OVER (PARTITION BY table_name) > 1 AS collision FROM n
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.graph import bfs_hops, connected_components, pagerank
-from tarmac.plans.models import stg_transactions
+from tarmac.plans.models import STG_TRANSACTIONS_SQL, stg_transactions
 from tarmac.sources.tables import read_bookings
 
 
@@ -67,3 +67,21 @@ def run_hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
     # The hub counts only when it is a node of the flown network.
     reachable = hops.join(nodes, "node", "left_semi")
     return reachable.select(F.col("node").alias("code"), F.col("hops").cast("int"))
+
+
+# Breadth-first reach from the busiest origin, as a bounded recursive query.
+HOPS_FROM_HUB_SQL = f"""
+WITH RECURSIVE s AS ({STG_TRANSACTIONS_SQL}),
+e AS (SELECT DISTINCT DepartureAirportCode AS src, ArrivalAirportCode AS dst FROM s
+      WHERE DepartureAirportCode <> '' AND ArrivalAirportCode <> ''),
+nodes AS (SELECT DepartureAirportCode AS node FROM s WHERE DepartureAirportCode <> ''
+          UNION SELECT ArrivalAirportCode FROM s WHERE ArrivalAirportCode <> ''),
+hub AS (SELECT OriginAirportCode AS node FROM bookings WHERE OriginAirportCode IS NOT NULL
+        GROUP BY OriginAirportCode ORDER BY count(*) DESC, OriginAirportCode LIMIT 1),
+bfs(node, hops) AS (
+  SELECT node, 0 FROM hub
+  UNION SELECT e.dst, bfs.hops + 1 FROM bfs JOIN e ON e.src = bfs.node
+  WHERE bfs.hops < (SELECT count(*) FROM nodes)
+)
+SELECT node AS code, min(hops)::INTEGER AS hops FROM bfs WHERE node IN (SELECT node FROM nodes) GROUP BY node
+"""

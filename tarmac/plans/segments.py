@@ -32,9 +32,20 @@ INT_FIELDS = ["SegmentNumber", "LegNumber", "NumberOfPassengers"]
 
 
 def explode_segments(bookings: DataFrame) -> DataFrame:
-    """One row per Segment element: UniqueId, position from 1 and the element as JSON text."""
-    rows = booking_elements(bookings, ["UniqueId"])
-    return rows.select("UniqueId", F.col("position").cast("int"), element_text(F.col("element")).alias("element"))
+    """One row per Segment element: UniqueId, position from 1 and the element as JSON text.
+
+    Object and array elements keep their source text (key order and number
+    spelling as written, spacing removed) by reading the array a second way
+    as ``array<string>``; string and other scalar elements are written from
+    the parsed value, so a string element keeps its quotes.
+    """
+    with_raw = bookings.withColumn("_raw", F.from_json(F.col("Segment"), "array<string>"))
+    rows = booking_elements(with_raw, ["UniqueId", "_raw"])
+    element = F.col("element")
+    nested = F.schema_of_variant(element).rlike("^(OBJECT|ARRAY)")
+    raw_text = F.try_element_at(F.col("_raw"), F.col("position").cast("int"))
+    text = F.when(nested, F.coalesce(raw_text, element_text(element))).otherwise(element_text(element))
+    return rows.select("UniqueId", F.col("position").cast("int"), text.alias("element"))
 
 
 def json_array_sizes(bookings: DataFrame) -> DataFrame:

@@ -141,3 +141,23 @@ def run_stream_country_summary(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(booking_stream(spark, root).writeStream.foreachBatch(batch), folder)
     return summary()
 
+
+
+# The final results of the streaming jobs, stated over the whole table.
+STREAM_HOURLY_BOOKINGS_SQL = r"""
+WITH t AS (
+  SELECT UniqueId, CASE WHEN regexp_full_match(regexp_replace(regexp_replace(TransactionDateUTC, '\s*UTC\s*', '', 'g'), '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')
+    THEN try_cast(regexp_replace(regexp_replace(regexp_replace(TransactionDateUTC, '\s*UTC\s*', '', 'g'), '^\s+|\s+$', '', 'g'), '(\.\d{3})\d+$', '\1') AS TIMESTAMP) END AS t
+  FROM bookings
+)
+SELECT date_trunc('hour', t) AS window_start, count(*) AS rows, count(DISTINCT UniqueId) AS bookings
+FROM t WHERE t IS NOT NULL GROUP BY 1
+"""
+
+STREAM_UNKNOWN_AIRPORT_ALERTS_SQL = """
+SELECT UniqueId, 'origin' AS role, OriginAirportCode AS code FROM bookings
+WHERE OriginAirportCode IS NOT NULL AND OriginAirportCode NOT IN (SELECT AirportCode FROM airports WHERE AirportCode IS NOT NULL)
+UNION ALL
+SELECT UniqueId, 'destination', DestinationAirportCode FROM bookings
+WHERE DestinationAirportCode IS NOT NULL AND DestinationAirportCode NOT IN (SELECT AirportCode FROM airports WHERE AirportCode IS NOT NULL)
+"""

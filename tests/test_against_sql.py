@@ -3,7 +3,8 @@
 import pytest
 
 from compare import assert_same_rows, data_root, duckdb_over, rows_of_duckdb, rows_of_spark
-from tarmac.plans import analytics, checks, cleaning, models, pipeline, segments
+from tarmac.plans import analytics, checks, cleaning, inbox, models, network, pipeline, segments
+from tarmac.streaming import bookings as streamed
 
 CASES = [
     (models.run_stg_locations, models.STG_LOCATIONS_SQL),
@@ -38,6 +39,16 @@ CASES = [
     (cleaning.run_head_non_null, cleaning.HEAD_NON_NULL_SQL),
     (pipeline.run_staging_check_report, pipeline.staging_check_report_sql()),
     (pipeline.run_refresh_booking_analytics, models.COUNTRY_SUMMARY_SQL),
+    (segments.run_explode_segments, segments.EXPLODE_SEGMENTS_SQL),
+    (inbox.run_latest_landing_per_path, inbox.LATEST_LANDING_PER_PATH_SQL),
+    (inbox.run_json_manifest, inbox.JSON_MANIFEST_SQL),
+    (inbox.run_table_name_map, inbox.TABLE_NAME_MAP_SQL),
+    (checks.run_booking_versions_latest, checks.BOOKING_VERSIONS_LATEST_SQL),
+    (checks.run_trip_type_consistency, checks.TRIP_TYPE_CONSISTENCY_SQL),
+    (checks.run_segment_quarantine, checks.SEGMENT_QUARANTINE_SQL),
+    (network.run_hops_from_hub, network.HOPS_FROM_HUB_SQL),
+    (streamed.run_stream_hourly_bookings, streamed.STREAM_HOURLY_BOOKINGS_SQL),
+    (streamed.run_stream_unknown_airport_alerts, streamed.STREAM_UNKNOWN_AIRPORT_ALERTS_SQL),
 ]
 
 
