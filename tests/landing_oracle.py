@@ -100,3 +100,56 @@ def flatten(record, prefix=""):
 
 def is_nan(value) -> bool:
     return isinstance(value, float) and math.isnan(value)
+
+
+def read_lines(lines):
+    """(status, records) reading every non-blank line as a record line."""
+    total = 0
+    for _, text in lines:
+        got = record_line(text)
+        if got is None:
+            return "error", None
+        total += len(got)
+    return "ok", total
+
+
+def read_document(lines):
+    ok, value = one_value(content(lines).strip())
+    if ok and isinstance(value, dict):
+        return "ok", 1
+    if ok and isinstance(value, list):
+        return "ok", len(value)
+    return "error", None
+
+
+def first_bad_line(lines):
+    bad = [n for n, text in lines if record_line(text) is None]
+    return min(bad) if bad else None
+
+
+def table_name(path: str) -> str:
+    return path.rsplit("/", 1)[-1].replace(".json", "").lower()
+
+
+def loaded_files(versions):
+    """{path: records} of current JSON files that load (readable, non-empty, no name collision)."""
+    names = {}
+    for path, _ in versions:
+        if path.endswith(".json"):
+            names.setdefault(table_name(path), []).append(path)
+    out = {}
+    for (path, _), lines in versions.items():
+        if not path.endswith(".json") or len(names[table_name(path)]) > 1:
+            continue
+        _, status, records = read_auto(lines)
+        if status == "ok":
+            out[path] = records
+    return out, names
+
+
+def columns_of(records):
+    cols = {}
+    for i, rec in enumerate(records):
+        for name, value in flatten(rec).items():
+            cols.setdefault(name, []).append((i, value))
+    return cols
