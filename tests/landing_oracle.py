@@ -153,3 +153,42 @@ def columns_of(records):
         for name, value in flatten(rec).items():
             cols.setdefault(name, []).append((i, value))
     return cols
+
+
+DATE_SHAPES = [
+    r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?",
+    r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}",
+    r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}",
+    r"\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}",
+    r"\d{4}-\d{2}-\d{2}",
+    r"\d{2}/\d{2}/\d{4}",
+]
+
+
+def infer_type(values) -> str:
+    import re
+
+    present = [v for v in values if v is not None]
+    if not present:
+        return "string"
+    if all(isinstance(v, bool) for v in present):
+        return "boolean"
+    ints = [v for v in present if isinstance(v, int) and not isinstance(v, bool)]
+    floats = [v for v in present if isinstance(v, float)]
+    if len(ints) == len(present) and all(-(2**63) <= v < 2**63 for v in ints):
+        return "bigint"
+    if floats and len(ints) + len(floats) == len(present) and all(-(2**63) <= v < 2**63 for v in ints):
+        return "double"
+    if all(isinstance(v, str) for v in present):
+        word = re.compile(r"(?<!\w)UTC(?!\w)")
+        texts = present
+        if any(word.search(v) for v in texts):
+            texts = [re.sub(r"\s*UTC\s*", "", v).strip() for v in texts]
+        best = max(sum(1 for v in texts if re.match(p, v, re.ASCII)) for p in DATE_SHAPES)
+        if best > 0.8 * len(texts):
+            return "timestamp_ntz"
+    return "string"
+
+
+def schema_of(records) -> dict[str, str]:
+    return {name: infer_type([v for _, v in vals]) for name, vals in columns_of(records).items()}
