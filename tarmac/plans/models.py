@@ -137,9 +137,10 @@ def enriched_base(staging: DataFrame, locations: DataFrame) -> DataFrame:
 
 def with_departure_counts(rows: DataFrame) -> DataFrame:
     """Add NumberOfSegments, the distinct departure codes of each id, to distinct enriched rows."""
-    # Deduplicated rows keep every (id, departure) pair, so the count is taken
-    # from them: the staging input is then read and parsed once, and the
-    # distinct's shuffle is reused by both branches.
+    # Deduplicated rows keep every (id, departure) pair, so the count can be
+    # taken from them. Spark cannot reuse a shuffle whose input comes from a
+    # generator, so an unstored staging input is parsed once per branch; the
+    # refresh pipeline stores staging first and parses it once.
     departures = distinct_count_per_key(
         rows, ["UniqueId"], "DepartureAirportCode", "NumberOfSegments"
     ).withColumnRenamed("UniqueId", "_id")
