@@ -79,7 +79,8 @@ def leaves(records: DataFrame, depth: int | None = None) -> DataFrame:
     ).select(*VERSION, "record_no", F.array("_key").alias("keys"), "value")
     for _ in range(max(depth - 1, 0)):
         inner = _as_map(F.col("value"))
-        expand = (F.coalesce(variant_kind(F.col("value")), F.lit("")) == "OBJECT") & (F.size(inner) > 0)
+        # Only objects convert to a map, so no type test is needed.
+        expand = F.coalesce(F.size(inner), F.lit(0)) > 0
         children = F.transform(
             F.map_entries(inner),
             lambda e: F.struct(F.concat(F.col("keys"), F.array(e["key"])).alias("keys"), e["value"].alias("value")),
@@ -96,9 +97,11 @@ def leaves(records: DataFrame, depth: int | None = None) -> DataFrame:
 
 def column_profile(cells: DataFrame) -> DataFrame:
     """Per (file version, column): occurrence counts, kinds and the inferred type."""
+    # The leaf's type is computed once per cell, before the aggregate.
+    cells = cells.withColumn("_schema", F.schema_of_variant("value"))
     value = F.col("value")
-    schema = F.schema_of_variant(value)
-    kind = variant_kind(value)
+    schema = F.col("_schema")
+    kind = F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
     text = F.when(kind == "STRING", F.variant_get(value, "$", "string"))
     as_long = F.try_variant_get(value, "$", "bigint")
     scale = F.regexp_extract(schema, r"^DECIMAL\(\d+,(\d+)\)", 1)
@@ -106,7 +109,11 @@ def column_profile(cells: DataFrame) -> DataFrame:
     big_int = (kind == "DECIMAL") & (scale == "0") & as_long.isNull()
     fraction = kind.isin("DOUBLE", "FLOAT") | ((kind == "DECIMAL") & ~big_int)
     is_nan = (kind == "DOUBLE") & F.isnan(F.try_variant_get(value, "$", "double"))
-    stripped = strip_utc(text)
+    # Stripping only changes values holding 'UTC' or surrounding white space,
+    # and every datetime shape is decided within a value's first 32 characters.
+    needs_strip = text.contains("UTC") | text.rlike(r"^\s|\s$")
+    stripped = F.substring(F.when(needs_strip, strip_utc(text)).otherwise(text), 1, 32)
+    head = F.substring(text, 1, 32)
     aggs = [
         F.count(F.lit(1)).alias("present"),
         F.count_if(kind != "VOID").alias("non_null"),
@@ -121,7 +128,7 @@ def column_profile(cells: DataFrame) -> DataFrame:
         F.coalesce(F.bool_or(has_utc_word(text)), F.lit(False)).alias("utc_flagged"),
     ]
     for i, pattern in enumerate(DATETIME_PATTERNS):
-        aggs.append(F.count_if(starts_with_pattern(text, pattern)).alias(f"raw_{i}"))
+        aggs.append(F.count_if(starts_with_pattern(head, pattern)).alias(f"raw_{i}"))
         aggs.append(F.count_if(starts_with_pattern(stripped, pattern)).alias(f"stripped_{i}"))
     profile = cells.groupBy(*VERSION, "column_name").agg(*aggs)
     n = len(DATETIME_PATTERNS)
