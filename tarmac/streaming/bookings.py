@@ -107,7 +107,9 @@ def run_stream_hourly_bookings(spark: SparkSession, root: str) -> DataFrame:
         timed = df.select("UniqueId", parse_booking_time(F.col("TransactionDateUTC")).alias("t")).where(
             F.col("t").isNotNull()
         )
-        partial = timed.groupBy(F.date_trunc("hour", "t").cast("timestamp_ntz").alias("window_start"), "UniqueId").agg(
+        # Built from the wall-clock fields, so no session time zone is involved.
+        hour_start = F.make_timestamp_ntz(F.year("t"), F.month("t"), F.dayofmonth("t"), F.hour("t"), F.lit(0), F.lit(0))
+        partial = timed.groupBy(hour_start.alias("window_start"), "UniqueId").agg(
             F.count(F.lit(1)).alias("rows")
         )
         _write_partial(partial, folder, batch_id)
