@@ -31,10 +31,12 @@ from tarmac.operators.normalize import DATETIME_SHARE
 from tarmac.sources import landing
 from tarmac.sources.landing import VERSION, ParsedFiles
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import bounded_broadcast, fresh_folder, shared_root
+from tarmac.sources.tables import bounded_broadcast, fresh_folder, shared_root, spread
 
 # Concurrent table writes when loading many files.
 WRITE_THREADS = 8
+# Consecutive records of one file stored and written together by one task.
+RECORDS_PER_CHUNK = 16_384
 
 
 def _as_map(value: Column) -> Column:
@@ -222,21 +224,43 @@ def materialize(spark: SparkSession, df: DataFrame, prefix: str) -> DataFrame:
     """
     folder = fresh_folder(shared_root(spark) + "/loader", prefix)
     df.write.mode("errorifexists").parquet(folder)
+    return spread(spark.read.parquet(folder))
+
+
+def store_records(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Store records partitioned by file, each file cut into chunks of consecutive records.
+
+    Reading one file back prunes to its folder, and a large file keeps one
+    task per chunk instead of landing in a single task; small files stay in
+    one chunk, so the number of stored files follows the data, not the
+    number of tasks times the number of files.
+    """
+    folder = fresh_folder(shared_root(spark) + "/loader", "records")
+    (
+        records.withColumn("file_id", F.xxhash64(*VERSION))
+        .withColumn("_chunk", F.floor(F.col("record_no") / F.lit(RECORDS_PER_CHUNK)))
+        .repartition("file_id", "_chunk")
+        .drop("_chunk")
+        .write.partitionBy("file_id")
+        .mode("errorifexists")
+        .parquet(folder)
+    )
     return spark.read.parquet(folder)
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Stored records for whole-set work (profiling), spread over the cores when few."""
+    return spread(records)
+
+
 def analyse(spark: SparkSession, lines: DataFrame, versions: DataFrame) -> LoadedFiles:
     """Parse, flatten and profile the given file versions; keep records of readable ones."""
     parsed = landing.parse_versions(
         landing.lines_of(lines, versions), stage=lambda df, name: materialize(spark, df, name)
     )
     status = parsed.status
-    records = materialize(
-        spark,
-        parsed.records.withColumn("file_id", F.xxhash64(*VERSION)).repartition("file_id"),
-        "records",
-    )
-    cells = leaves(records)
+    records = store_records(spark, parsed.records)
+    cells = leaves(spread_records(records))
     profile = materialize(spark, column_profile(cells), "profile")
     return LoadedFiles(ParsedFiles(status, records), records, cells, profile)
 
@@ -326,6 +350,7 @@ def load_directory(spark: SparkSession, lines: DataFrame, store: TableStore, wri
     Files that fail, hold no records or share a table name with another file
     are reported and leave their earlier table untouched.
     """
+    lines = spread(lines)
     files = landing.json_manifest(lines)
     names = landing.table_name_map(files)
     loaded = analyse(spark, lines, files)
