@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.quality import Check, check_report, not_null, unique
 from tarmac.plans.models import country_summary, stg_locations, stg_transactions, transactions_enriched
-from tarmac.sources.store import TableStore
+from tarmac.sources.store import TableStore, publish_view
 from tarmac.sources.tables import read_airports, read_bookings
 
 MODEL_TABLES = [
@@ -93,6 +93,26 @@ def run_publish_model_tables(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
+def run_publish_model_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the four models as session views and report the rows each one yields.
+
+    Views store nothing: every read recomputes the model from the raw tables,
+    which suits models read rarely; ``run_publish_model_tables`` stores them.
+    """
+    locations = publish_view(stg_locations(read_airports(spark, root)), "stg_locations")
+    staging = publish_view(stg_transactions(read_bookings(spark, root)), "stg_transactions")
+    enriched = publish_view(transactions_enriched(staging, locations), "int_transactions_enriched")
+    publish_view(country_summary(enriched), "mart_transactions_summary")
+    counts = [
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
+        for name in MODEL_TABLES
+    ]
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def run_refresh_booking_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh from the raw tables; returns the published country summary."""
     store = TableStore(spark, "tarmac_analytics")
@@ -113,3 +133,18 @@ def staging_check_report_sql() -> str:
 
     body = STAGING_CHECK_REPORT_SQL.replace("{stg}", STG_TRANSACTIONS_SQL)
     return f"SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({body}) r"
+
+
+def model_row_counts_sql(name_column: str) -> str:
+    """Rows of each of the four models, in DuckDB over bookings and airports."""
+    from tarmac.plans.models import COUNTRY_SUMMARY_SQL, STG_TRANSACTIONS_SQL, TRANSACTIONS_ENRICHED_SQL
+
+    parts = [
+        ("stg_locations", "SELECT * FROM airports"),
+        ("stg_transactions", STG_TRANSACTIONS_SQL),
+        ("int_transactions_enriched", TRANSACTIONS_ENRICHED_SQL),
+        ("mart_transactions_summary", COUNTRY_SUMMARY_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {name_column}, (SELECT count(*) FROM ({sql}) m) AS row_count" for name, sql in parts
+    )
