@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.timestamps import parse_booking_time
 from tarmac.plans.models import country_summary, enriched_base, stg_locations, stg_transactions, with_departure_counts
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import BOOKING_COLUMNS, BOOKINGS, read_airports, shared_root, source_key
+from tarmac.sources.tables import BOOKING_COLUMNS, BOOKINGS, read_airports, shared_root, source_key, table_path
 
 BOOKING_SCHEMA = ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
 
@@ -33,14 +33,25 @@ def state_folder(spark: SparkSession, name: str, root: str) -> str:
     return f"{shared_root(spark)}/streams/{name}-{source_key(root)}"
 
 
+def table_stream(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """A raw table of ``root`` as a stream of its Parquet files.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file name (a file stream source needs a folder).
+    """
+    path = table_path(root, name)
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    single_file = len(listed) == 1 and listed[0].path.rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
+
+
 def booking_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
     """The bookings table of ``root`` as a stream of its Parquet files."""
-    return (
-        spark.readStream.schema(BOOKING_SCHEMA)
-        .option("pathGlobFilter", f"{BOOKINGS}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
-    )
+    return table_stream(spark, root, BOOKINGS, BOOKING_SCHEMA, files_per_batch)
 
 
 def run_to_end(writer, folder: str) -> None:
@@ -83,10 +94,13 @@ def _write_partial(df: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def _partials(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All partials written so far, with their own columns only (not the batch folder)."""
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(f"{folder}/partials")
+        stored = spark.read.schema(schema).parquet(f"{folder}/partials")
     except Exception:
-        return spark.createDataFrame([], schema)
+        return empty
+    return stored.select(*empty.columns)
 
 
 HOURLY_PARTIAL = "window_start timestamp_ntz, UniqueId string, rows bigint"

@@ -17,19 +17,14 @@ from tarmac.sources import landing, loader
 from tarmac.sources.landing import VERSION
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import LANDING_FILES
-from tarmac.streaming.bookings import _partials, _write_partial, run_to_end, state_folder
+from tarmac.streaming.bookings import _partials, _write_partial, run_to_end, state_folder, table_stream
 
 LANDING_SCHEMA = "path string, line_no bigint, text string, landed_at timestamp"
 AUDIT_SCHEMA = "path string, landed_at timestamp, table_name string, status string, records bigint"
 
 
 def landing_stream(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", f"{LANDING_FILES}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
-    )
+    return table_stream(spark, root, LANDING_FILES, LANDING_SCHEMA)
 
 
 def load_batch(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:

@@ -69,3 +69,42 @@ def test_stream_landing_loads(spark, data_dir):
     got = {(r.path, r.landed_at.replace(tzinfo=None)): (r.table_name, r.status, r.records)
            for r in streamed_landing.run_stream_landing_loads(spark, root).collect()}
     assert got == expected
+
+
+def test_stream_resumes_over_part_files(spark, data_dir, tmp_path):
+    """A bookings table stored as several part files streams one file per batch;
+    stopping after the first batch and restarting gives the batch result."""
+    from compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
+    from tarmac.plans import models
+    from tarmac.streaming import bookings as streamed
+
+    source = f"{data_dir}/sf0.001"
+    root = str(tmp_path / "raw")
+    spark.read.parquet(f"{source}/bookings.parquet").repartition(4).write.parquet(f"{root}/bookings.parquet")
+    spark.read.parquet(f"{source}/airports.parquet").write.parquet(f"{root}/airports.parquet")
+    stream = streamed.booking_stream(spark, root)
+    folder = streamed.state_folder(spark, "country_summary", root)
+    first = stream.writeStream.foreachBatch(lambda df, batch_id: None).option(
+        "checkpointLocation", f"{folder}/probe").trigger(once=True).start()
+    first.awaitTermination()
+    expected = rows_of_duckdb(duckdb_over(source), models.COUNTRY_SUMMARY_SQL)
+    assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)), expected)
+    assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)), expected)
+
+
+def test_row_streams_over_part_files(spark, data_dir, tmp_path):
+    from compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
+    from tarmac.plans import checks
+    from tarmac.streaming import bookings as streamed
+
+    source = f"{data_dir}/odd"
+    root = str(tmp_path / "raw")
+    spark.read.parquet(f"{source}/bookings.parquet").repartition(5).write.parquet(f"{root}/bookings.parquet")
+    spark.read.parquet(f"{source}/airports.parquet").write.parquet(f"{root}/airports.parquet")
+    con = duckdb_over(source)
+    assert_same_rows(rows_of_spark(streamed.run_stream_dedup_bookings(spark, root)),
+                     rows_of_duckdb(con, checks.DISTINCT_BOOKING_ROWS_SQL))
+    assert_same_rows(rows_of_spark(streamed.run_stream_hourly_bookings(spark, root)),
+                     rows_of_duckdb(con, streamed.STREAM_HOURLY_BOOKINGS_SQL))
+    assert_same_rows(rows_of_spark(streamed.run_stream_unknown_airport_alerts(spark, root)),
+                     rows_of_duckdb(con, streamed.STREAM_UNKNOWN_AIRPORT_ALERTS_SQL))
