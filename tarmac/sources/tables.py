@@ -8,7 +8,6 @@ pushdown reach the reader.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,12 +106,3 @@ def source_key(root: str) -> str:
 def fresh_folder(base: str, prefix: str) -> str:
     """A new, unique folder name below ``base`` (not created here)."""
     return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

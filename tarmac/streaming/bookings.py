@@ -10,13 +10,17 @@ Two ways of keeping results exact across restarts are used:
   and the exactly-once file sink;
 * aggregates that late rows may change at any time (distinct counts, the
   country summary) are kept as per-batch partial results written under their
-  batch id. A replayed batch overwrites its own partial, so nothing is
-  counted twice, and the published result is recomputed from the partials
-  after every batch; no row is ever dropped for arriving late.
+  batch id. A replayed batch writes a new attempt and only a batch's newest
+  attempt is read, so nothing is counted twice; the published result is
+  recomputed from the partials after every batch, and no row is ever dropped
+  for arriving late.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +32,13 @@ from tarmac.sources.tables import BOOKING_COLUMNS, BOOKINGS, read_airports, shar
 BOOKING_SCHEMA = ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
 
 
+# Version of the layout of stream state; state of another layout is never read.
+STATE_LAYOUT = 2
+
+
 def state_folder(spark: SparkSession, name: str, root: str) -> str:
     """Progress and output folder of one streaming job over one source directory."""
-    return f"{shared_root(spark)}/streams/{name}-{source_key(root)}"
+    return f"{shared_root(spark)}/streams-v{STATE_LAYOUT}/{name}-{source_key(root)}"
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -90,17 +98,27 @@ def run_stream_unknown_airport_alerts(spark: SparkSession, root: str) -> DataFra
 
 
 def _write_partial(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/partials/batch={batch_id}")
+    """Write a batch's partial into a new attempt folder; earlier attempts are left as they are."""
+    attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{folder}/partials/batch={batch_id}/attempt={attempt}")
 
 
 def _partials(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All partials written so far, with their own columns only (not the batch folder)."""
+    """The latest committed attempt of every batch's partial, with the partial's own columns.
+
+    A batch replayed after a restart writes a second attempt; only the newest
+    one is read, so the batch counts once.
+    """
     empty = spark.createDataFrame([], schema)
     try:
-        stored = spark.read.schema(schema).parquet(f"{folder}/partials")
+        stored = spark.read.parquet(f"{folder}/partials")
     except Exception:
         return empty
-    return stored.select(*empty.columns)
+    if "attempt" not in stored.columns:
+        return empty
+    stored = stored.withColumn("attempt", F.col("attempt").cast("string"))
+    latest = stored.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return stored.join(latest, ["batch", "attempt"], "left_semi").select(*empty.columns)
 
 
 HOURLY_PARTIAL = "window_start timestamp_ntz, UniqueId string, rows bigint"
