@@ -229,9 +229,9 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
     status = stage(status, "status")
 
     # Records of versions read line by line (including single-line documents).
-    readable_lines = status.where((F.col("status") != "error") & ((F.col("layout") == "lines") | single_from(status)))
+    readable_lines = status.where((F.col("status") != "error") & ((F.col("layout") == "lines") | _single_line_document()))
     from_lines = _number_line_records(facts.join(readable_lines.select(*VERSION), VERSION, "left_semi"))
-    multi_docs = status.where((F.col("status") != "error") & (F.col("layout") == "document") & ~single_from(status))
+    multi_docs = status.where((F.col("status") != "error") & (F.col("layout") == "document") & ~_single_line_document())
     from_docs = (
         assembled.join(multi_docs.select(*VERSION), VERSION, "left_semi")
         .select(*VERSION, F.posexplode(_records_of(F.col("doc"))).alias("_idx", "record"))
@@ -240,7 +240,7 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
     return ParsedFiles(status.drop("from_document"), from_lines.unionByName(from_docs))
 
 
-def single_from(status: DataFrame) -> Column:
+def _single_line_document() -> Column:
     """Documents that came from a version's only non-blank line (read with the lines)."""
     return (F.col("layout") == "document") & ~F.col("from_document")
 
