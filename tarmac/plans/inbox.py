@@ -173,14 +173,13 @@ def run_replace_table(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("in_first").isNotNull() & F.col("in_last").isNull()).alias("dropped_columns"),
         F.count_if(F.col("in_first").isNull() & F.col("in_last").isNotNull()).alias("added_columns"),
     )
-    # Replay the loads in landed_at order: each readable version replaces the table whole.
+    # Replaying the versions in landed_at order leaves each table holding its
+    # last readable version, so only that version is written, replacing the
+    # table (schema and rows) in one step.
     store = TableStore(spark, "tarmac_reloads")
     result.specs = loader.collect_specs(result.profile)
-    order = ok.join(multi.select("path"), "path").orderBy("landed_at").select(*VERSION).collect()
-    for r in order:
-        name = landing_table_name(r.path)
-        cols_spec = result.specs.get((r.path, r.landed_at), [])
-        store.replace(loader.typed_table(loader.file_records(result.records, r.path, r.landed_at), cols_spec), name)
+    finals = per_path.select("path", F.col("last_at").alias("landed_at")).collect()
+    loader.write_tables(store, result, [(r.path, r.landed_at, landing_table_name(r.path)) for r in finals])
     return (
         multi.join(per_path, "path", "left")
         .join(diff, "path", "left")

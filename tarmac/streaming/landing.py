@@ -44,13 +44,16 @@ def load_batch(spark: SparkSession, lines: DataFrame, store: TableStore) -> Data
     )
     audit = loader.materialize(spark, audit, "stream-audit")
     result.specs = loader.collect_specs(result.profile)
-    # Newest version of each table last, so it is the one that stays.
-    for row in audit.where(F.col("status") == "loaded").orderBy("landed_at", "path").collect():
-        table = loader.typed_table(
-            loader.file_records(result.records, row.path, row.landed_at),
-            result.specs.get((row.path, row.landed_at), []),
-        )
-        store.replace(table, row.table_name)
+    # Within a batch only the newest loaded version of each table decides what
+    # the table holds, so only that one is written.
+    newest = (
+        audit.where(F.col("status") == "loaded")
+        .groupBy("table_name")
+        .agg(F.max_by(F.struct("path", "landed_at"), F.struct("landed_at", "path")).alias("v"))
+        .select("v.path", "v.landed_at", "table_name")
+        .collect()
+    )
+    loader.write_tables(store, result, [(r.path, r.landed_at, r.table_name) for r in newest])
     return audit
 
 

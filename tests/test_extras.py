@@ -85,18 +85,27 @@ def test_quantiles_rank_error(spark, root):
         assert sum(v >= r.value for v in values) >= (1 - r.q - 0.01) * n
 
 
-def test_stream_summary_equals_batch(spark, root):
+@pytest.fixture()
+def fresh_copy(spark, root, tmp_path):
+    """A copy of the booking tables in a new folder, so streams start from fresh progress."""
+    copy = str(tmp_path / "raw")
+    for name in ("bookings", "airports"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{copy}/{name}.parquet")
+    return copy
+
+
+def test_stream_summary_equals_batch(spark, root, fresh_copy):
     con = duckdb_over(root)
-    assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)),
+    assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, fresh_copy)),
                      rows_of_duckdb(con, models.COUNTRY_SUMMARY_SQL))
     # A rerun resumes from its checkpoint and changes nothing.
-    assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)),
+    assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, fresh_copy)),
                      rows_of_duckdb(con, models.COUNTRY_SUMMARY_SQL))
 
 
-def test_stream_dedup_emits_each_row_once(spark, root):
+def test_stream_dedup_emits_each_row_once(spark, root, fresh_copy):
     con = duckdb_over(root)
-    assert_same_rows(rows_of_spark(streamed.run_stream_dedup_bookings(spark, root)),
+    assert_same_rows(rows_of_spark(streamed.run_stream_dedup_bookings(spark, fresh_copy)),
                      rows_of_duckdb(con, checks.DISTINCT_BOOKING_ROWS_SQL))
 
 

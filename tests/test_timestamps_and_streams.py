@@ -58,10 +58,13 @@ def test_coerce_timestamps_on_bookings(spark, data_dir, scale):
     assert got == expected
 
 
-def test_stream_landing_loads(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+def test_stream_landing_loads(spark, data_dir, tmp_path):
+    source = f"{data_dir}/sf0.001"
+    # A copy of the input, so the stream starts from fresh progress.
+    root = str(tmp_path / "raw")
+    spark.read.parquet(f"{source}/landing_files.parquet").write.parquet(f"{root}/landing_files.parquet")
     expected = {}
-    for (path, landed_at), lines in ref.load_versions(root).items():
+    for (path, landed_at), lines in ref.load_versions(source).items():
         if path.endswith(".json"):
             _, status, records = ref.read_auto(lines)
             label = {"ok": "loaded", "empty": "empty", "error": "failed"}[status]
