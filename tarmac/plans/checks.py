@@ -18,7 +18,7 @@ from tarmac.functions.json import (
     parse_json_value,
     variant_kind,
 )
-from tarmac.functions.timestamps import parse_booking_time
+from tarmac.functions.timestamps import parse_booking_time, trim_space
 from tarmac.operators.quality import not_null, unique
 from tarmac.plans.models import SEGMENT_ELEMENTS_SQL, STG_TRANSACTIONS_SQL, _sql_int, _sql_string, stg_locations, stg_transactions
 from tarmac.sources.store import TableStore
@@ -53,6 +53,44 @@ def unknown_airport_codes(bookings: DataFrame, staging: DataFrame, airports: Dat
     return uses.join(known, "code", "left_anti")
 
 
+def canonical_code(code: Column) -> Column:
+    """An airport code with surrounding white space removed, in upper case."""
+    return F.upper(trim_space(code))
+
+
+def airport_code_repairs(bookings: DataFrame, staging: DataFrame, airports: DataFrame) -> DataFrame:
+    """Unknown codes with the listed code they match once blanks are trimmed and case ignored.
+
+    repaired_code is NULL when even the cleaned code is not listed; only the
+    small table of unknown codes meets the (size-checked) cleaned dimension.
+    """
+    unknown = unknown_airport_codes(bookings, staging, airports)
+    cleaned = bounded_broadcast(
+        airports.where(F.col("AirportCode").isNotNull())
+        .select(canonical_code(F.col("AirportCode")).alias("_key"))
+        .distinct()
+    )
+    keys = cleaned.withColumn("repaired_code", F.col("_key"))
+    return (
+        unknown.withColumn("_key", canonical_code(F.col("code")))
+        .join(keys, "_key", "left")
+        .select("code", "role", "uses", "repaired_code")
+    )
+
+
+def trip_type_labels(bookings: DataFrame) -> DataFrame:
+    """Booking rows per raw trip-type label, with the canonical label it stands for.
+
+    Labels are compared without surrounding blanks and case: 'one way' means
+    'One Way' and 'return' means 'Return'; anything else has no canonical label.
+    """
+    clean = F.lower(trim_space(F.col("OneWayOrReturn")))
+    canonical = F.when(clean == "one way", F.lit("One Way")).when(clean == "return", F.lit("Return"))
+    return bookings.groupBy("OneWayOrReturn").agg(F.count(F.lit(1)).alias("rows")).select(
+        "OneWayOrReturn", canonical.alias("canonical"), "rows"
+    )
+
+
 def _bad_element(e: Column) -> Column:
     return (
         (F.coalesce(variant_kind(e), F.lit("")) != "OBJECT")
@@ -182,6 +220,15 @@ def run_unknown_airport_codes(spark: SparkSession, root: str) -> DataFrame:
     return unknown_airport_codes(bookings, stg_transactions(bookings), read_airports(spark, root))
 
 
+def run_airport_code_repairs(spark: SparkSession, root: str) -> DataFrame:
+    bookings = read_bookings(spark, root)
+    return airport_code_repairs(bookings, stg_transactions(bookings), read_airports(spark, root))
+
+
+def run_trip_type_labels(spark: SparkSession, root: str) -> DataFrame:
+    return trip_type_labels(read_bookings(spark, root))
+
+
 def run_segment_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantined booking rows with their reason to their own table and return it."""
     store = TableStore(spark, "tarmac_quarantine")
@@ -314,3 +361,17 @@ q AS (
 )
 SELECT * FROM q WHERE reason IS NOT NULL
 """
+
+AIRPORT_CODE_REPAIRS_SQL = f"""
+WITH u AS ({UNKNOWN_AIRPORT_CODES_SQL}),
+k AS (SELECT DISTINCT upper(regexp_replace(AirportCode, '^\s+|\s+$', '', 'g')) AS repaired_code FROM airports WHERE AirportCode IS NOT NULL)
+SELECT u.code, u.role, u.uses, k.repaired_code
+FROM u LEFT JOIN k ON upper(regexp_replace(u.code, '^\s+|\s+$', '', 'g')) = k.repaired_code
+"""
+
+TRIP_TYPE_LABELS_SQL = r"""
+SELECT OneWayOrReturn,
+       CASE lower(regexp_replace(OneWayOrReturn, '^\s+|\s+$', '', 'g')) WHEN 'one way' THEN 'One Way' WHEN 'return' THEN 'Return' END AS canonical,
+       count(*) AS rows
+FROM bookings GROUP BY OneWayOrReturn
+"""

@@ -40,6 +40,8 @@ CASES = [
     (pipeline.run_staging_check_report, pipeline.staging_check_report_sql()),
     (pipeline.run_refresh_booking_analytics, models.COUNTRY_SUMMARY_SQL),
     (segments.run_explode_segments, segments.EXPLODE_SEGMENTS_SQL),
+    (checks.run_airport_code_repairs, checks.AIRPORT_CODE_REPAIRS_SQL),
+    (checks.run_trip_type_labels, checks.TRIP_TYPE_LABELS_SQL),
     (pipeline.run_publish_model_tables, pipeline.model_row_counts_sql("table_name")),
     (pipeline.run_publish_model_views, pipeline.model_row_counts_sql("view_name")),
     (inbox.run_latest_landing_per_path, inbox.LATEST_LANDING_PER_PATH_SQL),
