@@ -362,7 +362,7 @@ q AS (
 SELECT * FROM q WHERE reason IS NOT NULL
 """
 
-AIRPORT_CODE_REPAIRS_SQL = f"""
+AIRPORT_CODE_REPAIRS_SQL = rf"""
 WITH u AS ({UNKNOWN_AIRPORT_CODES_SQL}),
 k AS (SELECT DISTINCT upper(regexp_replace(AirportCode, '^\s+|\s+$', '', 'g')) AS repaired_code FROM airports WHERE AirportCode IS NOT NULL)
 SELECT u.code, u.role, u.uses, k.repaired_code
