@@ -20,6 +20,11 @@ from pyspark.sql import functions as F
 CLEAN_INTEGER = r"^[+-]?[0-9]+$"
 
 
+def null_safe_size(array: Column) -> Column:
+    """Number of elements, NULL for a NULL array whatever the session's ANSI setting."""
+    return F.when(array.isNotNull(), F.size(array))
+
+
 def parse_json_value(text: Column) -> Column:
     """Parse text that must hold exactly one JSON value; NULL otherwise.
 
@@ -28,7 +33,7 @@ def parse_json_value(text: Column) -> Column:
     """
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant")
     as_array = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(as_array) == 1, as_array.getItem(0))
+    return F.when(null_safe_size(as_array) == 1, as_array.getItem(0))
 
 
 def variant_kind(value: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import variant_kind
+from tarmac.functions.json import null_safe_size, variant_kind
 from tarmac.plans.models import country_summary, stg_locations, stg_transactions, transactions_enriched
 from tarmac.plans.pipeline import run_checks, staging_checks
 from tarmac.sources import landing, loader
@@ -239,7 +239,7 @@ def booking_candidates(records: DataFrame) -> DataFrame:
         "record_no",
         _text_field(rec, "OriginAirportCode").alias("OriginAirportCode"),
         _text_field(rec, "DestinationAirportCode").alias("DestinationAirportCode"),
-        F.size(segments).cast("int").alias("n_segments"),
+        null_safe_size(segments).cast("int").alias("n_segments"),
     ).where(F.col("UniqueId").isNotNull() & (F.col("UniqueId") != ""))
 
 
@@ -256,7 +256,7 @@ def merge_latest(candidates: DataFrame) -> DataFrame:
     )
     return best.select(
         "UniqueId", "w.path", "w.landed_at", "w.record_no", "w.OriginAirportCode", "w.DestinationAirportCode",
-        F.when(F.col("w.n_segments") >= 0, F.col("w.n_segments")).alias("n_segments"),
+        "w.n_segments",
     )
 
 

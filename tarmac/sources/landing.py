@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import parse_json_value, variant_kind
+from tarmac.functions.json import null_safe_size, parse_json_value, variant_kind
 from tarmac.sources.tables import bounded_broadcast
 
 VERSION = ["path", "landed_at"]
@@ -93,7 +93,7 @@ def lines_of(lines: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _object_size(value: Column) -> Column:
-    return F.size(F.try_variant_get(value, "$", "map<string,variant>"))
+    return null_safe_size(F.try_variant_get(value, "$", "map<string,variant>"))
 
 
 def _records_of(value: Column) -> Column:
@@ -125,8 +125,10 @@ def line_facts(lines: DataFrame) -> DataFrame:
 
 
 def _record_counts(records: Column) -> tuple[Column, Column]:
-    n = F.coalesce(F.size(records), F.lit(0))
-    keyed = F.coalesce(F.size(F.filter(records, lambda r: F.coalesce(_object_size(r), F.lit(0)) > 0)), F.lit(0))
+    n = F.coalesce(null_safe_size(records), F.lit(0))
+    keyed = F.coalesce(
+        null_safe_size(F.filter(records, lambda r: F.coalesce(_object_size(r), F.lit(0)) > 0)), F.lit(0)
+    )
     return n, keyed
 
 
@@ -253,7 +255,7 @@ def _number_line_records(facts: DataFrame) -> DataFrame:
     """
     recs = facts.where(~F.col("blank")).select(
         *VERSION, "line_no", _records_of(F.col("value")).alias("recs")
-    ).withColumn("n", F.coalesce(F.size("recs"), F.lit(0)).cast("bigint"))
+    ).withColumn("n", F.coalesce(null_safe_size(F.col("recs")), F.lit(0)).cast("bigint"))
     recs = recs.withColumn("block", F.floor(F.col("line_no") / F.lit(NUMBERING_BLOCK)))
     blocks = recs.groupBy(*VERSION, "block").agg(F.sum("n").alias("block_n"))
     block_order = Window.partitionBy(*VERSION).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

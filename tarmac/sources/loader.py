@@ -25,7 +25,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import variant_kind
+from tarmac.functions.json import null_safe_size, variant_kind
 from tarmac.functions.timestamps import DATETIME_PATTERNS, coerce_datetime, has_utc_word, starts_with_pattern, strip_utc
 from tarmac.operators.normalize import DATETIME_SHARE
 from tarmac.sources import landing
@@ -82,7 +82,7 @@ def leaves(records: DataFrame, depth: int | None = None) -> DataFrame:
     for _ in range(max(depth - 1, 0)):
         inner = _as_map(F.col("value"))
         # Only objects convert to a map, so no type test is needed.
-        expand = F.coalesce(F.size(inner), F.lit(0)) > 0
+        expand = F.coalesce(null_safe_size(inner), F.lit(0)) > 0
         children = F.transform(
             F.map_entries(inner),
             lambda e: F.struct(F.concat(F.col("keys"), F.array(e["key"])).alias("keys"), e["value"].alias("value")),
