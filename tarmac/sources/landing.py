@@ -104,7 +104,7 @@ def _records_of(value: Column) -> Column:
 
 
 def line_facts(lines: DataFrame) -> DataFrame:
-    """Per line: blank, parsed value, whether it is a valid record line, and its records."""
+    """Per line: blank, parsed value, kind, whether it is a valid record line, and whether it holds a quote."""
     value = parse_json_value(F.col("text"))
     kind = variant_kind(F.col("value"))
     elements = F.try_variant_get(F.col("value"), "$", "array<variant>")
@@ -114,10 +114,15 @@ def line_facts(lines: DataFrame) -> DataFrame:
     return parsed.select(
         *VERSION,
         "line_no",
-        "text",
         "value",
+        # Record lines hold objects or arrays of objects, so one of their
+        # records has a key exactly when the text holds a quote.
+        F.col("text").contains('"').alias("has_quote"),
         blank.alias("blank"),
         kind.alias("kind"),
+        F.when(kind == "OBJECT", F.lit(3)).when(kind == "ARRAY", F.lit(2)).when(kind.isNotNull(), F.lit(1)).alias(
+            "kind_code"
+        ),
         F.coalesce(blank | (kind == "OBJECT") | ((kind == "ARRAY") & objects_only), F.lit(False)).alias(
             "record_line"
         ),
@@ -161,11 +166,13 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
     documents and the status) so that later steps read them instead of
     parsing the text again; without it everything stays one lazy plan.
     """
-    stored = stage is not None
     stage = stage or _keep
     facts = stage(line_facts(lines), "lines")
     line_records = _records_of(F.col("value"))
-    n_rec, n_keyed = _record_counts(line_records)
+    n_rec = F.coalesce(null_safe_size(line_records), F.lit(0))
+    # Exact key counting (a map per record) is needed only for lines that are
+    # not record lines, such as a one-line array of strings read as a document.
+    n_keyed = F.when(F.col("record_line"), F.col("has_quote").cast("int")).otherwise(_record_counts(line_records)[1])
     per_version = facts.groupBy(*VERSION).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~F.col("blank")).alias("n_nonblank"),
@@ -174,7 +181,7 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
         F.sum(F.when(F.col("record_line"), n_rec).otherwise(0)).cast("bigint").alias("lines_records"),
         F.sum(F.when(F.col("record_line"), n_keyed).otherwise(0)).cast("bigint").alias("lines_keyed"),
         # The only non-blank line, for versions that have exactly one.
-        F.max(F.when(~F.col("blank"), F.col("kind"))).alias("single_kind"),
+        F.max(F.when(~F.col("blank"), F.col("kind_code"))).alias("single_kind_code"),
         F.max(F.when(~F.col("blank"), n_rec)).cast("bigint").alias("single_records"),
         F.max(F.when(~F.col("blank"), n_keyed)).cast("bigint").alias("single_keyed"),
     )
@@ -184,8 +191,7 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
     # Joins against lists derived from the parse are left to AQE, which sees
     # their measured size at runtime; a count here would parse every line twice.
     assembled = (
-        (facts if stored else lines)
-        .join(candidates, VERSION, "left_semi")
+        lines.join(candidates, VERSION, "left_semi")
         .groupBy(*VERSION)
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
         .select(*VERSION, parse_json_value(F.concat_ws("\n", F.transform("_lines", lambda x: x["text"]))).alias("doc"))
@@ -200,6 +206,14 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
         d_keyed.cast("bigint").alias("doc_keyed"),
     )
 
+    # The kind is aggregated as a number so the per-version aggregate keeps
+    # fixed-width buffers and runs as a hash aggregate.
+    per_version = per_version.withColumn(
+        "single_kind",
+        F.when(F.col("single_kind_code") == 3, F.lit("OBJECT"))
+        .when(F.col("single_kind_code") == 2, F.lit("ARRAY"))
+        .when(F.col("single_kind_code") == 1, F.lit("SCALAR")),
+    )
     joined = per_version.join(documents, VERSION, "left")
     single = F.col("n_nonblank") == 1
     doc_kind = F.when(single, F.col("single_kind")).otherwise(F.col("doc_kind"))

@@ -98,42 +98,86 @@ def leaves(records: DataFrame, depth: int | None = None) -> DataFrame:
 
 
 def column_profile(cells: DataFrame) -> DataFrame:
-    """Per (file version, column): occurrence counts, kinds and the inferred type."""
-    # The leaf's type is computed once per cell, before the aggregate.
-    cells = cells.withColumn("_schema", F.schema_of_variant("value"))
-    value = F.col("value")
-    schema = F.col("_schema")
-    kind = F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
-    text = F.when(kind == "STRING", F.variant_get(value, "$", "string"))
-    as_long = F.try_variant_get(value, "$", "bigint")
-    scale = F.regexp_extract(schema, r"^DECIMAL\(\d+,(\d+)\)", 1)
-    is_int = kind == "BIGINT"
-    big_int = (kind == "DECIMAL") & (scale == "0") & as_long.isNull()
-    fraction = kind.isin("DOUBLE", "FLOAT") | ((kind == "DECIMAL") & ~big_int)
-    is_nan = (kind == "DOUBLE") & F.isnan(F.try_variant_get(value, "$", "double"))
-    # Stripping only changes values holding 'UTC' or surrounding white space,
-    # and every datetime shape is decided within a value's first 32 characters.
-    needs_strip = text.contains("UTC") | text.rlike(r"^\s|\s$")
-    stripped = F.substring(F.when(needs_strip, strip_utc(text)).otherwise(text), 1, 32)
+    """Per (file version, column): occurrence counts, kinds and the inferred type.
+
+    Every per-cell fact is computed once, in projections before the
+    aggregate, so the aggregate only counts boolean columns.
+    """
+    n = len(DATETIME_PATTERNS)
+    keep = [*VERSION, "keys", "record_no"]
+    typed = cells.select(*keep, "value", F.schema_of_variant("value").alias("_schema"))
+    kind = F.substring_index(F.substring_index(F.col("_schema"), "<", 1), "(", 1)
+    typed = typed.select(
+        *keep,
+        "value",
+        "_schema",
+        kind.alias("_kind"),
+        F.when(kind == "STRING", F.variant_get(F.col("value"), "$", "string")).alias("_text"),
+    )
+    value, kind, text = F.col("value"), F.col("_kind"), F.col("_text")
+    scale = F.regexp_extract(F.col("_schema"), r"^DECIMAL\(\d+,(\d+)\)", 1)
+    big_int = (kind == "DECIMAL") & (scale == "0") & F.try_variant_get(value, "$", "bigint").isNull()
+    # Stripping only changes values holding 'UTC' or starting or ending with
+    # white space (every white space character has a code of at most 32), and
+    # every datetime shape is decided within a value's first 32 characters.
+    edge_space = (F.ascii(text) <= 32) | (F.ascii(F.substring(text, -1, 1)) <= 32)
+    has_utc = F.coalesce(text.contains("UTC"), F.lit(False))
+    stripped = F.substring(F.when(has_utc | edge_space, strip_utc(text)).otherwise(text), 1, 32)
     head = F.substring(text, 1, 32)
+    # All six shapes start with four digits and '-' or '/', or two digits and
+    # '/'; values that cannot start one skip the six checks.
+    date_start = r"^(\d{4}[-/]|\d{2}/)"
+    flags = typed.select(
+        *keep,
+        kind,
+        (kind != "VOID").alias("_present_value"),
+        (kind == "BOOLEAN").alias("_bool"),
+        (kind == "BIGINT").alias("_int"),
+        big_int.alias("_big_int"),
+        (kind.isin("DOUBLE", "FLOAT") | ((kind == "DECIMAL") & ~big_int)).alias("_fraction"),
+        (kind == "STRING").alias("_string"),
+        ((kind == "DOUBLE") & F.isnan(F.try_variant_get(value, "$", "double"))).alias("_nan"),
+        (has_utc & has_utc_word(text)).alias("_utc"),
+        head.alias("_head"),
+        stripped.alias("_stripped"),
+    )
+    head, stripped = F.col("_head"), F.col("_stripped")
+    raw_start = F.coalesce(head.rlike(date_start), F.lit(False))
+    stripped_start = F.coalesce(stripped.rlike(date_start), F.lit(False))
+    flags = flags.select(
+        "*",
+        *[(raw_start & starts_with_pattern(head, p)).alias(f"_raw_{i}") for i, p in enumerate(DATETIME_PATTERNS)],
+        *[(stripped_start & starts_with_pattern(stripped, p)).alias(f"_stripped_{i}") for i, p in enumerate(DATETIME_PATTERNS)],
+    )
     aggs = [
         F.count(F.lit(1)).alias("present"),
-        F.count_if(kind != "VOID").alias("non_null"),
-        F.count_if(kind == "BOOLEAN").alias("n_bool"),
-        F.count_if(is_int).alias("n_int"),
-        F.count_if(big_int).alias("n_big_int"),
-        F.count_if(fraction).alias("n_fraction"),
-        F.count_if(kind == "STRING").alias("n_string"),
-        F.count_if(is_nan).alias("n_nan"),
-        F.min_by(kind, F.when(kind != "VOID", F.col("record_no"))).alias("first_kind"),
-        F.first("keys").alias("keys"),
-        F.coalesce(F.bool_or(has_utc_word(text)), F.lit(False)).alias("utc_flagged"),
+        F.count_if("_present_value").alias("non_null"),
+        F.count_if("_bool").alias("n_bool"),
+        F.count_if("_int").alias("n_int"),
+        F.count_if("_big_int").alias("n_big_int"),
+        F.count_if("_fraction").alias("n_fraction"),
+        F.count_if("_string").alias("n_string"),
+        F.count_if("_nan").alias("n_nan"),
+        # Fixed-width buffers only (no strings or arrays), so Spark can use its
+        # hash aggregate instead of sorting every cell.
+        F.min(F.when(F.col("_present_value"), F.col("record_no"))).alias("_first_value"),
+        F.min(F.when(F.col("_kind") == "ARRAY", F.col("record_no"))).alias("_first_array"),
+        F.coalesce(F.bool_or("_utc"), F.lit(False)).alias("utc_flagged"),
+        *[F.count_if(f"_raw_{i}").alias(f"raw_{i}") for i in range(n)],
+        *[F.count_if(f"_stripped_{i}").alias(f"stripped_{i}") for i in range(n)],
     ]
-    for i, pattern in enumerate(DATETIME_PATTERNS):
-        aggs.append(F.count_if(starts_with_pattern(head, pattern)).alias(f"raw_{i}"))
-        aggs.append(F.count_if(starts_with_pattern(stripped, pattern)).alias(f"stripped_{i}"))
-    profile = cells.groupBy(*VERSION, "column_name").agg(*aggs)
-    n = len(DATETIME_PATTERNS)
+    cells = flags
+    profile = (
+        cells.groupBy(*VERSION, "keys")
+        .agg(*aggs)
+        .withColumn("column_name", F.array_join("keys", "."))
+        .withColumn(
+            "first_kind",
+            F.when(F.col("_first_array") == F.col("_first_value"), F.lit("ARRAY")).when(
+                F.col("_first_value").isNotNull(), F.lit("OTHER")
+            ),
+        )
+    )
     best = F.when(
         F.col("utc_flagged"), F.greatest(*[F.col(f"stripped_{i}") for i in range(n)])
     ).otherwise(F.greatest(*[F.col(f"raw_{i}") for i in range(n)]))
