@@ -21,11 +21,12 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its undirected component.
 
-    Min-label propagation: every round each node takes the smallest label of
-    itself and its neighbours; it stops when no label changes.
+    Every round each node takes the smallest label among itself and its
+    neighbours, then the label that this label's own node carries, so long
+    chains shrink by about half a round. It ends when no label changes.
     """
     undirected = (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -35,21 +36,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
     undirected = _cut(undirected)
     labels = _cut(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    for round_no in range(1, max_rounds + 1):
+    while True:
         offers = undirected.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label"
+            F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
-        updated = (
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        hooked = (
+            labels.withColumn("old", F.col("label"))
+            .unionByName(offers)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
-        updated = _cut(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        moved = _cut(
+            hooked.join(parents, "label", "left").select("node", F.least("label", "jump").alias("label"), "old")
         )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels
+        settled = moved.where(F.col("label") != F.col("old")).isEmpty()
+        labels = moved.select("node", "label")
+        if settled:
+            return labels.withColumnRenamed("label", "component")
 
 
 def pagerank(

@@ -34,9 +34,9 @@ def _graph(spark: SparkSession, root: str):
 def run_airport_components(spark: SparkSession, root: str) -> DataFrame:
     nodes, edges = _graph(spark, root)
     labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("code"), F.col("label").alias("component"), "size"
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("code"), "component", "size"
     )
 
 
