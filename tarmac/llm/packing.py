@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 from pyspark import TaskContext
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.hilbert import grid_cells, hilbert_keys
 from tarmac.llm.shared import map_rows, stored, text_bytes
-from tarmac.llm.tokens import WordTokenizer, tokenizer_path
+from tarmac.llm.tokens import tokenizer_path, word_tokenizer
 from tarmac.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -33,23 +34,25 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(7).standard_normal((BUCKETS, DIMENSIONS))
 
 
-def curve_key(ids: np.ndarray, projection: np.ndarray) -> int:
-    """Hilbert key of a document's hashed and projected token counts."""
-    counts = np.bincount((ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(24), minlength=BUCKETS)
+def document_point(ids: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """A document's hashed token counts, projected to a few roughly normal coordinates."""
+    counts = np.bincount((ids * np.uint32(2654435761)) >> np.uint32(24), minlength=BUCKETS)
     weights = np.sqrt(counts)  # damps the few very common tokens
     weights -= weights.mean()
-    point = weights @ projection / max(float(np.linalg.norm(weights)), 1e-9)
-    return int(hilbert_keys(grid_cells(point[None, :], GRID_BITS), GRID_BITS)[0])
+    return weights @ projection / max(float(np.linalg.norm(weights)), 1e-9)
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, curve_key, ids): little-endian unsigned 32-bit token ids, the end id last."""
+    """(doc_id, curve_key, ids): the document's place on the curve and its token ids, the end id last."""
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer, projection = WordTokenizer(tokenizer_file), _projection()
-        for doc_id, text in source:
-            ids = np.append(tokenizer.encode(text), np.uint32(END_ID)).astype("<u4")
-            yield doc_id, curve_key(ids, projection), _narrow(ids)
+        tokenizer, projection = word_tokenizer(tokenizer_file), _projection()
+        for some in batched(source, 128):
+            ids = [np.append(tokenizer.encode(text), np.uint32(END_ID)) for _, text in some]
+            points = np.stack([document_point(x, projection) for x in ids])
+            keys = hilbert_keys(grid_cells(points, GRID_BITS), GRID_BITS).tolist()
+            for (doc_id, _), key, own in zip(some, keys, ids, strict=True):
+                yield doc_id, key, _narrow(own)
 
     return map_rows(docs.select("doc_id", text_bytes()), "doc_id long, curve_key long, ids binary", rows, 500)
 
@@ -58,7 +61,7 @@ def _narrow(ids: np.ndarray) -> bytes:
     """Ids in two bytes each when all fit, with a leading byte that tells the width."""
     if ids.max() < 1 << 16:
         return b"\x02" + ids.astype("<u2").tobytes()
-    return b"\x04" + ids.tobytes()
+    return b"\x04" + ids.astype("<u4").tobytes()
 
 
 def _wide(stored_ids: bytes) -> np.ndarray:

@@ -55,26 +55,47 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
+def _segments(max_bits: int) -> list[tuple[int, int]]:
+    """(first bit, end) of just so many segments that one of them differs in at most one bit."""
+    count = max_bits // 2 + 1
+    edges = [BITS * i // count for i in range(count + 1)]
+    return list(zip(edges, edges[1:], strict=False))
+
+
+def _mask(low: int, high: int) -> int:
+    return ((1 << high) - 1) ^ ((1 << low) - 1)
+
+
 def deletion_variants(column: Column, max_bits: int) -> Column:
     """Array with the fingerprint's segments, each once per position with that bit deleted."""
-    segments = max_bits // 2 + 1  # one of them then differs in at most one bit
-    edges = [BITS * i // segments for i in range(segments + 1)]
-    masks = [
-        _signed((((1 << high) - 1) ^ ((1 << low) - 1)) & ~(1 << bit))
-        for low, high in zip(edges, edges[1:], strict=False)
-        for bit in range(low, high)
-    ]
+    masks = [_signed(_mask(low, high) & ~(1 << bit)) for low, high in _segments(max_bits) for bit in range(low, high)]
     return F.array(*(column.bitwiseAND(F.lit(m)) for m in masks))
 
 
+def first_shared_variant(pos: Column, differing: Column, max_bits: int) -> Column:
+    """Whether ``pos`` is the first variant that two fingerprints share, given their differing bits.
+
+    Equal segments share all their variants and count at the first one;
+    segments that differ in one bit share only the variant without it.
+    """
+    segments = _segments(max_bits)
+    chosen = pos.isin(*(low for low, _ in segments)) | (F.getbit(differing, pos) == 1)
+    for low, high in segments[:-1]:
+        apart = F.bit_count(differing.bitwiseAND(F.lit(_signed(_mask(low, high))))) >= 2
+        chosen &= (pos < high) | apart
+    return chosen
+
+
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
     """(src, dst) pairs of different fingerprints within ``max_bits`` bits; ``prints`` holds each one once."""
     index = prints.select("fingerprint", F.posexplode(deletion_variants(F.col("fingerprint"), max_bits)))
     a = index.select(F.col("pos"), F.col("col"), F.col("fingerprint").alias("src"))
     b = index.select(F.col("pos"), F.col("col"), F.col("fingerprint").alias("dst"))
-    near = (F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
+    differing = F.col("src").bitwiseXOR(F.col("dst"))
+    near = (F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_bits)
     same_variant = (a["pos"] == b["pos"]) & (a["col"] == b["col"])
-    return a.join(b, same_variant & near).select("src", "dst").distinct()
+    once = first_shared_variant(a["pos"], differing, max_bits)
+    return a.join(b, same_variant & near & once).select("src", "dst")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:

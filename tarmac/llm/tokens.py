@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 
@@ -71,3 +72,9 @@ class WordTokenizer:
     def _any_ids(self, text: bytes) -> bytes:
         encoding = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
         return np.array(encoding.ids, "<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer for a file; tasks that share a Python worker share its cache."""
+    return WordTokenizer(path)
