@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import bounded_sample, map_rows, stored, text_bytes
+from tarmac.llm.shared import bounded_sample, map_rows, sized, stored, text_bytes
 from tarmac.sources.tables import read_table
 
 SAMPLE_ROWS = 8000  # declared documents that the trigram model is fitted on
@@ -197,7 +197,7 @@ def identify_languages(
 def keep_identified(docs: DataFrame, **options: object) -> DataFrame:
     """The documents whose language could be told, with all their columns."""
     rejected = identify_languages(docs, **options).where(~F.col("accepted"))
-    rejected = rejected.select(F.col("doc_id").alias("rejected_id"), "text_key").distinct()
+    rejected = sized(rejected.select(F.col("doc_id").alias("rejected_id"), "text_key").distinct())
     same = F.col("doc_id").eqNullSafe(F.col("rejected_id")) & (F.xxhash64("text") == F.col("text_key"))
     return docs.join(rejected, same, "left_anti")
 

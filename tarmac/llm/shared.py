@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.sources.tables import ensure_checkpoint_dir
+from tarmac.sources.tables import ensure_checkpoint_dir, fresh_folder, shared_root
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -21,6 +21,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """Like ``stored``, but as a Parquet table, whose size Spark knows when it plans a join.
+
+    A small table is then broadcast by Spark's own threshold and the other side
+    is not shuffled; a large one is joined by a shuffle as usual.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(shared_root(spark), "sized")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def text_bytes(column: str = "text") -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
