@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import map_rows, sized, stored, text_bytes
+from tarmac.llm.shared import map_rows, sized, stored, text_bytes, without
 from tarmac.sources.tables import read_table
 
 MASKS = ("1101111", "110010111")
@@ -195,9 +195,7 @@ def contaminated_documents(
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options: object) -> DataFrame:
     """The documents that hold no passage of the benchmark, with all their columns."""
     leaked = contaminated_documents(docs, items, **options)
-    leaked = sized(leaked.select(F.col("doc_id").alias("leaked_id"), "text_key").distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("leaked_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(leaked, same, "left_anti")
+    return without(docs, sized(leaked.select("doc_id", "text_key").distinct()))
 
 
 def run_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import bounded_sample, map_rows, sized, stored, text_bytes
+from tarmac.llm.shared import bounded_sample, map_rows, sized, stored, text_bytes, without
 from tarmac.sources.tables import read_table
 
 SAMPLE_ROWS = 8000  # declared documents that the trigram model is fitted on
@@ -181,14 +181,18 @@ def identify_languages(
         F.zip_with("prior", F.coalesce("declared_rate", even), lambda a, b: F.log(a) + F.log(b)),
         lambda a, b: a + b,
     )
+
+    def name_at(place: Column) -> Column:
+        return F.when(F.col("evidence").isNotNull(), F.element_at(names, place.cast("int")))
+
     weights = F.transform("fused", lambda x: F.exp(x - F.array_max("fused")))
     return (
         scored.join(rates, "said", "left")
         .join(priors, "host")
         .withColumn("fused", fused)
         .withColumn("probability", 1.0 / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
-        .withColumn("language", F.element_at(names, F.array_position("fused", F.array_max("fused")).cast("int")))
-        .withColumn("text_language", F.element_at(names, (F.col("best") + 1).cast("int")))
+        .withColumn("language", name_at(F.array_position("fused", F.array_max("fused"))))
+        .withColumn("text_language", name_at(F.col("best") + 1))
         .withColumn("accepted", F.coalesce(F.col("probability") >= min_probability, F.lit(False)))
         .select(*columns)
     )
@@ -196,10 +200,8 @@ def identify_languages(
 
 def keep_identified(docs: DataFrame, **options: object) -> DataFrame:
     """The documents whose language could be told, with all their columns."""
-    rejected = identify_languages(docs, **options).where(~F.col("accepted"))
-    rejected = sized(rejected.select(F.col("doc_id").alias("rejected_id"), "text_key").distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("rejected_id")) & (F.xxhash64("text") == F.col("text_key"))
-    return docs.join(rejected, same, "left_anti")
+    decided = identify_languages(docs, **options)
+    return without(docs, sized(decided.where(~F.col("accepted")).select("doc_id", "text_key").distinct()))
 
 
 def run_identify_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -38,6 +38,12 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id and text are not in ``listed`` (doc_id, text_key)."""
+    same = docs["doc_id"].eqNullSafe(listed["doc_id"]) & (F.xxhash64(docs["text"]) == listed["text_key"])
+    return docs.join(listed, same, "left_anti")
+
+
 def map_rows(
     df: DataFrame, schema: str, rows: Callable[[Iterator[tuple]], Iterable[tuple]], batch_rows: int = 1000
 ) -> DataFrame:

@@ -42,13 +42,14 @@ def fingerprint(text: bytes, words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint) for every document row."""
+    """(doc_id, text_key, fingerprint) for every document row."""
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text in source:
-            yield doc_id, fingerprint(text, words)
+        for doc_id, key, text in source:
+            yield doc_id, key, fingerprint(text, words)
 
-    return map_rows(docs.select("doc_id", text_bytes()), "doc_id long, fingerprint long", rows, 10_000)
+    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text_bytes())
+    return map_rows(keyed, "doc_id long, text_key long, fingerprint long", rows, 10_000)
 
 
 def _signed(value: int) -> int:
@@ -99,9 +100,10 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every document row.
+    """(doc_id, text_key, fingerprint, root, component_id) for every document row.
 
-    ``component_id`` is the smallest doc_id that links lead to. A null or
+    ``root`` is one fingerprint of the group and ``component_id`` the smallest
+    doc_id that links lead to. A null or
     wordless text has fingerprint zero and is linked like any other. Rows that
     repeat a doc_id each keep their row; a null doc_id never names a group
     unless the group has no other.
@@ -115,19 +117,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
     )
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_print = placed.join(smallest, "root").select("fingerprint", "component_id")
-    return own.join(by_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    by_print = placed.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return own.join(by_print, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest doc_id stays."""
-    groups = near_duplicate_groups(docs, words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return (
-        docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-        .dropDuplicates(["doc_id"])
-        .select(*docs.columns)
-    )
+    """The documents without near duplicates: of each group the one with the smallest doc_id stays.
+
+    A document without an id stays only if its group has no other, and of rows
+    that repeat both id and text one stays.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = near_duplicate_groups(docs, words, max_bits).groupBy("root").agg(first).select("first.doc_id", "first.text_key")
+    marked = docs.withColumn("_text_key", F.xxhash64("text"))
+    same = marked["doc_id"].eqNullSafe(kept["doc_id"]) & (marked["_text_key"] == kept["text_key"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, root: str) -> DataFrame:

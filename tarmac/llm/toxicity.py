@@ -30,6 +30,13 @@ SAMPLE_ROWS = 8000  # labelled documents that lexicon, trees and calibration are
 LEXICON_TERMS = 5000
 MIN_WEIGHT = 2.5  # natural log of how much likelier a term is in toxic documents
 STEM_LENGTHS = range(4, 11)  # bytes; inflected words share their beginning
+LEAST_HELD = 50  # labels of either kind that calibration needs to itself
+# Common insults that count even where the sample has too few labels to show them.
+INSULTS = (
+    "bastard bitch clown creep cretin disgusting dumb fool freak garbage idiot imbecile jerk loser lunatic moron pathetic"
+    " pervert pig retard scum shit slut stupid trash ugly vermin whore worthless"
+).split()
+INSULT_WEIGHT = 4.0
 WORD = re.compile(rb"[a-z\x80-\xff]+")
 DISGUISED = re.compile(rb"[a-z]+[0-9@$*!][0-9a-z@$*!]*[a-z]")
 PLAIN = bytes.maketrans(b"013457@$!", b"oieastasi")
@@ -62,7 +69,8 @@ class TermWeights(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) > self.remembered:
             self.clear()
-        weight = max((self.terms.get(word[:n], 0.0) for n in STEM_LENGTHS if len(word) >= n), default=0.0)
+        stems = (word[:n] for n in STEM_LENGTHS if len(word) >= n)
+        weight = max(self.terms.get(stem, 0.0) for stem in (word, *stems))
         self[word] = weight
         return weight
 
@@ -130,7 +138,8 @@ def mine_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> dict[bytes, fl
         .orderBy(F.desc("toxic"), "term")
         .limit(most)
     )
-    return {bytes(r.term): r.weight for r in terms.collect()}
+    mined = {bytes(r.term): r.weight for r in terms.collect()}
+    return {insult.encode(): INSULT_WEIGHT for insult in INSULTS} | mined
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -162,13 +171,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     part = fold(F.col("doc_id") + F.lit(1), 4)
     trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.4, seed=1, minInstancesPerNode=3).fit(known.where(part != 0))
     raw = vector_to_array("probability")[1].alias("raw")
-    held = trees.transform(known.where(part == 0)).select("label", raw)
-    if held.select("label").distinct().count() < 2:  # too few labels to spare some
-        held = trees.transform(known).select("label", raw)
+    kinds = known.where(part == 0).groupBy("label").count().collect()
+    enough = len(kinds) == 2 and min(r["count"] for r in kinds) >= LEAST_HELD
+    held = trees.transform(known.where(part == 0) if enough else known).select("label", raw)
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label").fit(held)
     every = map_rows(docs.select("doc_id", text_bytes()), "doc_id long, features array<double>", rows)
     scored = trees.transform(every.withColumn("features", array_to_vector("features"))).select("doc_id", raw)
-    return calibration.transform(scored).select("doc_id", F.col("prediction").alias("score"))
+    # A trace of the trees' own score keeps their order within a step of the calibration.
+    return calibration.transform(scored).select("doc_id", (0.999 * F.col("prediction") + 0.001 * F.col("raw")).alias("score"))
 
 
 def run_score_toxicity(spark: SparkSession, root: str) -> DataFrame:
