@@ -6,9 +6,9 @@ re-parsing. ``from_json(..., 'variant')`` is used instead of
 the loaded files require.
 
 Both Spark JSON parsers stop at the end of the first value and ignore anything
-after it. To require *exactly one* value, the text is wrapped in ``[`` and
-``]`` and the resulting array must have exactly one element: trailing content
-either breaks the JSON or adds a second element.
+after it. To require *exactly one* value, the text becomes the first element of
+an array whose second and last element is an end marker: trailing content
+breaks the JSON, adds an element or closes the array before the marker.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_MARKER = "#end#"
+
 # Text of an optionally signed ASCII integer, nothing else.
-CLEAN_INTEGER = r"^[+-]?[0-9]+$"
+CLEAN_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def null_safe_size(array: Column) -> Column:
@@ -31,9 +33,11 @@ def parse_json_value(text: Column) -> Column:
     Returns a VARIANT. Blank text, invalid JSON and text with content after
     the first value all give NULL.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "variant")
+    ended = F.concat(F.lit("["), text, F.lit(f',"{END_MARKER}"]'))
+    wrapped = F.from_json(ended, "variant", {"allowSingleQuotes": "false"})
     as_array = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(null_safe_size(as_array) == 1, as_array.getItem(0))
+    last = F.try_variant_get(wrapped, "$[1]", "string")
+    return F.when((null_safe_size(as_array) == 2) & (last == END_MARKER), as_array.getItem(0))
 
 
 def variant_kind(value: Column) -> Column:

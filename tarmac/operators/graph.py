@@ -8,6 +8,8 @@ executors without recomputing from the start.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +63,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_rounds: int = 500,
 ) -> DataFrame:
     """Stationary PageRank (node, rank) over weighted directed edges (src, dst, weight).
 
@@ -102,30 +103,26 @@ def pagerank(
             )
         )
 
-    rounds = 0
-    while rounds < max_rounds:
+    while True:
         for _ in range(CHECKPOINT_EVERY):
             ranks = step(ranks)
-            rounds += 1
         ranks = _cut(ranks)
         before_last = step(ranks)
         delta = before_last.join(ranks.withColumnRenamed("rank", "r0"), "node").agg(
             F.max(F.abs(F.col("rank") - F.col("r0"))).alias("m")
         ).first().m
         ranks = _cut(before_last)
-        rounds += 1
-        if delta is not None and delta < tolerance:
-            break
-    return ranks
+        if delta is None or delta < tolerance:
+            return ranks
 
 
-def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 100_000) -> DataFrame:
+def bfs_hops(edges: DataFrame, source: str) -> DataFrame:
     """(node, hops): fewest directed edges from ``source`` to every reachable node."""
     adjacency = _cut(edges.select("src", "dst").distinct().where(F.col("src") != F.col("dst")))
     spark = edges.sparkSession
     visited = _cut(spark.createDataFrame([(source, 0)], "node string, hops int"))
     frontier = visited
-    for hops in range(1, max_rounds + 1):
+    for hops in count(1):
         reached = (
             adjacency.join(frontier.select(F.col("node").alias("src")), "src")
             .select(F.col("dst").alias("node"))
@@ -135,7 +132,6 @@ def bfs_hops(edges: DataFrame, source: str, max_rounds: int = 100_000) -> DataFr
         )
         reached = _cut(reached)
         if reached.isEmpty():
-            break
+            return visited
         visited = _cut(visited.unionByName(reached))
         frontier = reached
-    return visited

@@ -26,7 +26,8 @@ from tarmac.sources.tables import bounded_broadcast, read_bookings
 TRIP_LABELS = ["One Way", "Return"]
 HOLDOUT_SHARE = 0.2
 FORECAST_DAYS = 14
-HISTORY_DAYS = 28
+# Share of bookings left out at either end of the calendar: misdated ones must not stretch it.
+STRAY_SHARE = 0.001
 
 
 def segment_features(df: DataFrame) -> DataFrame:
@@ -139,11 +140,13 @@ def run_booking_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily bookings per origin country for the fourteen days after the last booking day.
 
     Seasonal-naive with a weekly cycle: each future day gets the country's
-    mean for that weekday over the last four weeks of history (days without
-    bookings counting as zero).
+    mean for that weekday over the whole history (days without bookings
+    counting as zero). The history ends where all but a few stray bookings lie,
+    so a single misdated booking cannot move it.
     """
     daily = daily_country_bookings(enriched_from(spark, root))
-    last_day = daily.agg(F.max("day").alias("d")).first().d
+    ends = F.percentile(F.unix_date("day"), [STRAY_SHARE, 1 - STRAY_SHARE], F.col("bookings"))
+    first_day, last_day = daily.agg(*(F.date_from_unix_date(F.round(ends[i]).cast("int")) for i in (0, 1))).first()
     if last_day is None:
         return spark.createDataFrame([], "OriginCountry string, day date, forecast_bookings double")
     countries = daily.select("OriginCountry").distinct()
@@ -151,7 +154,7 @@ def run_booking_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     history = (
         countries.select(
             "OriginCountry",
-            F.explode(F.sequence(F.date_sub(F.lit(last_day), HISTORY_DAYS - 1), F.lit(last_day))).alias("day"),
+            F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"),
         )
         .join(daily, ["OriginCountry", "day"], "left")
         .fillna(0, ["bookings"])

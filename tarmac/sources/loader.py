@@ -18,12 +18,12 @@ driver, where it becomes the projection for each file's table.
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tarmac.functions.json import null_safe_size, variant_kind
 from tarmac.functions.timestamps import DATETIME_PATTERNS, coerce_datetime, has_utc_word, starts_with_pattern, strip_utc
@@ -44,27 +44,20 @@ def _as_map(value: Column) -> Column:
 
 
 def nesting_depth(records: DataFrame) -> int:
-    """Deepest object nesting across all records, from one merged-schema aggregate."""
-    row = records.agg(F.schema_of_variant_agg("record").alias("s")).first()
-    schema = (row.s if row else None) or ""
-    depth = best = 0
-    stack: list[bool] = []
-    i = 0
-    while i < len(schema):
-        if schema.startswith("OBJECT<", i):
-            stack.append(True)
-            depth += 1
-            best = max(best, depth)
-            i += len("OBJECT<")
-            continue
-        ch = schema[i]
-        if ch == "<":
-            stack.append(False)
-        elif ch == ">" and stack:
-            if stack.pop():
-                depth -= 1
-        i += 1
-    return best
+    """Levels of objects in the most deeply nested record.
+
+    Each level is searched until one more object turns up, so only the last
+    search reads all records.
+    """
+    depth = 1
+    while not leaves(records, depth).where(_is_filled_object(F.col("value"))).isEmpty():
+        depth += 1
+    return depth
+
+
+def _is_filled_object(value: Column) -> Column:
+    """Whether a VARIANT is an object with keys; only objects convert to a map."""
+    return F.coalesce(null_safe_size(_as_map(value)), F.lit(0)) > 0
 
 
 def leaves(records: DataFrame, depth: int | None = None) -> DataFrame:
@@ -81,8 +74,7 @@ def leaves(records: DataFrame, depth: int | None = None) -> DataFrame:
     ).select(*VERSION, "record_no", F.array("_key").alias("keys"), "value")
     for _ in range(max(depth - 1, 0)):
         inner = _as_map(F.col("value"))
-        # Only objects convert to a map, so no type test is needed.
-        expand = F.coalesce(null_safe_size(inner), F.lit(0)) > 0
+        expand = _is_filled_object(F.col("value"))
         children = F.transform(
             F.map_entries(inner),
             lambda e: F.struct(F.concat(F.col("keys"), F.array(e["key"])).alias("keys"), e["value"].alias("value")),
@@ -166,11 +158,18 @@ def column_profile(cells: DataFrame) -> DataFrame:
         *[F.count_if(f"_raw_{i}").alias(f"raw_{i}") for i in range(n)],
         *[F.count_if(f"_stripped_{i}").alias(f"stripped_{i}") for i in range(n)],
     ]
-    cells = flags
+    by_path = flags.groupBy(*VERSION, "keys").agg(*aggs).withColumn("column_name", F.array_join("keys", "."))
+    # Different key paths can flatten to one name; their few rows are merged.
+    firsts, flag = ["_first_value", "_first_array"], "utc_flagged"
+    counts = [c for c in by_path.columns if c not in {*VERSION, "keys", "column_name", flag, *firsts}]
     profile = (
-        cells.groupBy(*VERSION, "keys")
-        .agg(*aggs)
-        .withColumn("column_name", F.array_join("keys", "."))
+        by_path.groupBy(*VERSION, "column_name")
+        .agg(
+            F.array_sort(F.collect_list("keys")).alias("paths"),
+            F.bool_or(flag).alias(flag),
+            *[F.min(c).alias(c) for c in firsts],
+            *[F.sum(c).alias(c) for c in counts],
+        )
         .withColumn(
             "first_kind",
             F.when(F.col("_first_array") == F.col("_first_value"), F.lit("ARRAY")).when(
@@ -195,7 +194,7 @@ def column_profile(cells: DataFrame) -> DataFrame:
     return profile.select(
         *VERSION,
         "column_name",
-        "keys",
+        "paths",
         "present",
         "non_null",
         "n_nan",
@@ -206,27 +205,32 @@ def column_profile(cells: DataFrame) -> DataFrame:
     )
 
 
-def _json_path(keys: list[str]) -> str:
-    return "$" + "".join("[" + json.dumps(k) + "]" for k in keys)
-
-
 def leaf_text(value: Column) -> Column:
-    """A leaf as text: strings as they are, arrays and other values as JSON text, null as NULL."""
+    """A leaf as text: strings as they are, arrays and other values as JSON text, null and NaN as NULL."""
     kind = variant_kind(value)
-    return F.when(kind == "STRING", F.variant_get(value, "$", "string")).when(kind != "VOID", F.to_json(value))
+    nan = (kind == "DOUBLE") & F.isnan(F.try_variant_get(value, "$", "double"))
+    return F.when(kind == "STRING", F.variant_get(value, "$", "string")).when((kind != "VOID") & ~nan, F.to_json(value))
 
 
 @dataclass(frozen=True)
 class ColumnSpec:
     name: str
-    keys: tuple[str, ...]
+    paths: tuple[tuple[str, ...], ...]
     data_type: str
     utc_flagged: bool
 
 
-def typed_column(record: Column, spec: ColumnSpec) -> Column:
+def _value_at(fields: Column, path: tuple[str, ...]) -> Column:
+    """The value under a key path, read from the record's map of fields; any text can be a key."""
+    value = F.try_element_at(fields, F.lit(path[0]))
+    for key in path[1:]:
+        value = F.try_element_at(_as_map(value), F.lit(key))
+    return value
+
+
+def typed_column(fields: Column, spec: ColumnSpec) -> Column:
     """One flattened, cleaned and typed column of a file's table."""
-    value = F.try_variant_get(record, _json_path(list(spec.keys)), "variant")
+    value = F.coalesce(*(_value_at(fields, path) for path in spec.paths))
     kind = variant_kind(value)
     text = leaf_text(value)
     if spec.utc_flagged:
@@ -246,7 +250,9 @@ def typed_column(record: Column, spec: ColumnSpec) -> Column:
 
 
 def typed_table(records: DataFrame, specs: list[ColumnSpec]) -> DataFrame:
-    return records.select(*[typed_column(F.col("record"), s) for s in specs])
+    """Rows of a file's table, in the order of ``specs``."""
+    fields = records.select(_as_map(F.col("record")).alias("fields"))
+    return fields.select(*[typed_column(F.col("fields"), s) for s in specs])
 
 
 @dataclass
@@ -268,7 +274,7 @@ def materialize(spark: SparkSession, df: DataFrame, prefix: str) -> DataFrame:
     """
     folder = fresh_folder(shared_root(spark) + "/loader", prefix)
     df.write.mode("errorifexists").parquet(folder)
-    return spread(spark.read.parquet(folder))
+    return spread(spark.read.schema(df.schema).parquet(folder))
 
 
 def store_records(spark: SparkSession, records: DataFrame) -> DataFrame:
@@ -289,7 +295,8 @@ def store_records(spark: SparkSession, records: DataFrame) -> DataFrame:
         .mode("errorifexists")
         .parquet(folder)
     )
-    return spark.read.parquet(folder)
+    schema = StructType([*records.schema.fields, StructField("file_id", LongType())])
+    return spark.read.schema(schema).parquet(folder)
 
 
 def spread_records(records: DataFrame) -> DataFrame:
@@ -312,14 +319,26 @@ def analyse(spark: SparkSession, lines: DataFrame, versions: DataFrame) -> Loade
 def collect_specs(profile: DataFrame) -> dict[tuple[str, object], list[ColumnSpec]]:
     """Bring the per-file column specs (one small row per file and column) to the driver."""
     specs: dict[tuple[str, object], list[ColumnSpec]] = {}
-    rows = profile.select(*VERSION, "column_name", "keys", "data_type", "utc_flagged").collect()
+    rows = profile.select(*VERSION, "column_name", "paths", "data_type", "utc_flagged").collect()
     for r in rows:
         specs.setdefault((r.path, r.landed_at), []).append(
-            ColumnSpec(r.column_name, tuple(r["keys"]), r.data_type, bool(r.utc_flagged))
+            ColumnSpec(r.column_name, tuple(map(tuple, r.paths)), r.data_type, bool(r.utc_flagged))
         )
-    for key in specs:
-        specs[key].sort(key=lambda s: s.name)
-    return specs
+    return {version: distinct_names(sorted(columns, key=lambda s: s.name)) for version, columns in specs.items()}
+
+
+def distinct_names(columns: list[ColumnSpec]) -> list[ColumnSpec]:
+    """Columns with a number added to names that differ from an earlier one only in case."""
+    taken: set[str] = {c.name.lower() for c in columns}
+    seen: set[str] = set()
+    out = []
+    for column in columns:
+        name, number = column.name, 2
+        while name.lower() in seen or (name != column.name and name.lower() in taken):
+            name, number = f"{column.name}_{number}", number + 1
+        seen.add(name.lower())
+        out.append(replace(column, name=name))
+    return out
 
 
 def file_records(records: DataFrame, path: str, landed_at) -> DataFrame:

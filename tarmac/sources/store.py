@@ -1,15 +1,16 @@
 """Publishing results as catalog tables and views.
 
-A table is replaced in two steps: the new rows are written in full to a new
-version folder, and only after that write succeeds is the catalog entry
-pointed at it (drop of the old external entry, create of the new one). A write
-that fails therefore leaves the earlier table readable with its old schema and
-rows. Old version folders are kept; they are never deleted by this code.
+The rows of a new table version are written in full to a folder of their own,
+and only then is the name pointed at that folder, by replacing a view over it
+in one catalog call. Whatever fails before or in that call leaves the earlier
+version readable with its old schema and rows. Old version folders are kept;
+they are never deleted by this code.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,16 +20,13 @@ _IDENTIFIER = re.compile(r"[^0-9A-Za-z_]")
 
 
 def identifier(name: str) -> str:
-    """A catalog-safe identifier derived from any table name."""
-    cleaned = _IDENTIFIER.sub("_", name)
-    return cleaned or "_"
-
+    """A catalog-safe identifier for any table name.
 
-def schema_ddl(df: DataFrame) -> str:
-    """Column list for CREATE TABLE, so the catalog need not read files to learn the schema."""
-    return ", ".join(
-        "`" + f.name.replace("`", "``") + "` " + f.dataType.simpleString() for f in df.schema.fields
-    )
+    Catalogs allow letters, digits and underscores only. A name with other
+    characters gets a checksum added, so that ``a-b`` and ``a_b`` stay apart.
+    """
+    cleaned = _IDENTIFIER.sub("_", name)
+    return cleaned if cleaned == name and name else f"{cleaned}_{zlib.crc32(name.encode()):08x}"
 
 
 class TableStore:
@@ -51,11 +49,8 @@ class TableStore:
         location = fresh_folder(f"{self.root}/{identifier(name)}", "v")
         df.write.mode("errorifexists").parquet(location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        columns = f"({schema_ddl(df)}) " if df.columns else ""
-        self.spark.sql(f"CREATE TABLE {table} {columns}USING parquet LOCATION '{location}'")
-        return self.spark.table(table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{location}`")
+        return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
