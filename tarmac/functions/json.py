@@ -40,6 +40,24 @@ def parse_json_value(text: Column) -> Column:
     return F.when((null_safe_size(as_array) == 2) & (last == END_MARKER), as_array.getItem(0))
 
 
+def parse_json_array(text: Column) -> Column:
+    """Elements of text that holds exactly one JSON array, as ``array<variant>``; NULL otherwise.
+
+    Every element becomes a value of its own, so the size limit of a VARIANT
+    holds for an element and not for the whole text.
+    """
+    body = F.regexp_extract(text, r"(?s)\A\s*\[(.*)\]\s*\z", 1)
+    ended = F.concat(F.lit("["), body, F.lit(f',"{END_MARKER}"]'))
+    elements = F.from_json(ended, "array<variant>", {"allowSingleQuotes": "false"})
+    size = null_safe_size(elements)
+    complete = F.try_variant_get(F.try_element_at(elements, size), "$", "string") == END_MARKER
+    return (
+        F.when(~text.rlike(r"\A\s*\[") | ~text.rlike(r"\]\s*\z"), F.lit(None).cast("array<variant>"))
+        .when(body.rlike(r"\A\s*\z"), F.array().cast("array<variant>"))
+        .when(complete, F.slice(elements, 1, size - 1))
+    )
+
+
 def variant_kind(value: Column) -> Column:
     """Name of the top-level kind of a VARIANT: OBJECT, ARRAY, STRING, BIGINT, ...
 

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import null_safe_size, parse_json_value, variant_kind
+from tarmac.functions.json import null_safe_size, parse_json_array, parse_json_value, variant_kind
 from tarmac.sources.tables import bounded_broadcast
 
 VERSION = ["path", "landed_at"]
@@ -184,24 +184,34 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
         F.max(F.when(~F.col("blank"), F.col("kind_code"))).alias("single_kind_code"),
         F.max(F.when(~F.col("blank"), n_rec)).cast("bigint").alias("single_records"),
         F.max(F.when(~F.col("blank"), n_keyed)).cast("bigint").alias("single_keyed"),
+        F.min_by(F.coalesce("kind_code", F.lit(0)), F.when(~F.col("blank"), F.col("line_no"))).alias("first_kind_code"),
     )
 
-    # Multi-line versions that are not valid JSON Lines: try them as one document.
-    candidates = per_version.where((F.col("n_nonblank") >= 2) & ~F.col("lines_ok")).select(*VERSION)
+    # Multi-line versions that are not valid JSON Lines: try them as one document,
+    # unless the first line is a complete value. Then more text follows a value and
+    # no document can come of it, so a large file of lines is never assembled.
+    not_lines = (F.col("n_nonblank") >= 2) & ~F.col("lines_ok") & (F.col("first_kind_code") == 0)
+    candidates = per_version.where(not_lines).select(*VERSION)
     # Joins against lists derived from the parse are left to AQE, which sees
     # their measured size at runtime; a count here would parse every line twice.
     assembled = (
         lines.join(candidates, VERSION, "left_semi")
         .groupBy(*VERSION)
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
-        .select(*VERSION, parse_json_value(F.concat_ws("\n", F.transform("_lines", lambda x: x["text"]))).alias("doc"))
+        .select(*VERSION, F.concat_ws("\n", F.transform("_lines", lambda x: x["text"])).alias("text"))
+        .withColumn("elements", parse_json_array(F.col("text")))
+        .withColumn("doc", F.when(F.col("elements").isNull(), parse_json_value(F.col("text"))))
+        .select(
+            *VERSION,
+            F.when(F.col("elements").isNotNull(), F.lit("ARRAY")).otherwise(variant_kind(F.col("doc"))).alias("doc_kind"),
+            F.coalesce("elements", _records_of(F.col("doc"))).alias("recs"),
+        )
     )
     assembled = stage(assembled, "documents")
-    doc_records = _records_of(F.col("doc"))
-    d_rec, d_keyed = _record_counts(doc_records)
+    d_rec, d_keyed = _record_counts(F.col("recs"))
     documents = assembled.select(
         *VERSION,
-        variant_kind(F.col("doc")).alias("doc_kind"),
+        "doc_kind",
         d_rec.cast("bigint").alias("doc_records"),
         d_keyed.cast("bigint").alias("doc_keyed"),
     )
@@ -250,7 +260,7 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
     multi_docs = status.where((F.col("status") != "error") & (F.col("layout") == "document") & ~_single_line_document())
     from_docs = (
         assembled.join(multi_docs.select(*VERSION), VERSION, "left_semi")
-        .select(*VERSION, F.posexplode(_records_of(F.col("doc"))).alias("_idx", "record"))
+        .select(*VERSION, F.posexplode("recs").alias("_idx", "record"))
         .select(*VERSION, (F.col("_idx") + 1).cast("bigint").alias("record_no"), "record")
     )
     return ParsedFiles(status.drop("from_document"), from_lines.unionByName(from_docs))

@@ -69,3 +69,14 @@ def test_an_integer_string_holds_nothing_else(spark):
     value = parse_json_value(F.col("t"))
     row = spark.createDataFrame([(text,)], "t string").select(json_int_field(value, "a"), json_int_field(value, "b")).first()
     assert tuple(row) == (None, 3)
+
+
+def test_a_large_array_loads_and_broken_lines_are_not_assembled(spark):
+    record = '{"id": %d, "filler": "' + "x" * 2000 + '"}'
+    array = ["[", *((record % i) + ("," if i < 9999 else "") for i in range(10_000)), "]"]
+    broken = ['{"id": 1}', '{"id": 2', '{"id": 3}']
+    store = TableStore(spark, "large_json")
+    lines = landed(spark, {"inbox/array.json": array, "inbox/lines.json": broken})
+    audit = {r.table_name: (r.status, r.rows_written) for r in load_directory(spark, lines, store).audit.collect()}
+    assert audit == {"array": ("loaded", 10_000), "lines": ("failed", 0)}
+    assert store.read("array").agg(F.sum("id")).first()[0] == sum(range(10_000))
