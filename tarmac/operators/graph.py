@@ -26,36 +26,39 @@ def _cut(df: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) where component is the smallest node of its undirected component.
 
-    Every round each node takes the smallest label among itself and its
-    neighbours, then the label that this label's own node carries, so long
-    chains shrink by about half a round. It ends when no label changes.
+    Every node points to its smallest neighbour, pointers are followed to their
+    roots, and the edges are redrawn between roots. Edges inside a merged part
+    vanish, so dense groups shrink to a few edges after the first round; it
+    ends when no edge is left.
     """
-    undirected = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
-    )
-    undirected = _cut(undirected)
-    labels = _cut(nodes.select(F.col("node"), F.col("node").alias("label")).distinct())
-    while True:
-        offers = undirected.join(labels.withColumnRenamed("node", "b"), "b").select(
-            F.col("a").alias("node"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
-        )
-        hooked = (
-            labels.withColumn("old", F.col("label"))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+    a, b = F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
+    links = _cut(edges.where(F.col("src") != F.col("dst")).select(a, b).distinct())
+    labels = nodes.select("node", F.col("node").alias("component")).distinct()
+    while not links.isEmpty():
+        roots = _roots(links)
+        labels = _cut(
+            labels.join(roots.withColumnRenamed("node", "component"), "component", "left").select(
+                "node", F.coalesce("root", "component").alias("component")
+            )
         )
-        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        lower = links.join(roots.select(F.col("node").alias("a"), F.col("root").alias("src")), "a")
+        redrawn = lower.join(roots.select(F.col("node").alias("b"), F.col("root").alias("dst")), "b")
+        links = _cut(redrawn.where(F.col("src") != F.col("dst")).select(a, b).distinct())
+    return labels
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """(node, root) after following each node's smallest neighbour until it points to itself."""
+    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    pointers = _cut(ends.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("root")))
+    while True:
+        onward = pointers.select(F.col("node").alias("root"), F.col("root").alias("next"))
         moved = _cut(
-            hooked.join(parents, "label", "left").select("node", F.least("label", "jump").alias("label"), "old")
+            pointers.join(onward, "root").select("node", F.col("next").alias("root"), F.col("root").alias("before"))
         )
-        settled = moved.where(F.col("label") != F.col("old")).isEmpty()
-        labels = moved.select("node", "label")
-        if settled:
-            return labels.withColumnRenamed("label", "component")
+        pointers = moved.select("node", "root")
+        if moved.where(F.col("root") != F.col("before")).isEmpty():
+            return pointers
 
 
 def pagerank(
