@@ -79,10 +79,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for intermediate state: ``spark.checkpoint.dir`` when the
-    cluster names one, else a folder under the warehouse directory."""
+    cluster names one. A local session may do without; then it is a folder
+    under the warehouse directory."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/_tarmac_state"
 
