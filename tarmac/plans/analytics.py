@@ -16,6 +16,7 @@ from tarmac.plans.models import (
     STG_TRANSACTIONS_SQL,
     TRANSACTIONS_ENRICHED_SQL,
     country_bookings_summary,
+    enriched_base_from,
     enriched_from,
     stg_locations,
     stg_transactions,
@@ -26,9 +27,9 @@ from tarmac.sources.tables import read_airports, read_bookings
 def bookings_by(enriched: DataFrame, keys: list[str], avg_name: str | None = "avg_segments") -> DataFrame:
     """Distinct bookings overall and per journey type (and optionally the row-weighted
     mean of NumberOfSegments) for every value of ``keys``; NULL keys are groups."""
+    sums = [F.count(F.lit(1)).alias("n_rows"), F.sum("NumberOfSegments").alias("segment_sum")] if avg_name else []
     per_id = enriched.groupBy(*keys, "UniqueId").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum("NumberOfSegments").alias("segment_sum"),
+        *sums,
         F.bool_or(F.col("JourneyType") == "Domestic").alias("has_domestic"),
         F.bool_or(F.col("JourneyType") == "International").alias("has_international"),
     )
@@ -210,11 +211,11 @@ def run_destination_country_summary(spark: SparkSession, root: str) -> DataFrame
 
 
 def run_country_pair_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return country_pair_matrix(enriched_from(spark, root))
+    return country_pair_matrix(enriched_base_from(spark, root))
 
 
 def run_route_counts(spark: SparkSession, root: str) -> DataFrame:
-    return route_counts(enriched_from(spark, root))
+    return route_counts(enriched_base_from(spark, root))
 
 
 def run_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -226,23 +227,23 @@ def run_monthly_country_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_bookings(spark: SparkSession, root: str) -> DataFrame:
-    return daily_bookings(enriched_from(spark, root))
+    return daily_bookings(enriched_base_from(spark, root))
 
 
 def run_passengers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return passengers_by_country(enriched_from(spark, root))
+    return passengers_by_country(enriched_base_from(spark, root))
 
 
 def run_region_summary(spark: SparkSession, root: str) -> DataFrame:
-    return region_summary(enriched_from(spark, root), stg_locations(read_airports(spark, root)))
+    return region_summary(enriched_base_from(spark, root), stg_locations(read_airports(spark, root)))
 
 
 def run_region_country_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return region_country_rollup(enriched_from(spark, root), stg_locations(read_airports(spark, root)))
+    return region_country_rollup(enriched_base_from(spark, root), stg_locations(read_airports(spark, root)))
 
 
 def run_top_routes_per_country(spark: SparkSession, root: str) -> DataFrame:
-    return top_routes_per_country(enriched_from(spark, root))
+    return top_routes_per_country(enriched_base_from(spark, root))
 
 
 def run_booking_hour_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.json import null_safe_size, variant_kind
+from tarmac.operators.normalize import coerce_timestamps, decide
 from tarmac.plans.models import country_summary, stg_locations, stg_transactions, transactions_enriched
 from tarmac.plans.pipeline import run_checks, staging_checks
 from tarmac.sources import landing, loader
@@ -297,11 +298,13 @@ def run_landing_country_summary(spark: SparkSession, root: str) -> DataFrame:
     def fields(keys):
         return [leaf_text(F.try_variant_get(rec, f"$.{k}", "variant")).alias(k) for k in keys]
 
+    # Files write dates in different layouts, so the times are parsed before staging.
     bookings = records.where(present("UniqueId")).select(*fields(BOOKING_COLUMNS))
+    bookings = coerce_timestamps(bookings, decide(bookings, ["TransactionDateUTC"]))
     airports = records.where(present("AirportCode")).select(*fields(AIRPORT_COLUMNS))
     store = TableStore(spark, "tarmac_inbox_models")
     locations = store.replace(stg_locations(airports), "stg_locations")
-    staging = store.replace(stg_transactions(bookings), "stg_transactions")
+    staging = store.replace(stg_transactions(bookings, parse_time=lambda parsed: parsed), "stg_transactions")
     run_checks(store, staging_checks(staging, locations))
     enriched = store.replace(transactions_enriched(staging, locations), "int_transactions_enriched")
     return store.replace(country_summary(enriched), "mart_transactions_summary")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.json import json_elements, json_int_field, json_string_field
 from tarmac.operators.sketches import hash_sample
 from tarmac.plans.analytics import airport_traffic
-from tarmac.plans.models import enriched_from, stg_transactions
+from tarmac.plans.models import enriched_base_from, stg_transactions
 from tarmac.plans.segments import consecutive_pairs
 from tarmac.sources.tables import bounded_broadcast, read_bookings
 
@@ -100,7 +100,7 @@ def airport_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Per airport: departures, arrivals, passengers departing and international share of departures."""
     bookings = read_bookings(spark, root)
     traffic = airport_traffic(stg_transactions(bookings)).where(F.col("code") != "")
-    enriched = enriched_from(spark, root)
+    enriched = enriched_base_from(spark, root)
     share = enriched.groupBy(F.col("DepartureAirportCode").alias("code")).agg(
         F.avg((F.col("JourneyType") == "International").cast("double")).alias("international_share")
     )
@@ -144,7 +144,7 @@ def run_booking_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     counting as zero). The history ends where all but a few stray bookings lie,
     so a single misdated booking cannot move it.
     """
-    daily = daily_country_bookings(enriched_from(spark, root))
+    daily = daily_country_bookings(enriched_base_from(spark, root))
     ends = F.percentile(F.unix_date("day"), [STRAY_SHARE, 1 - STRAY_SHARE], F.col("bookings"))
     first_day, last_day = daily.agg(*(F.date_from_unix_date(F.round(ends[i]).cast("int")) for i in (0, 1))).first()
     if last_day is None:

@@ -15,7 +15,9 @@ read the raw tables from a directory and return the model's rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.aggregates import distinct_count_per_key
@@ -73,8 +75,11 @@ def booking_elements(bookings: DataFrame, keep: list[str] | None = None) -> Data
     return explode_json_array(bookings, "Segment", keep)
 
 
-def stg_transactions(bookings: DataFrame) -> DataFrame:
-    """One typed row per flight segment; bookings without segments vanish."""
+def stg_transactions(bookings: DataFrame, parse_time: Callable[[Column], Column] = parse_booking_time) -> DataFrame:
+    """One typed row per flight segment; bookings without segments vanish.
+
+    ``parse_time`` reads TransactionDateUTC.
+    """
     passthrough = [
         "UniqueId",
         "TransactionDateUTC",
@@ -87,7 +92,7 @@ def stg_transactions(bookings: DataFrame) -> DataFrame:
     element = F.col("element")
     return segments.select(
         "UniqueId",
-        parse_booking_time(F.col("TransactionDateUTC")).alias("TransactionDateUTC"),
+        parse_time(F.col("TransactionDateUTC")).alias("TransactionDateUTC"),
         "OriginAirportCode",
         "DestinationAirportCode",
         "Itinerary",
@@ -223,6 +228,11 @@ def enriched_from(spark: SparkSession, root: str) -> DataFrame:
     return transactions_enriched(stg_transactions(bookings), stg_locations(airports))
 
 
+def enriched_base_from(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched rows for reports that don't use the departure count: bookings are read and parsed once."""
+    return enriched_base(stg_transactions(read_bookings(spark, root)), stg_locations(read_airports(spark, root)))
+
+
 def run_stg_locations(spark: SparkSession, root: str) -> DataFrame:
     return stg_locations(read_airports(spark, root))
 
@@ -240,11 +250,11 @@ def run_country_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_origin_country_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return origin_country_ranking(enriched_from(spark, root))
+    return origin_country_ranking(enriched_base_from(spark, root))
 
 
 def run_journey_type_split(spark: SparkSession, root: str) -> DataFrame:
-    return journey_type_split(enriched_from(spark, root))
+    return journey_type_split(enriched_base_from(spark, root))
 
 
 def run_segment_distribution(spark: SparkSession, root: str) -> DataFrame:

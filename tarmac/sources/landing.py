@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.json import null_safe_size, parse_json_array, parse_json_value, variant_kind
-from tarmac.sources.tables import bounded_broadcast
+from tarmac.sources.tables import bounded_broadcast, keep_last_repeated_key
 
 VERSION = ["path", "landed_at"]
 # Lines per block when numbering records in file order.
@@ -166,6 +166,7 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
     documents and the status) so that later steps read them instead of
     parsing the text again; without it everything stays one lazy plan.
     """
+    keep_last_repeated_key(lines.sparkSession)
     stage = stage or _keep
     facts = stage(line_facts(lines), "lines")
     line_records = _records_of(F.col("value"))

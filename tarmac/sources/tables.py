@@ -62,6 +62,14 @@ def read_airports(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, AIRPORTS).select(*AIRPORT_COLUMNS)
 
 
+def keep_last_repeated_key(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, the last value standing; Spark rejects them otherwise.
+
+    Spark offers this only as a setting of the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, LANDING_FILES).select("path", "line_no", "text", "landed_at"))
 

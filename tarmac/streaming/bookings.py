@@ -21,19 +21,31 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.timestamps import parse_booking_time
 from tarmac.plans.models import country_summary, enriched_base, stg_locations, stg_transactions, with_departure_counts
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import BOOKING_COLUMNS, BOOKINGS, read_airports, shared_root, source_key, table_path
+from tarmac.sources.tables import (
+    BOOKING_COLUMNS,
+    BOOKINGS,
+    bounded_broadcast,
+    read_airports,
+    shared_root,
+    source_key,
+    table_path,
+)
 
 BOOKING_SCHEMA = ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
 
 
 # Version of the layout of stream state; state of another layout is never read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
+# New source files taken into one micro-batch. Published results are rebuilt once a
+# batch, so a backlog should make few batches.
+FILES_PER_BATCH = 1000
 
 
 def state_folder(spark: SparkSession, name: str, root: str) -> str:
@@ -41,7 +53,7 @@ def state_folder(spark: SparkSession, name: str, root: str) -> str:
     return f"{shared_root(spark)}/streams-v{STATE_LAYOUT}/{name}-{source_key(root)}"
 
 
-def table_stream(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A raw table of ``root`` as a stream of its Parquet files.
 
     A table stored as a folder of part files is streamed as that folder; a
@@ -57,7 +69,7 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: str, files_p
     return reader.parquet(path)
 
 
-def booking_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def booking_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The bookings table of ``root`` as a stream of its Parquet files."""
     return table_stream(spark, root, BOOKINGS, BOOKING_SCHEMA, files_per_batch)
 
@@ -86,7 +98,7 @@ def run_stream_unknown_airport_alerts(spark: SparkSession, root: str) -> DataFra
     codes = stream.select("UniqueId", F.lit("origin").alias("role"), F.col("OriginAirportCode").alias("code")).unionByName(
         stream.select("UniqueId", F.lit("destination").alias("role"), F.col("DestinationAirportCode").alias("code"))
     )
-    known = F.broadcast(
+    known = bounded_broadcast(
         read_airports(spark, root).select(F.col("AirportCode").alias("code")).where(F.col("code").isNotNull()).distinct()
     )
     alerts = codes.where(F.col("code").isNotNull()).join(known, "code", "left_anti").select("UniqueId", "role", "code")
@@ -112,7 +124,9 @@ def _partials(spark: SparkSession, folder: str, schema) -> DataFrame:
     empty = spark.createDataFrame([], schema)
     try:
         stored = spark.read.parquet(f"{folder}/partials")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     if "attempt" not in stored.columns:
         return empty

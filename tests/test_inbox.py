@@ -110,3 +110,23 @@ def test_landing_summary_matches_plain_python(spark, root):
         rows_of_spark(inbox.run_landing_country_summary(spark, root)),
         rows_of_duckdb(con, models.COUNTRY_SUMMARY_SQL),
     )
+
+
+def test_landing_summary_reads_every_date_layout(spark, tmp_path):
+    """Two bookings made up for the test; b1 was made on two days, which only its dates tell apart."""
+    booking = '{"UniqueId": "%s", "TransactionDateUTC": "%s", "OriginAirportCode": "AAA", "Segment": [%s]}'
+    first, second = '{"DepartureAirportCode": "AAA"}', '{"DepartureAirportCode": "BBB"}'
+    files = {
+        "in/bookings.json": [
+            booking % ("b1", "03/01/2025 10:00:00", first),
+            booking % ("b1", "03/02/2025 10:00:00", first),
+            booking % ("b2", "03/02/2025 10:00:00", f"{first}, {second}"),
+        ],
+        "in/airports.json": ['{"AirportCode": "AAA", "CountryName": "Here", "Region": "R"}'],
+    }
+    rows = [(p, i + 1, t) for p, ls in files.items() for i, t in enumerate(ls)]
+    spark.createDataFrame(rows, "path string, line_no long, text string").selectExpr(
+        "*", "timestamp'2025-04-01 00:00:00' AS landed_at"
+    ).write.parquet(f"{tmp_path}/landing_files.parquet")
+    summary = inbox.run_landing_country_summary(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in summary] == [("Here", 2, 0, 2, 1.5)]

@@ -17,6 +17,7 @@ FILES = {
     "inbox/a-b.json": ['{"v": "dash"}'],
     "inbox/a_b.json": ['{"v": "line"}'],
     "inbox/mixed.json": ['{"v": NaN}', '{"v": "text"}'],
+    "inbox/twice.json": ['{"v": 1, "v": 2}'],
     "inbox/bad.json": ['{"v": 1}] junk'],
 }
 
@@ -36,6 +37,7 @@ def test_loaded_tables_hold_the_files_values(spark):
     assert {keys[0][c] for c in keys[0] if c.lower().startswith("id")} == {1, 2}
     assert store.read("deep").columns == ["a.b.c"] and store.read("flat").columns == ["a"]
     assert store.read("a-b").first().v == "dash" and store.read("a_b").first().v == "line"
+    assert store.read("twice").first().v == 2
     assert sorted(r.v or "" for r in store.read("mixed").collect()) == ["", "text"]
 
 

@@ -8,6 +8,7 @@ import pytest
 
 import landing_oracle as ref
 from tarmac.plans import cleaning
+from tarmac.sources.store import TableStore
 from tarmac.streaming import landing as streamed_landing
 
 LAYOUTS = [
@@ -58,40 +59,69 @@ def test_coerce_timestamps_on_bookings(spark, data_dir, scale):
     assert got == expected
 
 
-def test_stream_landing_loads(spark, data_dir, tmp_path):
+class Stopped(Exception):
+    """Stands for a lost driver between two steps of a batch."""
+
+
+def stop_at_call(monkeypatch, module, name, number):
+    """Let the given call of a module's function fail, and count the calls."""
+    calls, original = [], getattr(module, name)
+
+    def counted(*args):
+        calls.append(name)
+        if len(calls) == number:
+            raise Stopped
+        return original(*args)
+
+    monkeypatch.setattr(module, name, counted)
+    return calls
+
+
+@pytest.mark.parametrize("part_files", [1, 3])
+def test_stream_landing_loads(spark, data_dir, tmp_path, monkeypatch, part_files):
+    """One audit row per version and whole tables, also when versions arrive in parts and the job stops midway."""
     source = f"{data_dir}/sf0.001"
-    # A copy of the input, so the stream starts from fresh progress.
     root = str(tmp_path / "raw")
-    spark.read.parquet(f"{source}/landing_files.parquet").write.parquet(f"{root}/landing_files.parquet")
-    expected = {}
+    spark.read.parquet(f"{source}/landing_files.parquet").repartition(part_files).write.parquet(f"{root}/landing_files.parquet")
+    expected, tables = {}, {}
     for (path, landed_at), lines in ref.load_versions(source).items():
         if path.endswith(".json"):
             _, status, records = ref.read_auto(lines)
             label = {"ok": "loaded", "empty": "empty", "error": "failed"}[status]
-            expected[(path, landed_at.replace(tzinfo=None))] = (ref.table_name(path), label, None if records is None else len(records))
-    got = {(r.path, r.landed_at.replace(tzinfo=None)): (r.table_name, r.status, r.records)
-           for r in streamed_landing.run_stream_landing_loads(spark, root).collect()}
-    assert got == expected
-
-
-def test_stream_resumes_over_part_files(spark, data_dir, tmp_path):
-    """A bookings table stored as several part files streams one file per batch;
-    stopping after the first batch and restarting gives the batch result."""
+            table = ref.table_name(path)
+            expected[(path, landed_at.replace(tzinfo=None))] = (table, label, None if records is None else len(records))
+            if status == "ok":
+                tables[table] = max(tables.get(table, (landed_at, path, 0)), (landed_at, path, len(records)))
+    if part_files > 1:
+        calls = stop_at_call(monkeypatch, streamed_landing, "load_tables", 2)
+        with pytest.raises(Exception, match="Stopped"):
+            streamed_landing.run_stream_landing_loads(spark, root, files_per_batch=1)
+        assert len(calls) == 2
+    result = streamed_landing.run_stream_landing_loads(spark, root, files_per_batch=1)
+    got = {(r.path, r.landed_at.replace(tzinfo=None)): (r.table_name, r.status, r.records) for r in result.collect()}
+    assert got == expected and result.count() == len(expected)
+    store = TableStore(spark, "tarmac_stream_inbox")
+    assert {t: store.read(t).count() for t in tables} == {t: rows for t, (_, _, rows) in tables.items()}
+
+
+def test_stream_resumes_over_part_files(spark, data_dir, tmp_path, monkeypatch):
+    """A summary job that stops in its second batch gives the batch result after a restart."""
     from compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
     from tarmac.plans import models
     from tarmac.streaming import bookings as streamed
 
     source = f"{data_dir}/sf0.001"
     root = str(tmp_path / "raw")
-    spark.read.parquet(f"{source}/bookings.parquet").repartition(4).write.parquet(f"{root}/bookings.parquet")
+    spark.read.parquet(f"{source}/bookings.parquet").repartition(3).write.parquet(f"{root}/bookings.parquet")
     spark.read.parquet(f"{source}/airports.parquet").write.parquet(f"{root}/airports.parquet")
-    stream = streamed.booking_stream(spark, root)
-    folder = streamed.state_folder(spark, "country_summary", root)
-    first = stream.writeStream.foreachBatch(lambda df, batch_id: None).option(
-        "checkpointLocation", f"{folder}/probe").trigger(once=True).start()
-    first.awaitTermination()
+    original = streamed.booking_stream
+    monkeypatch.setattr(streamed, "booking_stream", lambda spark, root: original(spark, root, files_per_batch=1))
+    calls = stop_at_call(monkeypatch, streamed, "_write_partial", 2)
+    with pytest.raises(Exception, match="Stopped"):
+        streamed.run_stream_country_summary(spark, root)
     expected = rows_of_duckdb(duckdb_over(source), models.COUNTRY_SUMMARY_SQL)
     assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)), expected)
+    assert len(calls) == 4
     assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)), expected)
 
 
