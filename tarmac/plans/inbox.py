@@ -224,6 +224,37 @@ def run_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def schema_registry(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Columns and types of every target table as of its latest readable version.
+
+    ``first_seen`` is when the table first had the column. Names that several
+    paths share are left out, since such files are never loaded.
+    """
+    versions = _all_json_versions(lines)
+    names = versions.groupBy(landing.table_name_of(F.col("path")).alias("table_name")).agg(
+        F.min("path").alias("path"), F.max("path").alias("_last")
+    )
+    own = names.where(F.col("path") == F.col("_last")).select("table_name", "path")
+    result = loader.analyse(spark, lines, versions.join(own, "path", "left_semi"))
+    ok = result.parsed.status.where(F.col("status") == "ok").select(*VERSION)
+    latest = ok.groupBy("path").agg(F.max("landed_at").alias("landed_at"))
+    columns = result.profile.join(ok, VERSION, "left_semi")
+    seen = columns.groupBy("path", "column_name").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.max_by("data_type", "landed_at").alias("data_type"),
+        F.min("landed_at").alias("first_seen"),
+    )
+    return seen.join(latest, VERSION).join(own, "path").select(
+        "table_name", "column_name", "data_type", "landed_at", "first_seen"
+    )
+
+
+def run_landing_schema_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the registry of table schemas and return it."""
+    registry = schema_registry(spark, read_landing_files(spark, root))
+    return TableStore(spark, "tarmac_registry").replace(registry, "table_schemas")
+
+
 def _text_field(record, key: str):
     value = F.try_variant_get(record, f"$.{key}", "variant")
     return F.when(variant_kind(value) == "STRING", F.variant_get(value, "$", "string"))

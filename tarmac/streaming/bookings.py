@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.timestamps import parse_booking_time
+from tarmac.plans.analytics import route_counts
 from tarmac.plans.models import country_summary, enriched_base, stg_locations, stg_transactions, with_departure_counts
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import (
@@ -190,6 +191,27 @@ def run_stream_country_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary()
 
 
+ROUTE_PARTIAL = "OriginAirportCode string, DestinationAirportCode string, UniqueId string, NumberOfPassengers int"
+
+
+def run_stream_route_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep bookings and largest party per airport pair current while booking rows stream in.
+
+    Each batch contributes one row per pair and booking id, so an id that
+    arrives again counts once however far apart its rows are.
+    """
+    folder = state_folder(spark, "route_counts", root)
+    store = TableStore(spark, "tarmac_streams")
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        pair = ["OriginAirportCode", "DestinationAirportCode", "UniqueId"]
+        largest = F.max("NumberOfPassengers").alias("NumberOfPassengers")
+        _write_partial(stg_transactions(df).groupBy(*pair).agg(largest), folder, batch_id)
+        store.replace(route_counts(_partials(spark, folder, ROUTE_PARTIAL)), "route_counts")
+
+    run_to_end(booking_stream(spark, root).writeStream.foreachBatch(batch), folder)
+    return route_counts(_partials(spark, folder, ROUTE_PARTIAL))
+
 
 # The final results of the streaming jobs, stated over the whole table.
 STREAM_HOURLY_BOOKINGS_SQL = r"""

@@ -51,6 +51,7 @@ CASES = [
     (checks.run_trip_type_consistency, checks.TRIP_TYPE_CONSISTENCY_SQL),
     (checks.run_segment_quarantine, checks.SEGMENT_QUARANTINE_SQL),
     (network.run_hops_from_hub, network.HOPS_FROM_HUB_SQL),
+    (streamed.run_stream_route_counts, analytics.ROUTE_COUNTS_SQL),
     (streamed.run_stream_hourly_bookings, streamed.STREAM_HOURLY_BOOKINGS_SQL),
     (streamed.run_stream_unknown_airport_alerts, streamed.STREAM_UNKNOWN_AIRPORT_ALERTS_SQL),
 ]
