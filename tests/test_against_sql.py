@@ -51,6 +51,14 @@ CASES = [
     (checks.run_trip_type_consistency, checks.TRIP_TYPE_CONSISTENCY_SQL),
     (checks.run_segment_quarantine, checks.SEGMENT_QUARANTINE_SQL),
     (network.run_hops_from_hub, network.HOPS_FROM_HUB_SQL),
+    (segments.run_lookup_origin_country, segments.LOOKUP_ORIGIN_COUNTRY_SQL),
+    (segments.run_lookup_destination_country, segments.LOOKUP_DESTINATION_COUNTRY_SQL),
+    (checks.run_check_not_null, checks.CHECK_NOT_NULL_SQL),
+    (checks.run_distinct_rows, checks.DISTINCT_ROWS_SQL),
+    (analytics.run_country_pair_matrix, analytics.COUNTRY_PAIR_MATRIX_SQL),
+    (analytics.run_daily_bookings, analytics.DAILY_BOOKINGS_SQL),
+    (analytics.run_passengers_by_country, analytics.PASSENGERS_BY_COUNTRY_SQL),
+    (analytics.run_region_summary, analytics.REGION_SUMMARY_SQL),
     (streamed.run_stream_route_counts, analytics.ROUTE_COUNTS_SQL),
     (streamed.run_stream_hourly_bookings, streamed.STREAM_HOURLY_BOOKINGS_SQL),
     (streamed.run_stream_unknown_airport_alerts, streamed.STREAM_UNKNOWN_AIRPORT_ALERTS_SQL),
