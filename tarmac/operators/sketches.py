@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,11 +45,16 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame
 
 
 def hash_sample(df: DataFrame, key: str, fraction: float, seed: int = 42) -> DataFrame:
-    """Keep each distinct ``key`` independently with probability ``fraction``.
+    """Keep each distinct ``key`` independently with probability ``fraction``."""
+    return df.where(in_hash_sample([key], fraction, seed))
 
-    The decision is a function of the key and the seed only (a 64-bit hash
-    reduced to [0, 1) in steps of 1e-9), so every row of a key is kept or
-    dropped together.
+
+def in_hash_sample(keys: Sequence[str], fraction: float, seed: int = 42) -> Column:
+    """Whether a row's keys fall into a sample of the given fraction.
+
+    The decision is a function of the keys and the seed only (a 64-bit hash
+    reduced to [0, 1) in steps of 1e-9), so all rows with equal keys are kept
+    or dropped together.
     """
-    unit = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_000_000)) / F.lit(1e9)
-    return df.where(unit < F.lit(fraction))
+    unit = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(1_000_000_000)) / F.lit(1e9)
+    return unit < F.lit(fraction)

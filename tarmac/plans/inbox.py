@@ -180,7 +180,9 @@ def run_replace_table(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, "tarmac_reloads")
     result.specs = loader.collect_specs(result.profile)
     finals = per_path.select("path", F.col("last_at").alias("landed_at")).collect()
-    loader.write_tables(store, result, [(r.path, r.landed_at, landing_table_name(r.path)) for r in finals])
+    problems = loader.write_tables(store, result, [(r.path, r.landed_at, landing_table_name(r.path)) for r in finals])
+    if problems:
+        raise RuntimeError("tables not replaced: " + "; ".join(f"{path}: {reason}" for path, _, reason in problems))
     return (
         multi.join(per_path, "path", "left")
         .join(diff, "path", "left")

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.json import json_elements, json_int_field, json_string_field
-from tarmac.operators.sketches import hash_sample
+from tarmac.operators.sketches import in_hash_sample
 from tarmac.plans.analytics import airport_traffic
 from tarmac.plans.models import enriched_base_from, stg_transactions
 from tarmac.plans.segments import consecutive_pairs
-from tarmac.sources.tables import bounded_broadcast, read_bookings
+from tarmac.sources.tables import bounded_broadcast, read_bookings, stored
 
 TRIP_LABELS = ["One Way", "Return"]
 HOLDOUT_SHARE = 0.2
@@ -64,36 +64,33 @@ def trip_type_units(bookings: DataFrame) -> DataFrame:
     )
 
 
-def trip_type_classifier(bookings: DataFrame, seed: int = 7) -> tuple[DataFrame, float]:
-    """Label every unit 'One Way' or 'Return'; returns the predictions and held-out accuracy."""
-    units = trip_type_units(bookings).withColumn("unit_key", F.concat_ws("\u0001", "UniqueId", "Segment"))
-    labelled = units.where(F.col("label").isNotNull())
-    held_out = hash_sample(labelled, "unit_key", HOLDOUT_SHARE, seed)
-    training = labelled.join(held_out.select("unit_key"), "unit_key", "left_anti")
+def trip_type_classifier(bookings: DataFrame, seed: int = 7) -> DataFrame:
+    """Label every unit 'One Way' or 'Return'.
+
+    ``label_text`` is the unit's own clean label, if it has one, and
+    ``held_out`` tells whether the model was fitted without it.
+    """
+    held_out = in_hash_sample(["UniqueId", "Segment"], HOLDOUT_SHARE, seed)
+    units = stored(trip_type_units(bookings).withColumn("held_out", held_out), "trip_units")
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
         ]
-    ).fit(training)
-    scored = model.transform(units).select(
+    ).fit(units.where(F.col("label").isNotNull() & ~F.col("held_out")))
+    return model.transform(units).select(
         "UniqueId",
         "Segment",
-        "unit_key",
-        "label",
         F.when(F.col("prediction") == 1.0, F.lit("Return")).otherwise(F.lit("One Way")).alias("predicted"),
         vector_to_array("probability").getItem(1).alias("p_return"),
+        "label_text",
+        "held_out",
     )
-    check = scored.join(held_out.select("unit_key"), "unit_key", "left_semi").agg(
-        F.avg((F.col("predicted") == F.when(F.col("label") == 1.0, "Return").otherwise("One Way")).cast("double")).alias("a")
-    ).first()
-    accuracy = check.a if check and check.a is not None else float("nan")
-    return scored.select("UniqueId", "Segment", "predicted", "p_return"), accuracy
 
 
 def run_trip_type_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return trip_type_classifier(read_bookings(spark, root))[0]
+    return trip_type_classifier(read_bookings(spark, root)).drop("label_text", "held_out")
 
 
 def airport_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -182,7 +179,7 @@ def run_segment_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     bookings = read_bookings(spark, root)
     featured = segment_features(bookings.select("UniqueId", "Segment"))
     shape = F.concat_ws("|", *[F.col(c).cast("int").cast("string") for c in FEATURES])
-    with_shape = featured.withColumn("shape", F.coalesce(shape, F.lit("none")))
+    with_shape = stored(featured.select("UniqueId", "Segment", F.coalesce(shape, F.lit("none")).alias("shape")), "shapes")
     total = with_shape.count()
     shapes = with_shape.groupBy("shape").agg(F.count(F.lit(1)).alias("shape_rows"))
     scored = with_shape.join(bounded_broadcast(shapes), "shape")

@@ -24,7 +24,7 @@ from tarmac.functions.aggregates import distinct_count_per_key
 from tarmac.functions.json import json_int_field, json_string_field
 from tarmac.functions.timestamps import parse_booking_time
 from tarmac.operators.relational import explode_json_array, lookup
-from tarmac.sources.tables import read_airports, read_bookings
+from tarmac.sources.tables import read_airports, read_bookings, stored
 
 # The raw booking columns, as they arrive.
 BOOKING_SOURCE_COLUMNS = [
@@ -144,8 +144,7 @@ def with_departure_counts(rows: DataFrame) -> DataFrame:
     """Add NumberOfSegments, the distinct departure codes of each id, to distinct enriched rows."""
     # Deduplicated rows keep every (id, departure) pair, so the count can be
     # taken from them. Spark cannot reuse a shuffle whose input comes from a
-    # generator, so an unstored staging input is parsed once per branch; the
-    # refresh pipeline stores staging first and parses it once.
+    # generator, so rows that are not stored are parsed once per branch.
     departures = distinct_count_per_key(
         rows, ["UniqueId"], "DepartureAirportCode", "NumberOfSegments"
     ).withColumnRenamed("UniqueId", "_id")
@@ -223,9 +222,8 @@ def segment_distribution(enriched: DataFrame) -> DataFrame:
 
 
 def enriched_from(spark: SparkSession, root: str) -> DataFrame:
-    bookings = read_bookings(spark, root)
-    airports = read_airports(spark, root)
-    return transactions_enriched(stg_transactions(bookings), stg_locations(airports))
+    """Enriched rows with the departure count, which needs them twice: they are stored in between."""
+    return with_departure_counts(stored(enriched_base_from(spark, root), "enriched"))
 
 
 def enriched_base_from(spark: SparkSession, root: str) -> DataFrame:

@@ -7,24 +7,19 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.graph import bfs_hops, connected_components, pagerank
 from tarmac.plans.models import STG_TRANSACTIONS_SQL, stg_transactions
-from tarmac.sources.tables import read_bookings
+from tarmac.sources.tables import read_bookings, stored
 
 
 def segment_graph(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (non-empty codes) and weighted directed edges (rows per departure-arrival pair)."""
-    dep, arr = F.col("DepartureAirportCode"), F.col("ArrivalAirportCode")
-    nodes = (
-        staging.select(dep.alias("node"))
-        .unionByName(staging.select(arr.alias("node")))
-        .where(F.col("node") != "")
-        .distinct()
-    )
-    edges = (
-        staging.where((dep != "") & (arr != ""))
-        .groupBy(dep.alias("src"), arr.alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
-    return nodes, edges
+    """Nodes (non-empty codes) and weighted directed edges (rows per departure-arrival pair).
+
+    Both come from the stored counts per pair, so the rounds of a graph job
+    never go back to the bookings.
+    """
+    pair = F.col("DepartureAirportCode").alias("src"), F.col("ArrivalAirportCode").alias("dst")
+    pairs = stored(staging.groupBy(*pair).agg(F.count(F.lit(1)).cast("double").alias("weight")), "airport_pairs")
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).where(F.col("node") != "").distinct()
+    return nodes, pairs.where((F.col("src") != "") & (F.col("dst") != ""))
 
 
 def _graph(spark: SparkSession, root: str):

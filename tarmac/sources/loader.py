@@ -31,7 +31,7 @@ from tarmac.operators.normalize import DATETIME_SHARE
 from tarmac.sources import landing
 from tarmac.sources.landing import VERSION, ParsedFiles
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import bounded_broadcast, fresh_folder, shared_root, spread
+from tarmac.sources.tables import bounded_broadcast, fresh_folder, shared_root, spread, stored
 
 # Concurrent table writes when loading many files.
 WRITE_THREADS = 8
@@ -267,14 +267,8 @@ class LoadedFiles:
 
 
 def materialize(spark: SparkSession, df: DataFrame, prefix: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared state root and read it back.
-
-    Later steps read the stored copy, which cuts lineage and keeps repeated
-    per-file reads from re-parsing the landed text.
-    """
-    folder = fresh_folder(shared_root(spark) + "/loader", prefix)
-    df.write.mode("errorifexists").parquet(folder)
-    return spread(spark.read.schema(df.schema).parquet(folder))
+    """A stored copy of ``df``, spread over the cores when it is small."""
+    return spread(stored(df, prefix))
 
 
 def store_records(spark: SparkSession, records: DataFrame) -> DataFrame:
@@ -352,8 +346,8 @@ def write_tables(
     store: TableStore,
     loaded: LoadedFiles,
     targets: list[tuple[str, object, str]],
-) -> dict[tuple[str, object], bool]:
-    """Write one table per (path, landed_at, table_name); returns success per version.
+) -> list[tuple[str, object, str]]:
+    """Write one table per (path, landed_at, table_name); returns the versions that failed, with the reason.
 
     Writes run concurrently as separate Spark jobs; a failed write leaves the
     earlier table untouched and is reported, not raised.
@@ -365,23 +359,23 @@ def write_tables(
         cols = specs.get((path, landed_at), [])
         try:
             store.replace(typed_table(file_records(loaded.records, path, landed_at), cols), table)
-            return (path, landed_at), True
-        except Exception:
-            return (path, landed_at), False
+            return None
+        except Exception as error:  # one bad file must not stop the others
+            return path, landed_at, str(error)
 
     threads = max(WRITE_THREADS, store.spark.sparkContext.defaultParallelism)
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        return dict(pool.map(one, targets))
+        return [problem for problem in pool.map(one, targets) if problem]
 
 
 def file_audit(status: DataFrame, names: DataFrame, profile: DataFrame) -> DataFrame:
-    """One row per JSON file: table name, load status, rows and columns read and written."""
+    """One row per JSON file: table name, load status, rows and columns read and written, and why it was not loaded."""
     columns = profile.groupBy(*VERSION).agg(
         F.count(F.lit(1)).alias("n_columns"),
         F.count_if("utc_flagged").alias("utc_cleaned"),
         F.count_if(F.col("data_type") == "timestamp_ntz").alias("datetime_converted"),
     )
-    joined = names.join(status.select(*VERSION, "status", "records"), VERSION, "left").join(columns, VERSION, "left")
+    joined = names.join(status.select(*VERSION, "status", "records", "first_bad_line"), VERSION, "left").join(columns, VERSION, "left")
     load_status = (
         F.when(F.col("collision"), F.lit("collision"))
         .when(F.col("status") == "error", F.lit("failed"))
@@ -389,6 +383,11 @@ def file_audit(status: DataFrame, names: DataFrame, profile: DataFrame) -> DataF
         .otherwise(F.lit("loaded"))
     )
     loaded = load_status == "loaded"
+    reason = (
+        F.when(load_status == "collision", F.lit("another file gives the same table name"))
+        .when(load_status == "failed", F.concat(F.lit("no valid JSON"), F.coalesce(F.concat(F.lit(" at line "), "first_bad_line"), F.lit(""))))
+        .when(load_status == "empty", F.lit("no records"))
+    )
     return joined.select(
         *VERSION,
         "table_name",
@@ -398,9 +397,22 @@ def file_audit(status: DataFrame, names: DataFrame, profile: DataFrame) -> DataF
         F.when(loaded, F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("rows_written"),
         F.when(loaded, F.coalesce(F.col("utc_cleaned"), F.lit(0))).cast("bigint").alias("utc_cleaned"),
         F.when(loaded, F.coalesce(F.col("datetime_converted"), F.lit(0))).cast("bigint").alias("datetime_converted"),
+        reason.alias("reason"),
     )
 
 
+def with_failed_writes(audit: DataFrame, problems: list[tuple[str, object, str]]) -> DataFrame:
+    """The audit with the given versions marked as failed, nothing read or written, as far as it has such columns."""
+    if not problems:
+        return audit
+    failed = audit.sparkSession.createDataFrame(problems, "path string, landed_at timestamp, problem string")
+    bad = F.col("problem").isNotNull()
+    values = {"status": F.lit("failed"), "rows_read": F.lit(None), "columns_read": F.lit(None), "rows_written": F.lit(0), "reason": F.col("problem")}
+    kinds = {f.name: f.dataType for f in audit.schema}
+    changed = {c: F.when(bad, v.cast(kinds[c])).otherwise(F.col(c)) for c, v in values.items() if c in kinds}
+    return audit.join(failed, VERSION, "left").withColumns(changed).select(*audit.columns)
+
+
 @dataclass
 class DirectoryLoad:
     audit: DataFrame
@@ -417,26 +429,16 @@ def load_directory(spark: SparkSession, lines: DataFrame, store: TableStore, wri
     files = landing.json_manifest(lines)
     names = landing.table_name_map(files)
     loaded = analyse(spark, lines, files)
-    audit = file_audit(loaded.parsed.status, names, loaded.profile)
-    stored = materialize(spark, audit, "audit")
+    audit = materialize(spark, file_audit(loaded.parsed.status, names, loaded.profile), "audit")
     if write:
         loaded.specs = collect_specs(loaded.profile)
         targets = [
             (r.path, r.landed_at, r.table_name)
-            for r in stored.where(F.col("status") == "loaded").select(*VERSION, "table_name").collect()
+            for r in audit.where(F.col("status") == "loaded").select(*VERSION, "table_name").collect()
         ]
-        outcome = write_tables(store, loaded, targets)
-        failed = [k for k, ok in outcome.items() if not ok]
-        if failed:
-            bad = F.lit(False)
-            for path, landed_at in failed:
-                bad = bad | ((F.col("path") == path) & (F.col("landed_at") == F.lit(landed_at)))
-            stored = stored.withColumn("status", F.when(bad, F.lit("failed")).otherwise(F.col("status")))
-            stored = stored.withColumn("rows_written", F.when(bad, F.lit(0).cast("bigint")).otherwise(F.col("rows_written")))
-            stored = stored.withColumn("rows_read", F.when(bad, F.lit(None).cast("bigint")).otherwise(F.col("rows_read")))
-            stored = stored.withColumn("columns_read", F.when(bad, F.lit(None).cast("bigint")).otherwise(F.col("columns_read")))
-        stored = store.replace(stored, "_load_audit")
-    return DirectoryLoad(stored, loaded)
+        audit = with_failed_writes(audit, write_tables(store, loaded, targets))
+        audit = store.replace(audit, "_load_audit")
+    return DirectoryLoad(audit, loaded)
 
 
 def loaded_versions(audit: DataFrame) -> DataFrame:

@@ -110,6 +110,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared state root and read it back.
+
+    Steps that use the rows more than once then read the stored copy, column by
+    column, instead of parsing their source again.
+    """
+    folder = fresh_folder(f"{shared_root(df.sparkSession)}/steps", name)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def source_key(root: str) -> str:
     """A short stable key for a source directory, to keep incremental state per source."""
     return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]

@@ -47,8 +47,8 @@ def load_tables(spark: SparkSession, lines: DataFrame, store: TableStore) -> Dat
         .select("v.path", "v.landed_at", "table_name")
         .collect()
     )
-    loader.write_tables(store, result, [(r.path, r.landed_at, r.table_name) for r in newest])
-    return audit
+    problems = loader.write_tables(store, result, [(r.path, r.landed_at, r.table_name) for r in newest])
+    return loader.with_failed_writes(audit, problems)
 
 
 def latest_audit(audits: DataFrame) -> DataFrame:

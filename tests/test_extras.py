@@ -110,5 +110,6 @@ def test_stream_dedup_emits_each_row_once(spark, root, fresh_copy):
 
 
 def test_classifier_held_out_accuracy(spark, root):
-    _, accuracy = learning.trip_type_classifier(read_bookings(spark, root))
-    assert accuracy >= 0.95
+    units = learning.trip_type_classifier(read_bookings(spark, root)).where("held_out AND label_text IS NOT NULL").collect()
+    assert len(units) > 50
+    assert sum(u.predicted == u.label_text for u in units) >= 0.95 * len(units)

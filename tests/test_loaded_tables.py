@@ -44,7 +44,27 @@ def test_loaded_tables_hold_the_files_values(spark):
 def test_a_load_without_readable_files_is_reported(spark):
     files = {"inbox/one.json": ["{broken"], "inbox/two.json": [""]}
     audit = load_directory(spark, landed(spark, files), TableStore(spark, "unreadable")).audit
-    assert {r.table_name: r.status for r in audit.collect()} == {"one": "failed", "two": "empty"}
+    assert {r.table_name: (r.status, r.reason) for r in audit.collect()} == {
+        "one": ("failed", "no valid JSON at line 1"),
+        "two": ("empty", "no records"),
+    }
+
+
+def test_a_failed_write_is_reported_with_its_reason(spark, monkeypatch):
+    store = TableStore(spark, "failing_writes")
+    replace = store.replace
+
+    def refuse_one(df, name):
+        if name == "two":
+            raise OSError("no space left")
+        return replace(df, name)
+
+    monkeypatch.setattr(store, "replace", refuse_one)
+    files = {"inbox/one.json": ['{"v": 1}'], "inbox/two.json": ['{"v": 2}']}
+    audit = {r.table_name: r for r in load_directory(spark, landed(spark, files), store).audit.collect()}
+    assert (audit["one"].status, audit["one"].rows_written, audit["one"].reason) == ("loaded", 1, None)
+    assert (audit["two"].status, audit["two"].rows_written, audit["two"].reason) == ("failed", 0, "no space left")
+    assert audit["two"].rows_read is None
 
 
 def test_a_failed_replace_keeps_the_old_table(spark, monkeypatch):
