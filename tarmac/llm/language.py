@@ -25,6 +25,7 @@ MIN_SHARE = 0.005  # of the sample, for a declared value to count as a language
 MIN_PROBABILITY = 0.5  # below it a document is rejected
 BUCKETS = 1 << 14
 OVERLAP = 3  # trigrams share letters, so each counts as a third of a piece of evidence
+LETTER = r"[A-Za-z]|[^\x00-\x7F]"  # what trigrams are made of
 HOST_WEIGHT = 20.0  # documents that the parent's prior is worth in a host's or suffix's own
 
 
@@ -128,9 +129,10 @@ def identify_languages(
     ``declared`` names the column with the declared markup language and
     ``address`` the one with a web address or host name; without ``address``
     only the corpus prior is used. The languages are those that the
-    declarations name. A text without letters (null and empty ones too) shows
-    no language: its language is null and it is not accepted. ``text_key``
-    tells rows apart that repeat a doc_id.
+    declarations name; if they name none, every text with letters is accepted
+    and its language stays null. A text without letters (null and empty ones
+    too) shows no language: its language is null and it is not accepted.
+    ``text_key`` tells rows apart that repeat a doc_id.
     """
     said = primary_language(F.col(declared)) if declared else F.lit(None).cast("string")
     host = host_of(F.col(address)) if address else F.lit("")
@@ -144,7 +146,7 @@ def identify_languages(
             nothing.cast("string").alias("language"),
             nothing.cast("double").alias("probability"),
             nothing.cast("string").alias("text_language"),
-            F.lit(False).alias("accepted"),
+            F.coalesce(F.col("text").rlike(LETTER), F.lit(False)).alias("accepted"),
         )
     count = len(languages)
     scored = stored(
@@ -199,7 +201,7 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, **options: object) -> DataFrame:
-    """The documents whose language could be told, with all their columns."""
+    """The documents that ``identify_languages`` accepts, with all their columns."""
     decided = identify_languages(docs, **options)
     return without(docs, sized(decided.where(~F.col("accepted")).select("doc_id", "text_key").distinct()))
 
