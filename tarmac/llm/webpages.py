@@ -1,9 +1,9 @@
 """Main text of web pages through consensus paths of their hosts.
 
-Pages of one host share a template. Each page scores its containers by the
-running text that they hold; the host's pages vote with these scores on
-generalised tag and class paths, and every page is then read through its host's
-winning path. A page without that path is read through its own best container.
+Pages of one host share a template. Each page votes for the generalised tag and
+class path of the smallest container that holds nearly all its running text,
+and every page is then read through its host's winning path. A page without
+that path is read through its own container.
 """
 
 from __future__ import annotations
@@ -41,9 +41,14 @@ BOILERPLATE_NAMES = frozenset(
 )
 ENDS_ITEM = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ITEM_SCOPE = frozenset("ul ol dl table".split())
+# Elements that are parts of a text and never the container of a whole one.
+PARTS = frozenset(
+    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption".split()
+)
+NEARLY_ALL = 0.9  # of a page's running text
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     """An open block element: its generalised path and whether it is boilerplate."""
 
@@ -128,27 +133,58 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def container_scores(blocks: list[Block]) -> dict[int, tuple[Element, float]]:
-    """Running text that each element holds directly in its blocks, and half of what its children hold."""
-    scores: dict[int, float] = {}
+def running_text(block: Block) -> int:
+    """Characters of the block that count as running text; links take away as much again."""
+    return max(0, len(block.text) - 2 * block.linked)
+
+
+def _with_title(blocks: list[Block], core: Element) -> int:
+    """Number of the smallest element around ``core`` that also holds its title and lead.
+
+    That is an article around it, a container that has paragraphs or headings
+    of its own beside it, or the one that holds the page's top heading.
+    """
+    around = next(b.around for b in blocks if core in b.around)
+    outer = {e.number: e for e in around[: around.index(core)]}
+    wanted = [core.number, *(n for n, e in outer.items() if e.tag == "article")]
+    titles = []
+    for block in blocks:
+        if any(e.tag == "h1" for e in block.around):
+            titles.append(max((e.number for e in block.around if e.number in outer or e is core), default=core.number))
+        home = next((e for e in reversed(block.around) if e.tag not in PARTS), None)
+        if home and home.number in outer and home.tag not in ("html", "body") and running_text(block):
+            wanted.append(home.number)
+    return min(*wanted, max(titles, default=core.number))
+
+
+def main_container(blocks: list[Block]) -> Element | None:
+    """The smallest container with nearly all running text of the page, and with its title and lead."""
+    held: dict[int, int] = {}
     elements: dict[int, Element] = {}
     for block in blocks:
-        value = max(0, len(block.text) - 2 * block.linked) * (1 + min(3, block.text.count(",")) / 10)
-        holders = [e for e in block.around if e.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr")]
-        for element, share in zip(reversed(holders), (1.0, 0.5), strict=False):
-            elements[element.number] = element
-            scores[element.number] = scores.get(element.number, 0.0) + share * value
-    return {n: (elements[n], s) for n, s in scores.items()}
+        for element in block.around:
+            if element.tag not in PARTS:
+                elements[element.number] = element
+                held[element.number] = held.get(element.number, 0) + running_text(block)
+    least = NEARLY_ALL * sum(map(running_text, blocks))
+    # Elements with that much text lie within each other, and inner ones have higher numbers.
+    core = max((n for n, size in held.items() if size >= least > 0), default=None)
+    if core is None:
+        return None
+    number = _with_title(blocks, elements[core])
+    return elements[number] if number in elements else elements[core]
 
 
 def main_text(html: str, path: str | None) -> str:
-    """Text of the blocks under ``path``, or under the page's best container where that path is missing."""
+    """Text of the blocks under ``path`` with their title and lead, or under the page's own main container without that path."""
     blocks = blocks_of(html)
-    chosen = [b for b in blocks if any(e.path == path for e in b.around)]
-    if not chosen and blocks:
-        scores = container_scores(blocks)
-        best = max(scores, key=lambda n: (scores[n][1], -n), default=None)
-        chosen = [b for b in blocks if best is None or any(e.number == best for e in b.around)]
+    top = next((e for b in blocks for e in b.around if e.path == path), None)
+    if top:
+        number = _with_title(blocks, top)
+        chosen = [b for b in blocks if any(e.path == path or e.number == number for e in b.around)]
+    else:
+        own = main_container(blocks)
+        chosen = [b for b in blocks if own is None or own in b.around]
     return "\n\n".join(b.text for b in chosen)
 
 
@@ -157,14 +193,12 @@ def winning_paths(pages: DataFrame) -> DataFrame:
 
     def votes(source: Iterator[tuple]) -> Iterator[tuple]:
         for host, html in source:
-            scores = container_scores(blocks_of(html.decode("utf-8", "replace")))
-            total = sum(s for _, s in scores.values())
-            for element, score in scores.values():
-                if score > 0:
-                    yield host, element.path, score / total
-
-    cast = map_rows(pages.select("host", text_bytes("html")), "host string, path string, vote double", votes, 10_000)
-    sums = cast.groupBy("host", "path").agg(F.round(F.sum("vote"), 6).alias("votes"))
+            container = main_container(blocks_of(html.decode("utf-8", "replace")))
+            if container:
+                yield host, container.path
+
+    cast = map_rows(pages.select("host", text_bytes("html")), "host string, path string", votes, 10_000)
+    sums = cast.groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
     return sums.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("top")).select("host", F.col("top.path").alias("path"))
 
 

@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import neighbours, webpages
@@ -26,6 +27,31 @@ def test_main_text_through_host_paths(spark):
     assert webpages.extract_main_text(pages.limit(0)).count() == 0
 
 
+PARAGRAPH = "<p>A sentence that goes on for a while, as sentences do, and then comes to its end.</p>"
+ITEMS = "<ul>" + "<li>An item that is as long as a sentence, and longer than most</li>" * 30 + "</ul>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><h1>Title</h1><section>{PARAGRAPH * 20}</section></article>",
+        f"<article><h1>Title</h1><p>Lead</p><div class=body>{PARAGRAPH * 20}</div></article>",
+        f"<article><h1>Title</h1><section>{PARAGRAPH * 3}</section><section><div>{PARAGRAPH * 9}</div></section></article>",
+        f"<div class=post><div class=top><h1>Title</h1></div><div class=body>{PARAGRAPH * 20}</div></div>",
+        f"<div class=post><p>Lead</p><div class=body>{PARAGRAPH * 20}</div></div>",
+        f"<div class=post><h1>Title</h1>{PARAGRAPH}{ITEMS}{PARAGRAPH}</div>",
+        f"<div class=post><h1>Title</h1>{PARAGRAPH}<blockquote>{PARAGRAPH * 20}</blockquote></div>",
+        f"<div class=post><h1>Title</h1>{PARAGRAPH}<table><tr><td>{PARAGRAPH * 20}</table></div>",
+    ],
+)
+def test_title_lead_and_all_parts_stay(page):
+    html = f"<html><body><div class=links><a href=/>Elsewhere</a></div>{page}<div class=end>Imprint</div></body></html>"
+    path = webpages.main_container(webpages.blocks_of(html)).path
+    whole = [b.text for b in webpages.blocks_of(page)]
+    assert webpages.main_text(html, path).split("\n\n") == whole
+    assert webpages.main_text(html, None).split("\n\n") == whole
+
+
 def test_curve_visits_neighbouring_cells():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(cells, 3)
