@@ -33,12 +33,16 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base col embed hr param source track".split())
 # Elements that never hold an article's text, and words in class, id or role that mark such parts.
-BOILERPLATE_TAGS = frozenset("head nav footer aside form button select dialog menu".split())
+BOILERPLATE_TAGS = frozenset("head nav footer aside button select dialog menu".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie"
     " cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
     " related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Readers' remarks can be longer than the text that they are about.
+REMARK_NAMES = frozenset("comment comments disqus respond".split())
+# Names that tell a page's state, such as has-sidebar or comments-open, not what an element is.
+STATE = re.compile(r"(?:has|no|with|without)[-_].*|.*[-_](?:open|opened|closed|enabled|disabled)")
 ENDS_ITEM = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ITEM_SCOPE = frozenset("ul ol dl table".split())
 # Elements that are parts of a text and never the container of a whole one.
@@ -50,12 +54,13 @@ NEARLY_ALL = 0.9  # of a page's running text
 
 @dataclass(eq=False)
 class Element:
-    """An open block element: its generalised path and whether it is boilerplate."""
+    """An open block element: its generalised path, whether it is boilerplate, and the words that hint at it."""
 
     tag: str
     path: str
     skipped: bool
     number: int
+    hints: frozenset[str]
 
 
 @dataclass
@@ -68,12 +73,47 @@ class Block:
 
 
 def _label(tag: str, attributes: str) -> tuple[str, set[str]]:
-    """Tag with its class and id names, digits left out, and the single words in those names."""
+    """Tag with its class and id names, digits left out, and the single words in those names but for states."""
     names = sorted({re.sub(r"\d+", "", n) for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()})
-    words = {w for n in names for w in re.split(r"[-_:]+", n)}
+    words = {w for n in names if not STATE.fullmatch(n) for w in re.split(r"[-_:]+", n)}
     return ".".join([tag, *filter(None, names)]), words
 
 
+def running_text(block: Block) -> int:
+    """Characters of the block that count as running text; links take away as much again."""
+    return max(0, len(block.text) - 2 * block.linked)
+
+
+def without_boilerplate(blocks: list[Block]) -> list[Block]:
+    """The blocks outside elements whose names hint at boilerplate.
+
+    An element that holds the page's article or most of its running text is
+    the page's frame, whatever its name.
+    """
+    if not any(e.hints for b in blocks for e in b.around):
+        return blocks
+    held: dict[int, int] = {}
+    plain, seen = 0, set()  # running text, and articles with such text, outside all hinted elements
+    for block in blocks:
+        size = running_text(block)
+        for element in block.around:
+            held[element.number] = held.get(element.number, 0) + size
+        if size and not any(e.hints for e in block.around):
+            plain += size
+            seen.update(e.number for e in block.around if e.tag == "article")
+    half = sum(map(running_text, blocks)) / 2
+
+    def is_frame(around: tuple[Element, ...], at: int) -> bool:
+        element, inner = around[at], around[at + 1 :]
+        if any(e.tag == "main" or (e.tag == "article" and held[e.number] > plain) for e in inner):
+            return True
+        large = held[element.number] > half and not element.hints & REMARK_NAMES
+        return large and seen <= {e.number for e in around[:at]}
+
+    frames = {e.number for b in blocks for at, e in enumerate(b.around) if e.hints and is_frame(b.around, at)}
+    return [b for b in blocks if all(not e.hints or e.number in frames for e in b.around)]
+
+
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks in order; unclosed paragraphs and items end where the next one begins."""
     blocks: list[Block] = []
@@ -124,18 +164,15 @@ def blocks_of(html: str) -> list[Block]:
         label, words = _label(tag, match[4])
         inside = any(e.tag in ("article", "main") for e in stack)
         skipped = tag in BOILERPLATE_TAGS or (tag == "header" and not inside)
-        skipped |= tag not in ("html", "body", "main", "article") and bool(words & BOILERPLATE_NAMES)
+        hints = frozenset() if tag in ("html", "body", "main", "article") else words & BOILERPLATE_NAMES
+        if tag == "form":
+            hints |= {tag}
         parent = stack[-1].path if stack else ""
         number += 1
-        stack.append(Element(tag, f"{parent}>{label}" if parent else label, skipped, number))
+        stack.append(Element(tag, f"{parent}>{label}" if parent else label, skipped, number, frozenset(hints)))
     take(html[done:])
     flush()
-    return blocks
-
-
-def running_text(block: Block) -> int:
-    """Characters of the block that count as running text; links take away as much again."""
-    return max(0, len(block.text) - 2 * block.linked)
+    return without_boilerplate(blocks)
 
 
 def _with_title(blocks: list[Block], core: Element) -> int:

@@ -52,6 +52,21 @@ def test_title_lead_and_all_parts_stay(page):
     assert webpages.main_text(html, None).split("\n\n") == whole
 
 
+@pytest.mark.parametrize("frame", ["div class='layout has-sidebar'", "div class=no-sidebar", "div class=comments-open", "div id=sidebar-layout", "form id=page"])
+@pytest.mark.parametrize("part", ["article", "main", "div"])
+def test_a_frame_around_the_page_is_no_boilerplate(frame, part):
+    side = f"<div class=sidebar>{PARAGRAPH}</div><section id=comments>{PARAGRAPH * 3}</section>"
+    html = f"<body><{frame}><{part}><h1>Title</h1>{PARAGRAPH * 5}</{part}>{side}</{frame.split()[0]}></body>"
+    assert [b.text for b in webpages.blocks_of(html)] == [b.text for b in webpages.blocks_of(f"<h1>Title</h1>{PARAGRAPH * 5}")]
+
+
+def test_long_remarks_and_adverts_stay_out():
+    html = f"<body><div class=post>{PARAGRAPH}</div><div id=comments>{PARAGRAPH * 9}</div></body>"
+    assert len(webpages.blocks_of(html)) == 1
+    html = f"<body><article>{PARAGRAPH}</article><div class=ad>{PARAGRAPH * 9}</div></body>"
+    assert len(webpages.blocks_of(html)) == 1
+
+
 def test_curve_visits_neighbouring_cells():
     cells = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(cells, 3)
