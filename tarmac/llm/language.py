@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import bounded_sample, map_rows, sized, stored, text_bytes, without
+from tarmac.llm.shared import map_rows, sized, stored, text_bytes, without
 from tarmac.sources.tables import read_table
 
-SAMPLE_ROWS = 8000  # declared documents that the trigram model is fitted on
-MIN_SHARE = 0.005  # of the sample, for a declared value to count as a language
+SAMPLE_ROWS = 8000  # documents of each declared language that its trigram model is fitted on
+COMMON_SHARE = 0.1  # of each language's trigrams, taken from the average of all languages
 MIN_PROBABILITY = 0.5  # below it a document is rejected
 BUCKETS = 1 << 14
 OVERLAP = 3  # trigrams share letters, so each counts as a third of a piece of evidence
@@ -67,26 +67,37 @@ def suffix_of(host: Column) -> Column:
     return F.regexp_extract(host, r"\.([^.]+)\.?$", 1)
 
 
-def fit_trigrams(docs: DataFrame, declared: Column, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages found in the declarations, and log probabilities of trigrams (rows) in each (columns)."""
+def fit_trigrams(
+    docs: DataFrame, declared: Column, sample_rows: int = SAMPLE_ROWS
+) -> tuple[dict[str, int], np.ndarray]:
+    """Declared languages with their documents, and log probabilities of trigrams (rows) in each (columns).
+
+    Every language is fitted on about ``sample_rows`` of its own documents, or on all if it has fewer.
+    """
     known = docs.select("doc_id", declared.alias("declared"), text_bytes()).where(F.col("declared").isNotNull())
-    sample = stored(bounded_sample(known, "doc_id", sample_rows).select("declared", "text").repartition(8))
-    counts = {r.declared: r["count"] for r in sample.groupBy("declared").count().collect()}
-    least = max(1.0, MIN_SHARE * sum(counts.values()))
-    languages = sorted(c for c, n in counts.items() if n >= least)
+    counts = {r.declared: r["count"] for r in known.groupBy("declared").count().orderBy("declared").collect()}
+    if not counts:
+        return {}, np.empty((BUCKETS, 0))
+    languages = list(counts)
+    whole = 1 << 30
+    limits = F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, int(whole * min(1.0, sample_rows / n)))])
+    draw = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(whole))
+    sample = known.where(draw < F.element_at(limits, F.col("declared"))).select("declared", "text").repartition(8)
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
         letters, sums = _letter_table(), {}
         for language, text in source:
-            if language in languages:
-                sums[language] = sums.get(language, 0) + trigrams(text, letters)
+            sums[language] = sums.get(language, 0) + trigrams(text, letters)
         for language, total in sums.items():
-            yield language, total.tobytes()
+            yield language, total.astype(np.float32).tobytes()
 
-    table = np.full((BUCKETS, len(languages)), 0.5)
-    for r in map_rows(sample, "language string, counts binary", rows).collect():
-        table[:, languages.index(r.language)] += np.frombuffer(r.counts)
-    return languages, np.log(table / table.sum(axis=0))
+    table = np.zeros((BUCKETS, len(languages)))
+    for r in map_rows(sample, "language string, counts binary", rows, 50).collect():
+        table[:, languages.index(r.language)] += np.frombuffer(r.counts, np.float32)
+    # All languages give the same share to what others write, so that a small sample makes none more tolerant.
+    common = ((table + 0.5) / (table + 0.5).sum(axis=0)).mean(axis=1, keepdims=True)
+    own = table / np.maximum(table.sum(axis=0), 1.0)
+    return counts, np.log((1 - COMMON_SHARE) * own + COMMON_SHARE * common)
 
 
 def text_evidence(text: Column, table: np.ndarray) -> Column:
@@ -98,7 +109,8 @@ def text_evidence(text: Column, table: np.ndarray) -> Column:
 
         def one(value: bytes) -> np.ndarray | None:
             counts = trigrams(value, letters)
-            return counts @ table / OVERLAP if counts.any() else None
+            used = np.flatnonzero(counts)
+            return counts[used] @ table[used] / OVERLAP if len(used) else None
 
         return texts.map(one)
 
@@ -136,7 +148,8 @@ def identify_languages(
     """
     said = primary_language(F.col(declared)) if declared else F.lit(None).cast("string")
     host = host_of(F.col(address)) if address else F.lit("")
-    languages, table = fit_trigrams(docs, said)
+    declarations, table = fit_trigrams(docs, said, sample_rows)
+    languages = list(declarations)
     columns = ["doc_id", "text_key", "language", "probability", "text_language", "accepted"]
     if not languages:
         nothing = F.lit(None)
@@ -149,6 +162,9 @@ def identify_languages(
             F.coalesce(F.col("text").rlike(LETTER), F.lit(False)).alias("accepted"),
         )
     count = len(languages)
+    # A code that is rarely declared, by mistake perhaps, doesn't take texts that read the same in a common language.
+    frequency = F.array(*[F.lit(float(np.log(n / sum(declarations.values())))) for n in declarations.values()])
+    weighed = F.zip_with("evidence", frequency, lambda a, b: a + b)
     scored = stored(
         docs.select(
             "doc_id",
@@ -156,7 +172,10 @@ def identify_languages(
             said.alias("said"),
             host.alias("host"),
             text_evidence(text_bytes(), table).alias("evidence"),
-        ).withColumn("best", F.array_position("evidence", F.array_max("evidence")) - 1)
+        )
+        .withColumn("weighed", weighed)
+        .withColumn("best", F.array_position("weighed", F.array_max("weighed")) - 1)
+        .drop("weighed")
     )
     names = F.array(*map(F.lit, languages))
 
