@@ -2,8 +2,9 @@
 
 A seed is a hash of the words at fixed positions of a short window; a mask says
 which positions count and which are ignored. The default masks find every
-passage of 13 words with up to two substituted words. Seeds of the benchmark
-items are joined with seeds of the documents, and around every hit the two
+passage of 13 words with up to two substituted words. Shorter items have masks
+of their own length that find every substitution the agreement allows, down to
+one hash of all words for the shortest. Seeds of the benchmark items are joined with seeds of the documents, and around every hit the two
 texts are compared word by word.
 
 Documents are first probed against a bit filter of the benchmark's seeds. The
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import xxhash
@@ -30,24 +32,44 @@ MIN_AGREEMENT = 0.8
 FILTER_BITS = 24
 BLOCK_BITS = 32_768  # bits in one row of Spark's bitmap aggregates
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+# Characters of scripts without spaces (Thai to Burmese, Khmer, kana, Han), each a word, and wide marks, which are none.
+SPACELESS = re.compile(
+    "([\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30fa\u30fc-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff])"
+    "|[\u3000-\u3004\u3008-\u3040\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]"
+)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each lower-cased word; case, marks and spacing don't matter."""
-    words = WORD.findall(text.decode("utf-8", "replace").lower().encode())
+    lower = text.decode("utf-8", "replace").lower()
+    if SPACELESS.search(lower):
+        lower = SPACELESS.sub(r" \1 ", lower)
+    words = WORD.findall(lower.encode())
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def seeds(words: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, int]]:
+def whole_masks(words: int, min_agreement: float) -> tuple[str, ...]:
+    """Masks over all words of a short item, one of which ignores whatever words may be substituted.
+
+    The words are dealt into blocks, and each mask ignores as many blocks as
+    there may be substitutions.
+    """
+    spare = words - next(n for n in range(words + 1) if n >= min_agreement * words)
+    count = min(words, max(5, spare + 3))
+    block = [i * count // words for i in range(words)]
+    return tuple("".join("01"[b not in left] for b in block) for left in combinations(range(count), spare))
+
+
+def seeds(words: np.ndarray, masks: tuple[str, ...]) -> Iterator[tuple[np.ndarray, str]]:
     """For each mask the seed that starts at each word position."""
-    for number, mask in enumerate(masks):
+    for mask in masks:
         count = len(words) - len(mask) + 1
         if count > 0:
-            total = np.full(count, number, np.uint64)
+            total = np.full(count, xxhash.xxh3_64_intdigest(mask), np.uint64)
             for place, used in enumerate(mask):
                 if used == "1":
                     total = total * np.uint64(0x9E3779B97F4A7C15) + words[place : place + count]
-            yield total ^ (total >> np.uint64(29)), number
+            yield total ^ (total >> np.uint64(29)), mask
 
 
 def _probes(found: np.ndarray, filter_bits: int) -> list[np.ndarray]:
@@ -56,17 +78,26 @@ def _probes(found: np.ndarray, filter_bits: int) -> list[np.ndarray]:
     return [(found >> np.uint64(shift)) & size for shift in (0, 20, 40)]
 
 
-def benchmark_seeds(items: DataFrame, masks: tuple[str, ...], filter_bits: int) -> DataFrame:
-    """(seed, item_id, item_at, probes) for every masked window of every item."""
+def benchmark_seeds(
+    items: DataFrame, masks: tuple[str, ...], min_words: int, min_agreement: float, filter_bits: int
+) -> DataFrame:
+    """(seed, item_id, item_at, probes, n_words) for every masked window of every item.
+
+    Items of fewer than ``min_words`` words have masks by their length, ``n_words``; it is null for longer ones.
+    """
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
         for item_id, text in source:
-            for found, _ in seeds(word_hashes(text), masks):
+            words = word_hashes(text)
+            short = len(words) if len(words) < min_words else None
+            if not len(words):
+                continue
+            for found, _ in seeds(words, whole_masks(short, min_agreement) if short else masks):
                 probes = np.stack(_probes(found, filter_bits), axis=1).astype(np.int64)
                 for at, (seed, probe) in enumerate(zip(found.astype(np.int64).tolist(), probes.tolist(), strict=True)):
-                    yield seed, item_id, at, probe
+                    yield seed, item_id, at, probe, short
 
-    schema = "seed long, item_id long, item_at int, probes array<long>"
+    schema = "seed long, item_id long, item_at int, probes array<long>, n_words int"
     return map_rows(items.select(F.col("item_id").cast("long"), text_bytes()), schema, rows)
 
 
@@ -122,19 +153,23 @@ def contaminated_documents(
 
     A document holds an item when ``min_words`` words in a row (all words of a
     shorter item) agree with it in at least ``min_agreement`` of the places.
-    Items with fewer words than the shortest mask, and null or empty texts on
-    either side, match nothing. Equal texts are compared once; ``text_key``
+    A character of a script without spaces counts as a word. Texts without
+    words on either side match nothing. Equal texts are compared once; ``text_key``
     tells rows apart that repeat a doc_id.
     """
-    item_seeds = stored(benchmark_seeds(items, masks, filter_bits))
+    item_seeds = stored(benchmark_seeds(items, masks, min_words, min_agreement, filter_bits))
     bits = seed_filter(item_seeds, filter_bits)
+    lengths = sorted(r.n_words for r in item_seeds.where("n_words is not null").select("n_words").distinct().collect())
+    used = (*masks, *(m for n in lengths for m in whole_masks(n, min_agreement)))
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, key, text in source:
             words = word_hashes(text)
             hits, places = [], []
-            for found, _ in seeds(words, masks):
+            for found, mask in seeds(words, used):
                 at = np.flatnonzero(_in_filter(found, bits, filter_bits))
+                if mask not in masks and "0" not in mask:  # equal seeds are whole equal items: the first stands for all
+                    at = at[np.unique(found[at], return_index=True)[1]]
                 hits += found[at].astype(np.int64).tolist()
                 places += at.tolist()
             if hits:
@@ -147,7 +182,7 @@ def contaminated_documents(
     hits = texts.select("text_key", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
     aligned = (
         hits.select("text_key", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-        .join(item_seeds, "seed")
+        .join(item_seeds.select("seed", "item_id", "item_at"), "seed")
         .select("text_key", "item_id", (F.col("place") - F.col("item_at")).alias("shift"))
         .distinct()
     )
