@@ -36,7 +36,7 @@ STRONG_KINDS = ("assign", "access", "hex")
 
 # Weak parts: a named login, a long random-looking string, an address of a service.
 LOGIN = re.compile(
-    r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20{0,3}[:=]\x20{0,3}["']?([\w.@-]{3,64})""",
+    r"""\b(?:user(?:name)?|login|client_?id|account)["']?\x20{0,3}[:=]\x20{0,3}["']?([\w.@-]{3,})""",
     re.ASCII | re.IGNORECASE,
 )
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
@@ -75,11 +75,12 @@ def weak_parts(text: str) -> list[Part]:
     return found + [Part(*m.span(), "address", "endpoint") for m in ADDRESS.finditer(text)]
 
 
-def _near(starts: list[int], part: Part, scope: tuple[int, int], reach: int) -> bool:
-    """Whether a part begins within reach of ``part`` and within its scope."""
+def _near(others: tuple[list[int], list[int]], part: Part, scope: tuple[int, int], reach: int) -> bool:
+    """Whether one of the others (sorted starts, furthest ends so far) overlaps the reach of ``part`` in its scope."""
+    starts, ends = others
     low, high = max(scope[0], part.start - reach), min(scope[1], part.end + reach)
-    at = bisect_left(starts, low)
-    return at < len(starts) and starts[at] < high
+    before = bisect_left(starts, high)
+    return before > 0 and ends[before - 1] > low
 
 
 def linked_parts(text: str, strong: list[Part], reach: int = REACH) -> list[Part]:
@@ -100,14 +101,17 @@ def linked_parts(text: str, strong: list[Part], reach: int = REACH) -> list[Part
 
     weak = [p for p in weak if free(p)]
     parts = strong + weak
-    starts = {role: sorted(p.start for p in parts if p.role == role) for role in ("identifier", "secret", "endpoint")}
+    others = {}
+    for role in ("identifier", "secret", "endpoint"):
+        spans = sorted((p.start, p.end) for p in parts if p.role == role)
+        others[role] = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
     breaks = [0, *(m.end() for m in re.finditer(r"\n\s*\n", text)), len(text) + 1]
     linked = []
     for part in weak:
         at = bisect_left(breaks, part.start + 1)
         scope = (breaks[at - 1], breaks[at])
         needed = ("identifier", "endpoint") if part.role == "secret" else ("secret",)
-        if any(_near(starts[role], part, scope, reach) for role in needed):
+        if any(_near(others[role], part, scope, reach) for role in needed):
             linked.append(part)
     return linked
 
