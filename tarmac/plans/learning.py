@@ -8,6 +8,8 @@ on the executors.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -26,8 +28,7 @@ from tarmac.sources.tables import bounded_broadcast, read_bookings, stored
 TRIP_LABELS = ["One Way", "Return"]
 HOLDOUT_SHARE = 0.2
 FORECAST_DAYS = 14
-# Share of bookings left out at either end of the calendar: misdated ones must not stretch it.
-STRAY_SHARE = 0.001
+LONGEST_PAUSE = 30  # days without any booking that a continuous calendar may have
 
 
 def segment_features(df: DataFrame) -> DataFrame:
@@ -133,19 +134,43 @@ def daily_country_bookings(enriched: DataFrame) -> DataFrame:
     )
 
 
+def calendar_ends(bookings: dict[dt.date, int]) -> tuple[dt.date, dt.date]:
+    """First and last real booking day, given the bookings of each day.
+
+    Longer pauses part the days into stretches. The one with the most bookings
+    is real, and so is any other that has at least as many booking days as the
+    gap that parts it from the real ones; the rest are misdated bookings.
+    """
+    stretches: list[list[dt.date]] = []
+    for day in sorted(bookings):
+        if stretches and (day - stretches[-1][-1]).days <= LONGEST_PAUSE:
+            stretches[-1].append(day)
+        else:
+            stretches.append([day])
+    main = max(range(len(stretches)), key=lambda i: sum(bookings[d] for d in stretches[i]))
+    first, last = stretches[main][0], stretches[main][-1]
+    for days in stretches[main + 1 :]:
+        if len(days) >= (days[0] - last).days:
+            last = days[-1]
+    for days in reversed(stretches[:main]):
+        if len(days) >= (first - days[-1]).days:
+            first = days[0]
+    return first, last
+
+
 def run_booking_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily bookings per origin country for the fourteen days after the last booking day.
 
     Seasonal-naive with a weekly cycle: each future day gets the country's
     mean for that weekday over the whole history (days without bookings
-    counting as zero). The history ends where all but a few stray bookings lie,
-    so a single misdated booking cannot move it.
+    counting as zero). The history ends at the last real booking day; bookings
+    dated far from the continuous calendar cannot move it.
     """
     daily = daily_country_bookings(enriched_base_from(spark, root))
-    ends = F.percentile(F.unix_date("day"), [STRAY_SHARE, 1 - STRAY_SHARE], F.col("bookings"))
-    first_day, last_day = daily.agg(*(F.date_from_unix_date(F.round(ends[i]).cast("int")) for i in (0, 1))).first()
-    if last_day is None:
+    per_day = {r.day: r.bookings for r in daily.groupBy("day").agg(F.sum("bookings").alias("bookings")).collect()}
+    if not per_day:
         return spark.createDataFrame([], "OriginCountry string, day date, forecast_bookings double")
+    first_day, last_day = calendar_ends(per_day)
     countries = daily.select("OriginCountry").distinct()
     # Every country gets the same day grid, built per row with sequence().
     history = (

@@ -78,11 +78,22 @@ def test_forecast_repeats_a_weekly_pattern(spark, tmp_path):
     spark.createDataFrame(airports, ["AirportCode", "CountryName", "Region"]).write.parquet(f"{tmp_path}/airports.parquet")
     forecast = learning.run_booking_volume_forecast(spark, str(tmp_path)).collect()
     assert len(forecast) == 14 and {r.OriginCountry for r in forecast} == {"Here"}
-    assert max(r.day for r in forecast) < dt.date(2029, 1, 1)
+    assert {r.day for r in forecast} == {days[-1] + dt.timedelta(n) for n in range(1, 15)}
     for r in forecast:
         assert r.forecast_bookings == pytest.approx(3 if r.day.weekday() == 0 else 1, abs=0.05)
 
 
+def test_history_ends_at_the_last_real_day():
+    first = dt.date(2015, 1, 1)
+    days = {first + dt.timedelta(n): 100 for n in range(3650)}
+    last = max(days) + dt.timedelta(1)
+    days[last] = 1  # a partly filled day
+    strays = {dt.date(1970, 1, 1): 9, last + dt.timedelta(365): 1, dt.date(2099, 1, 1): 5}
+    assert learning.calendar_ends(days | strays) == (first, last)
+    later = {last + dt.timedelta(60 + n): 1 for n in range(90)}
+    assert learning.calendar_ends(days | later) == (first, max(later))
+
+
 def test_anomaly_scores_follow_the_share_of_a_shape(spark, root):
     rows = learning.run_segment_anomaly_scores(spark, root).collect()
     assert len(rows) == read_bookings(spark, root).count()
