@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import map_rows, stored, text_bytes
+from tarmac.llm.shared import map_rows, ranked, stored, text_bytes
 from tarmac.sources.tables import read_table
 
 BUCKETS = 10_000
@@ -189,23 +189,9 @@ def resample(
     schema = "doc_id long, n_features long, weight long, score long, eligible boolean"
     scored = stored(map_rows(docs.select(F.col("doc_id").cast("long"), text_bytes()), schema, rows, 10_000))
     order = [F.desc("eligible"), F.desc("score"), F.asc_nulls_last("doc_id")]
-    # Rows lie in the order of the draw over many partitions; a row's rank is its place after all earlier partitions.
-    ordered = stored(scored.repartitionByRange(*order).sortWithinPartitions(*order))
-    placed = ordered.withColumn("place", F.monotonically_increasing_id())
-    part = F.shiftright("place", 33)
-    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.count_if("eligible").alias("eligible")).collect()
-    before, total = {}, 0
-    for r in sorted(sizes, key=lambda r: r.part):  # one row per partition
-        before[r.part] = total
-        total += r.n
-    drawn = percent * sum(r.eligible for r in sizes) // 100
-    firsts = docs.sparkSession.createDataFrame(list(before.items()), "part long, before long")
-    rank = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    return (
-        placed.withColumn("part", part)
-        .join(F.broadcast(firsts), "part")
-        .select("doc_id", "n_features", "weight", "score", F.when(rank <= drawn, rank).alias("rank"))
-    )
+    drawn = percent * scored.where("eligible").count() // 100
+    rank = F.when(F.col("rank") <= drawn, F.col("rank")).alias("rank")
+    return ranked(scored, *order).select("doc_id", "n_features", "weight", "score", rank)
 
 
 def run_resample_towards_benchmark(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,22 @@ def sized(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def ranked(df: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows of ``df`` with ``rank``, their place from 1 in the given order.
+
+    Rows are sorted over many partitions; a row's rank is its place in its own
+    one after all rows of the earlier ones.
+    """
+    placed = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)).withColumn("_place", F.monotonically_increasing_id())
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    sizes = {r._part: r.n for r in placed.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}  # one row per partition
+    parts = sorted(sizes)
+    before = accumulate((sizes[p] for p in parts[:-1]), initial=0)
+    firsts = df.sparkSession.createDataFrame(list(zip(parts, before, strict=False)), "_part long, _before long")
+    rank = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return placed.join(F.broadcast(firsts), "_part").select(*df.columns, rank.alias("rank"))
+
+
 def text_bytes(column: str = "text") -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.hilbert import grid_cells, hilbert_keys
 from tarmac.llm.neighbours import usable
-from tarmac.llm.shared import map_rows, sized, stored
+from tarmac.llm.shared import map_rows, ranked, sized, stored
 from tarmac.operators.graph import connected_components
 from tarmac.sources.tables import read_table
 
@@ -130,21 +130,23 @@ def curve_blocks(rows: DataFrame, precision: str, block_rows: int) -> DataFrame:
                 yield from ((width, key, row, v.tobytes()) for key, row, v in zip(keys, ids, matrix, strict=True))
 
     placed = stored(map_rows(rows, "width int, key long, row long, vector binary", place))
-    order = ["width", "key", "row"]
-    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).select("width", "row", "vector")
+    # Blocks follow from the rows' places alone, so that there are as few for any number of partitions.
+    in_order = ranked(placed, "width", "key", "row")
+    number = F.floor((F.col("rank") - 1) / F.lit(block_rows)).alias("block")
+    numbered = in_order.select(number, "width", "row", "vector").repartition("block").sortWithinPartitions("block", "width")
 
     def cut(source: Iterator[tuple]) -> Iterator[tuple]:
-        for width, same in groupby(source, key=lambda r: r[0]):
-            for some in batched(same, block_rows):
-                ids, vectors = np.array([r[1] for r in some]).tobytes(), b"".join(r[2] for r in some)
-                units = Tile(ids, vectors, width, precision).units
-                centre = units.mean(axis=0)
-                centre /= max(np.sqrt((centre**2).sum()), 1e-300)
-                radius = np.arccos(np.clip((units @ centre).min(), -1, 1))
-                yield width, ids, vectors, centre.tolist(), float(radius)
+        for (_, width), same in groupby(source, key=lambda r: r[:2]):
+            _, _, ids, vectors = zip(*same, strict=True)
+            ids, vectors = np.array(ids).tobytes(), b"".join(vectors)
+            units = Tile(ids, vectors, width, precision).units
+            centre = units.mean(axis=0)
+            centre /= max(np.sqrt((centre**2).sum()), 1e-300)
+            radius = np.arccos(np.clip((units @ centre).min(), -1, 1))
+            yield width, ids, vectors, centre.tolist(), float(radius)
 
     schema = "width int, rows binary, vectors binary, centre array<double>, radius double"
-    return stored(map_rows(ordered, schema, cut, 4)).withColumn("block", F.monotonically_increasing_id())
+    return stored(map_rows(numbered, schema, cut, 4)).withColumn("block", F.monotonically_increasing_id())
 
 
 def block_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
