@@ -1,6 +1,9 @@
 """Cleans a document corpus and packs it into training sequences.
 
-Each stage reads the documents that the stage before it wrote.
+Each stage reads the documents that the stage before it wrote. Null and empty
+texts show no language and go in the first stage, as do texts without letters.
+Of rows that repeat a text one stays, that with the smallest doc_id, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from tarmac.sources.tables import read_table, shared_root
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that show no language."""
+    """Drops documents without letters, which show no language."""
     return keep_identified(docs)
 
 
@@ -29,7 +32,7 @@ def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that repeat a benchmark item."""
+    """Drops documents that repeat a passage of the benchmark."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -29,6 +29,7 @@ from tarmac.sources.tables import read_table
 MASKS = ("1101111", "110010111")
 MIN_WORDS = 13
 MIN_AGREEMENT = 0.8
+LEAST_WORDS = 8  # a shorter match may be chance, and no reason to drop a document
 FILTER_BITS = 24
 BLOCK_BITS = 32_768  # bits in one row of Spark's bitmap aggregates
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -227,9 +228,13 @@ def contaminated_documents(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options: object) -> DataFrame:
-    """The documents that hold no passage of the benchmark, with all their columns."""
-    leaked = contaminated_documents(docs, items, **options)
+def drop_contaminated(docs: DataFrame, items: DataFrame, least_words: int = LEAST_WORDS, **options: object) -> DataFrame:
+    """The documents that hold no passage of the benchmark, with all their columns.
+
+    Only passages with at least ``least_words`` matching words count: an item
+    such as "yes" stands in many documents that never saw the benchmark.
+    """
+    leaked = contaminated_documents(docs, items, **options).where(F.col("matched_words") >= least_words)
     return without(docs, sized(leaked.select("doc_id", "text_key").distinct()))
 
 

@@ -22,12 +22,21 @@ from tarmac.sources.tables import read_table
 
 SAMPLE_ROWS = 8000  # documents of each declared language that its trigram model is fitted on
 COMMON_SHARE = 0.1  # of each language's trigrams, taken from the average of all languages
-MIN_PROBABILITY = 0.5  # below it a document is rejected
 BUCKETS = 1 << 14
 OVERLAP = 3  # trigrams share letters, so each counts as a third of a piece of evidence
 LETTER = r"[A-Za-z]|[^\x00-\x7F]"  # what trigrams are made of
 HOST_WEIGHT = 20.0  # documents that the parent's prior is worth in a host's or suffix's own
 
+# Two-letter codes of ISO 639-1, each with the three-letter codes of ISO 639-2 for the same language.
+ISO_CODES = """
+ar ara, bg bul, bn ben, ca cat, cs ces cze, da dan, de deu ger, el ell gre, en eng, es spa, et est, eu baq eus, fa fas per,
+fi fin, fr fra fre, ga gle, gl glg, he heb, hi hin, hr hrv, hu hun, hy arm hye, id ind, is ice isl, it ita, ja jpn,
+ka geo kat, ko kor, lt lit, lv lav, mk mac mkd, ms may msa, nb nob, nl dut nld, nn nno, no nor, pl pol, pt por, ro ron rum,
+ru rus, sk slk slo, sl slv, sq alb sqi, sr srp, sv swe, sw swa, ta tam, te tel, th tha, tr tur, uk ukr, ur urd, vi vie,
+zh chi zho
+"""
+SHORT_CODES = {long: short for short, *longs in map(str.split, ISO_CODES.split(",")) for long in longs}
+
 
 def _letter_table() -> np.ndarray:
     """Lower-cases A-Z and turns every other ASCII byte that is no letter into a blank."""
@@ -51,9 +60,10 @@ def trigrams(text: bytes, letters: np.ndarray) -> np.ndarray:
 
 
 def primary_language(declared: Column) -> Column:
-    """'de' for 'de-AT' or 'DE_at'; null for a value that doesn't start with a language code."""
+    """'de' for 'de-AT', 'DE_at' or 'deu'; null for a value that doesn't start with a language code."""
     code = F.regexp_extract(F.lower(F.trim(declared)), r"^([a-z]{2,3})([-_].*)?$", 1)
-    return F.when(code != "", code)
+    short = F.create_map(*[F.lit(c) for pair in SHORT_CODES.items() for c in pair])
+    return F.when(code != "", F.coalesce(F.try_element_at(short, code), code))
 
 
 def host_of(address: Column) -> Column:
@@ -133,7 +143,6 @@ def identify_languages(
     docs: DataFrame,
     declared: str | None = "lang",
     address: str | None = "source",
-    min_probability: float = MIN_PROBABILITY,
     sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """(doc_id, text_key, language, probability, text_language, accepted) for every document row.
@@ -141,9 +150,11 @@ def identify_languages(
     ``declared`` names the column with the declared markup language and
     ``address`` the one with a web address or host name; without ``address``
     only the corpus prior is used. The languages are those that the
-    declarations name; if they name none, every text with letters is accepted
-    and its language stays null. A text without letters (null and empty ones
-    too) shows no language: its language is null and it is not accepted.
+    declarations name; if they name none, every language stays null. Every text
+    with letters is accepted, however unsure its language: two declared codes
+    may stand for one language, and a text's own may never be declared. A text
+    without letters (null and empty ones too) shows no language: its language
+    is null and it is not accepted.
     ``text_key`` tells rows apart that repeat a doc_id.
     """
     said = primary_language(F.col(declared)) if declared else F.lit(None).cast("string")
@@ -214,7 +225,7 @@ def identify_languages(
         .withColumn("probability", 1.0 / F.aggregate(weights, F.lit(0.0), lambda a, b: a + b))
         .withColumn("language", name_at(F.array_position("fused", F.array_max("fused"))))
         .withColumn("text_language", name_at(F.col("best") + 1))
-        .withColumn("accepted", F.coalesce(F.col("probability") >= min_probability, F.lit(False)))
+        .withColumn("accepted", F.col("evidence").isNotNull())
         .select(*columns)
     )
 

@@ -11,7 +11,7 @@ reported only if the interval around it also holds the parts that complete it.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import NamedTuple
@@ -44,6 +44,7 @@ ADDRESS = re.compile(
     r"""\b(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|(?:host|endpoint|server)["']?\x20{0,3}[:=]\x20{0,3}["']?[\w.:-]{3,})""",
     re.ASCII | re.IGNORECASE,
 )
+QUERY = re.compile("[?#]")  # ends the path of an address
 WEAK_KINDS = ("login", "random", "address")
 ORDER = {kind: i for i, kind in enumerate(STRONG_KINDS + WEAK_KINDS)}
 
@@ -69,18 +70,27 @@ def _random_looking(value: str) -> bool:
 
 
 def weak_parts(text: str) -> list[Part]:
-    """Finds that only count in company."""
+    """Finds that only count in company. The path of an address is no secret, however random it looks."""
     found = [Part(*m.span(), "login", "identifier") for m in LOGIN.finditer(text)]
-    found += [Part(*m.span(), "random", "secret") for m in RANDOM.finditer(text) if _random_looking(m[0])]
-    return found + [Part(*m.span(), "address", "endpoint") for m in ADDRESS.finditer(text)]
+    addresses = [Part(*m.span(), "address", "endpoint") for m in ADDRESS.finditer(text)]
+    starts = [a.start for a in addresses]
+    for m in RANDOM.finditer(text):
+        at = bisect_right(starts, m.start()) - 1
+        in_path = at >= 0 and m.start() < addresses[at].end and not QUERY.search(text, starts[at], m.start())
+        if not in_path and _random_looking(m[0]):
+            found.append(Part(*m.span(), "random", "secret"))
+    return found + addresses
 
 
 def _near(others: tuple[list[int], list[int]], part: Part, scope: tuple[int, int], reach: int) -> bool:
-    """Whether one of the others (sorted starts, furthest ends so far) overlaps the reach of ``part`` in its scope."""
+    """Whether one of the others (sorted starts, sorted ends) lies beside ``part`` within its reach and scope.
+
+    A part that overlaps this one says nothing new and completes nothing.
+    """
     starts, ends = others
     low, high = max(scope[0], part.start - reach), min(scope[1], part.end + reach)
-    before = bisect_left(starts, high)
-    return before > 0 and ends[before - 1] > low
+    before, after = bisect_right(ends, part.start), bisect_left(starts, part.end)
+    return (before > 0 and ends[before - 1] > low) or (after < len(starts) and starts[after] < high)
 
 
 def linked_parts(text: str, strong: list[Part], reach: int = REACH) -> list[Part]:
@@ -103,8 +113,8 @@ def linked_parts(text: str, strong: list[Part], reach: int = REACH) -> list[Part
     parts = strong + weak
     others = {}
     for role in ("identifier", "secret", "endpoint"):
-        spans = sorted((p.start, p.end) for p in parts if p.role == role)
-        others[role] = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
+        own = [p for p in parts if p.role == role]
+        others[role] = sorted(p.start for p in own), sorted(p.end for p in own)
     breaks = [0, *(m.end() for m in re.finditer(r"\n\s*\n", text)), len(text) + 1]
     linked = []
     for part in weak:

@@ -30,6 +30,7 @@ SAMPLE_ROWS = 8000  # labelled documents that lexicon, trees and calibration are
 LEXICON_TERMS = 5000
 MIN_WEIGHT = 2.5  # natural log of how much likelier a term is in toxic documents
 STEM_LENGTHS = range(4, 11)  # bytes; inflected words share their beginning
+FOLDS = 3  # for terms that are mined from other documents than the trees learn from
 LEAST_HELD = 50  # labels of either kind that calibration needs to itself
 # Common insults that count even where the sample has too few labels to show them.
 INSULTS = (
@@ -154,6 +155,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     if share in (0.0, 1.0):
         return docs.select("doc_id", F.lit(float(share)).alias("score"))
     lexicon = mine_lexicon(sample)
+    # Terms seem more telling in the documents they were mined from than in others. Each
+    # document that the trees learn from is therefore described by the other folds' terms.
+    own_fold = fold(F.col("doc_id") + F.lit(2), FOLDS)
+    lexicons = [mine_lexicon(sample.where(own_fold != k)) for k in range(FOLDS)]
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
         weights = TermWeights(lexicon)
@@ -161,11 +166,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
             yield doc_id, features(text, weights)
 
     def label_rows(source: Iterator[tuple]) -> Iterator[tuple]:
-        weights = TermWeights(lexicon)
-        for doc_id, label, text in source:
-            yield doc_id, label, features(text, weights)
+        weights = [TermWeights(terms) for terms in lexicons]
+        for doc_id, label, text, part in source:
+            yield doc_id, label, features(text, weights[part])
 
-    known = stored(map_rows(sample, "doc_id long, label double, features array<double>", label_rows).coalesce(2)).withColumn(
+    folded = sample.withColumn("part", own_fold.cast("int"))
+    known = stored(map_rows(folded, "doc_id long, label double, features array<double>", label_rows).coalesce(2)).withColumn(
         "features", array_to_vector("features")
     )
     part = fold(F.col("doc_id") + F.lit(1), 4)

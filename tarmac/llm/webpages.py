@@ -20,10 +20,10 @@ from tarmac.llm.language import host_of
 from tarmac.llm.shared import map_rows, sized, text_bytes
 from tarmac.sources.tables import read_table
 
-# A comment, a raw-text element with its content, or a tag.
+# A comment, a raw-text element with its content, or a tag. A quote opens a value only right after an equals sign.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<[!?][^>]*>"""
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>""",
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -39,6 +39,12 @@ BOILERPLATE_NAMES = frozenset(
     " cookies disqus footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
     " related respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say what kind of part an element is, not what it is about: share-buttons is boilerplate, share-price is not.
+PART_NAMES = frozenset(
+    "area aside bar block body box button buttons container content feed form group header icon icons inner item items"
+    " label link links list main message module nav outer panel post posts row section site slot title top bottom left"
+    " right unit wrap wrapper".split()
+)
 # Readers' remarks can be longer than the text that they are about.
 REMARK_NAMES = frozenset("comment comments disqus respond".split())
 # Names that tell a page's state, such as has-sidebar or comments-open, not what an element is.
@@ -72,11 +78,16 @@ class Block:
     linked: int
 
 
-def _label(tag: str, attributes: str) -> tuple[str, set[str]]:
-    """Tag with its class and id names, digits left out, and the single words in those names but for states."""
+def _label(tag: str, attributes: str, inside: bool) -> tuple[str, set[str]]:
+    """Tag with its class and id names, digits left out, and the words in those names that hint at boilerplate.
+
+    Names of states hint at nothing. Within an article (``inside``) a name only
+    counts if each of its words marks boilerplate or a kind of part.
+    """
     names = sorted({re.sub(r"\d+", "", n) for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()})
-    words = {w for n in names if not STATE.fullmatch(n) for w in re.split(r"[-_:]+", n)}
-    return ".".join([tag, *filter(None, names)]), words
+    words = [set(re.split(r"[-_:]+", n)) for n in names if not STATE.fullmatch(n)]
+    hints = {w for own in words if not inside or own <= BOILERPLATE_NAMES | PART_NAMES for w in own & BOILERPLATE_NAMES}
+    return ".".join([tag, *filter(None, names)]), hints
 
 
 def running_text(block: Block) -> int:
@@ -141,7 +152,8 @@ def blocks_of(html: str) -> list[Block]:
         tag = (match[3] or "").lower()
         if not tag:
             continue
-        if tag in INLINE:
+        # Elements of a page's own making, such as svg-icon, don't end the paragraph around them.
+        if tag in INLINE or ("-" in tag and stack and stack[-1].tag in PARTS):
             if tag == "a":
                 in_link = int(not match[2])
             elif tag == "br":
@@ -161,11 +173,12 @@ def blocks_of(html: str) -> list[Block]:
             open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag in ENDS_ITEM[tag] | ITEM_SCOPE), None)
             if open_at is not None and stack[open_at].tag not in ITEM_SCOPE:
                 del stack[open_at:]
-        label, words = _label(tag, match[4])
         inside = any(e.tag in ("article", "main") for e in stack)
+        label, hints = _label(tag, match[4], inside)
         skipped = tag in BOILERPLATE_TAGS or (tag == "header" and not inside)
-        hints = frozenset() if tag in ("html", "body", "main", "article") else words & BOILERPLATE_NAMES
-        if tag == "form":
+        if tag in ("html", "body", "main", "article"):
+            hints = set()
+        elif tag == "form":
             hints |= {tag}
         parent = stack[-1].path if stack else ""
         number += 1

@@ -94,3 +94,34 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
     few = neighbours.nearest_neighbours(table.where("vec_id < 3"), F.lit(True))
     assert few.count() == 6
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        "<svg-icon name=x></svg-icon>",
+        "<template-part></template-part>",
+        "<img alt=Bob's photo>",
+        "<img alt='a > b' title=it's>",
+        f"<div class=related-work>{PARAGRAPH}</div>",
+        f"<div class=share-price>{PARAGRAPH}</div>",
+    ],
+)
+def test_nothing_after_or_inside_an_odd_element_is_lost(extra):
+    html = f"<article>{PARAGRAPH}<p>Before {extra}{PARAGRAPH * 2}<p>It's the end, and Bob's too.</p></article>"
+    text = webpages.main_text(html, None)
+    assert text.count("A sentence that goes on") == html.count("A sentence that goes on") and text.endswith("Bob's too.")
+
+
+@pytest.mark.parametrize("name", ["related-posts", "share-buttons", "newsletter", "comments", "ad"])
+def test_boilerplate_within_an_article_goes(name):
+    html = f"<article>{PARAGRAPH * 3}<div class={name}>{PARAGRAPH}</div></article>"
+    assert webpages.main_text(html, None).count("A sentence") == 3
+
+
+def test_repeated_and_very_long_pages(spark):
+    long_page = f"<article>{PARAGRAPH * 20_000}</article>"
+    rows = [(1, "https://a.test/1", long_page), (1, "https://a.test/1", long_page), (None, None, "<p>Some text.")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = webpages.extract_main_text(pages).collect()
+    assert sorted(r.text.count("A sentence") for r in found) == [0, 20_000, 20_000]
