@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 END_MARKER = "#end#"
 
+# A VARIANT holds integers of up to 38 digits exactly. Longer ones are parsed as
+# text behind this marker, whose first character no text uses for itself.
+LONG_INTEGER = "\ue000integer:"
+
 # Text of an optionally signed ASCII integer, nothing else.
 CLEAN_INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -27,6 +31,29 @@ def null_safe_size(array: Column) -> Column:
     return F.when(array.isNotNull(), F.size(array))
 
 
+def mark_long_integers(text: Column) -> Column:
+    """JSON text in which integers of more than 38 digits are marked strings, so that they keep every digit.
+
+    Almost no text has so long a run of digits; all others stay as they are.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++|"'), F.lit(0))
+    integer = r"(?<![\d.eE+-])(-?[1-9]\d{38,})(?![\d.eE])"
+    marked = F.transform(
+        pieces, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, integer, f'"{LONG_INTEGER}$1"'))
+    )
+    return F.when(text.rlike(r"\d{39}"), F.array_join(marked, "")).otherwise(text)
+
+
+def is_long_integer(text: Column) -> Column:
+    """Whether a parsed string stands for an integer of more than 38 digits."""
+    return F.coalesce(text.startswith(LONG_INTEGER), F.lit(False))
+
+
+def unmarked(json: Column) -> Column:
+    """JSON text written from a VARIANT, with its long integers as numbers again."""
+    return F.when(json.contains(LONG_INTEGER), F.regexp_replace(json, f'"{LONG_INTEGER}(-?\\d+)"', "$1")).otherwise(json)
+
+
 def parse_json_value(text: Column) -> Column:
     """Parse text that must hold exactly one JSON value; NULL otherwise.
 

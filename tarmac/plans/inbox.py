@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import null_safe_size, variant_kind
+from tarmac.functions.json import is_long_integer, null_safe_size, variant_kind
 from tarmac.operators.normalize import coerce_timestamps, decide
 from tarmac.plans.models import country_summary, stg_locations, stg_transactions, transactions_enriched
 from tarmac.plans.pipeline import run_checks, staging_checks
@@ -259,7 +259,8 @@ def run_landing_schema_registry(spark: SparkSession, root: str) -> DataFrame:
 
 def _text_field(record, key: str):
     value = F.try_variant_get(record, f"$.{key}", "variant")
-    return F.when(variant_kind(value) == "STRING", F.variant_get(value, "$", "string"))
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((variant_kind(value) == "STRING") & ~is_long_integer(text), text)
 
 
 def booking_candidates(records: DataFrame) -> DataFrame:
@@ -278,14 +279,14 @@ def booking_candidates(records: DataFrame) -> DataFrame:
 
 
 def merge_latest(candidates: DataFrame) -> DataFrame:
-    """One row per UniqueId: latest landed_at, then larger record_no, then greater path wins.
+    """One row per UniqueId: latest landed_at, then greater path, then larger record_no wins.
 
     A ``max`` over a struct ordered by those keys is a map-side-combined
     aggregate, so a much-repeated id never gathers in one task.
     """
     best = candidates.groupBy("UniqueId").agg(
         F.max(
-            F.struct("landed_at", "record_no", "path", "OriginAirportCode", "DestinationAirportCode", "n_segments")
+            F.struct("landed_at", "path", "record_no", "OriginAirportCode", "DestinationAirportCode", "n_segments")
         ).alias("w")
     )
     return best.select(

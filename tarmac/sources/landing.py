@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import null_safe_size, parse_json_array, parse_json_value, variant_kind
+from tarmac.functions.json import mark_long_integers, null_safe_size, parse_json_array, parse_json_value, variant_kind
 from tarmac.sources.tables import bounded_broadcast, keep_last_repeated_key
 
 VERSION = ["path", "landed_at"]
@@ -105,7 +105,7 @@ def _records_of(value: Column) -> Column:
 
 def line_facts(lines: DataFrame) -> DataFrame:
     """Per line: blank, parsed value, kind, whether it is a valid record line, and whether it holds a quote."""
-    value = parse_json_value(F.col("text"))
+    value = parse_json_value(mark_long_integers(F.col("text")))
     kind = variant_kind(F.col("value"))
     elements = F.try_variant_get(F.col("value"), "$", "array<variant>")
     objects_only = F.forall(elements, lambda e: F.coalesce(variant_kind(e) == "OBJECT", F.lit(False)))
@@ -199,7 +199,7 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
         lines.join(candidates, VERSION, "left_semi")
         .groupBy(*VERSION)
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
-        .select(*VERSION, F.concat_ws("\n", F.transform("_lines", lambda x: x["text"])).alias("text"))
+        .select(*VERSION, mark_long_integers(F.concat_ws("\n", F.transform("_lines", lambda x: x["text"]))).alias("text"))
         .withColumn("elements", parse_json_array(F.col("text")))
         .withColumn("doc", F.when(F.col("elements").isNull(), parse_json_value(F.col("text"))))
         .select(

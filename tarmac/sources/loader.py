@@ -9,8 +9,9 @@ For every readable file version the loader:
    and how many (UTC-stripped) values start with each datetime shape;
 3. decides one nullable type per column (boolean, bigint, double,
    timestamp_ntz or string) from that profile;
-4. writes one table per file with a single projection of typed, cleaned
-   columns, replacing any earlier table of that name in one catalog step.
+4. writes the tables of all files with equal columns in one job, as a single
+   projection of typed, cleaned columns partitioned by file, and replaces any
+   earlier table of a file's name in one catalog step.
 
 Only the per-column profile (one small row per file and column) reaches the
 driver, where it becomes the projection for each file's table.
@@ -20,12 +21,13 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tarmac.functions.json import null_safe_size, variant_kind
+from tarmac.functions.json import LONG_INTEGER, is_long_integer, null_safe_size, unmarked, variant_kind
 from tarmac.functions.timestamps import DATETIME_PATTERNS, coerce_datetime, has_utc_word, starts_with_pattern, strip_utc
 from tarmac.operators.normalize import DATETIME_SHARE
 from tarmac.sources import landing
@@ -33,8 +35,12 @@ from tarmac.sources.landing import VERSION, ParsedFiles
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import bounded_broadcast, fresh_folder, shared_root, spread, stored
 
-# Concurrent table writes when loading many files.
+# Concurrent writes and catalog calls when loading many files.
 WRITE_THREADS = 8
+# Files of equal columns that one job writes.
+FILES_PER_WRITE = 1000
+# Names the file that a written row belongs to; it is part of the folder's name, not of the table.
+FILE_COLUMN = "_loaded_file"
 # Consecutive records of one file stored and written together by one task.
 RECORDS_PER_CHUNK = 16_384
 
@@ -106,9 +112,17 @@ def column_profile(cells: DataFrame) -> DataFrame:
         kind.alias("_kind"),
         F.when(kind == "STRING", F.variant_get(F.col("value"), "$", "string")).alias("_text"),
     )
+    long_integer = is_long_integer(F.col("_text"))
+    typed = typed.withColumns(
+        {
+            "_kind": F.when(long_integer, F.lit("LONG INTEGER")).otherwise(F.col("_kind")),
+            "_text": F.when(~long_integer, F.col("_text")),
+        }
+    )
     value, kind, text = F.col("value"), F.col("_kind"), F.col("_text")
     scale = F.regexp_extract(F.col("_schema"), r"^DECIMAL\(\d+,(\d+)\)", 1)
-    big_int = (kind == "DECIMAL") & (scale == "0") & F.try_variant_get(value, "$", "bigint").isNull()
+    wide = (kind == "DECIMAL") & (scale == "0") & F.try_variant_get(value, "$", "bigint").isNull()
+    big_int = wide | (kind == "LONG INTEGER")
     # Stripping only changes values holding 'UTC' or starting or ending with
     # white space (every white space character has a code of at most 32), and
     # every datetime shape is decided within a value's first 32 characters.
@@ -208,8 +222,10 @@ def column_profile(cells: DataFrame) -> DataFrame:
 def leaf_text(value: Column) -> Column:
     """A leaf as text: strings as they are, arrays and other values as JSON text, null and NaN as NULL."""
     kind = variant_kind(value)
+    text = F.try_variant_get(value, "$", "string")
+    text = F.when(is_long_integer(text), F.substring(text, len(LONG_INTEGER) + 1, 1 << 30)).otherwise(text)
     nan = (kind == "DOUBLE") & F.isnan(F.try_variant_get(value, "$", "double"))
-    return F.when(kind == "STRING", F.variant_get(value, "$", "string")).when((kind != "VOID") & ~nan, F.to_json(value))
+    return F.when(kind == "STRING", text).when((kind != "VOID") & ~nan, unmarked(F.to_json(value)))
 
 
 @dataclass(frozen=True)
@@ -251,8 +267,11 @@ def typed_column(fields: Column, spec: ColumnSpec) -> Column:
 
 def typed_table(records: DataFrame, specs: list[ColumnSpec]) -> DataFrame:
     """Rows of a file's table, in the order of ``specs``."""
-    fields = records.select(_as_map(F.col("record")).alias("fields"))
-    return fields.select(*[typed_column(F.col("fields"), s) for s in specs])
+    return records.select(_as_map(F.col("record")).alias("fields")).select(*_typed_columns(specs))
+
+
+def _typed_columns(specs: list[ColumnSpec]) -> list[Column]:
+    return [typed_column(F.col("fields"), s) for s in specs]
 
 
 @dataclass
@@ -342,30 +361,52 @@ def file_records(records: DataFrame, path: str, landed_at) -> DataFrame:
     )
 
 
-def write_tables(
-    store: TableStore,
-    loaded: LoadedFiles,
-    targets: list[tuple[str, object, str]],
-) -> list[tuple[str, object, str]]:
-    """Write one table per (path, landed_at, table_name); returns the versions that failed, with the reason.
+Target = tuple[str, object, str]  # path, landed_at, table name
 
-    Writes run concurrently as separate Spark jobs; a failed write leaves the
-    earlier table untouched and is reported, not raised.
-    """
-    specs = loaded.specs
 
-    def one(target):
-        path, landed_at, table = target
-        cols = specs.get((path, landed_at), [])
+def write_tables(store: TableStore, loaded: LoadedFiles, targets: list[Target]) -> list[Target]:
+    """Write a table for each target; returns the versions that failed, with the reason in place of the name.
+
+    Files with equal columns are written together, so the number of jobs
+    follows the number of distinct schemas. If such a job fails, its files are
+    written one by one: a bad file leaves its earlier table untouched and is
+    reported, without stopping the others.
+    """
+    if not targets:
+        return []
+    named = store.spark.createDataFrame(targets, "path string, landed_at timestamp, table_name string")
+    file_ids = {(r.path, r.landed_at): r.file_id for r in named.select(*VERSION, F.xxhash64(*VERSION).alias("file_id")).collect()}
+    alike: dict[tuple[ColumnSpec, ...], list[Target]] = {}
+    for target in targets:
+        alike.setdefault(tuple(loaded.specs.get(target[:2], [])), []).append(target)
+    jobs = [(specs, list(some)) for specs, own in alike.items() for some in batched(own, FILES_PER_WRITE)]
+
+    def write(specs: tuple[ColumnSpec, ...], some: list[Target]) -> list[tuple]:
+        """(folder, target) for each written table, and a problem for each other target."""
+        ids = [file_ids[target[:2]] for target in some]
+        records = loaded.records.where(F.col("file_id").isin(ids))
+        rows = records.select(_as_map(F.col("record")).alias("fields"), F.col("file_id").alias(FILE_COLUMN))
+        try:
+            folder = store.write(rows.select(*_typed_columns(list(specs)), FILE_COLUMN), "loads", FILE_COLUMN)
+        except Exception as error:
+            if len(some) == 1:
+                return [(*some[0][:2], str(error))]
+            return [done for target in some for done in write(specs, [target])]
+        return [(f"{folder}/{FILE_COLUMN}={i}", target) for i, target in zip(ids, some, strict=True)]
+
+    def publish(done: tuple) -> Target | None:
+        if len(done) == 3:
+            return done
+        folder, (path, landed_at, table) = done
         try:
-            store.replace(typed_table(file_records(loaded.records, path, landed_at), cols), table)
+            store.publish(folder, table)
             return None
-        except Exception as error:  # one bad file must not stop the others
+        except Exception as error:  # one bad table must not stop the others
             return path, landed_at, str(error)
 
-    threads = max(WRITE_THREADS, store.spark.sparkContext.defaultParallelism)
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return [problem for problem in pool.map(one, targets) if problem]
+    with ThreadPoolExecutor(max_workers=max(WRITE_THREADS, store.spark.sparkContext.defaultParallelism)) as pool:
+        written = [done for some in pool.map(lambda job: write(*job), jobs) for done in some]
+        return [problem for problem in pool.map(publish, written) if problem]
 
 
 def file_audit(status: DataFrame, names: DataFrame, profile: DataFrame) -> DataFrame:
@@ -407,7 +448,7 @@ def with_failed_writes(audit: DataFrame, problems: list[tuple[str, object, str]]
         return audit
     failed = audit.sparkSession.createDataFrame(problems, "path string, landed_at timestamp, problem string")
     bad = F.col("problem").isNotNull()
-    values = {"status": F.lit("failed"), "rows_read": F.lit(None), "columns_read": F.lit(None), "rows_written": F.lit(0), "reason": F.col("problem")}
+    values = {"status": F.lit("failed"), "rows_read": F.lit(None), "columns_read": F.lit(None), "rows_written": F.lit(0), "records": F.lit(None), "reason": F.col("problem")}
     kinds = {f.name: f.dataType for f in audit.schema}
     changed = {c: F.when(bad, v.cast(kinds[c])).otherwise(F.col(c)) for c, v in values.items() if c in kinds}
     return audit.join(failed, VERSION, "left").withColumns(changed).select(*audit.columns)

@@ -44,12 +44,21 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{identifier(name)}")
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Replace table ``name`` with ``df`` (schema and rows) in one catalog step."""
+    def write(self, df: DataFrame, name: str, by: str | None = None) -> str:
+        """Write ``df`` to a new folder, with a folder for each value of ``by`` if given; returns the folder."""
         location = fresh_folder(f"{self.root}/{identifier(name)}", "v")
-        df.write.mode("errorifexists").parquet(location)
+        writer = df.write.mode("errorifexists")
+        (writer.partitionBy(by) if by else writer).parquet(location)
+        return location
+
+    def publish(self, location: str, name: str) -> None:
+        """Let table ``name`` show the rows of a written folder, in one catalog step."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT * FROM parquet.`{location}`")
+
+    def replace(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df`` (schema and rows) in one catalog step."""
+        self.publish(self.write(df, name), name)
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:

@@ -55,6 +55,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """The raw bookings; their Segment text may repeat a key, like any landed JSON."""
+    keep_last_repeated_key(spark)
     return spread(read_table(spark, root, BOOKINGS).select(*BOOKING_COLUMNS))
 
 

@@ -33,6 +33,7 @@ from tarmac.sources.tables import (
     BOOKING_COLUMNS,
     BOOKINGS,
     bounded_broadcast,
+    keep_last_repeated_key,
     read_airports,
     shared_root,
     source_key,
@@ -72,6 +73,7 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: str, files_p
 
 def booking_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The bookings table of ``root`` as a stream of its Parquet files."""
+    keep_last_repeated_key(spark)
     return table_stream(spark, root, BOOKINGS, BOOKING_SCHEMA, files_per_batch)
 
 

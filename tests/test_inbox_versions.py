@@ -72,7 +72,7 @@ def test_bookings_merge(spark, root, versions):
             uid = rec.get("UniqueId") if isinstance(rec, dict) else None
             if not isinstance(uid, str) or uid == "":
                 continue
-            rank = (landed_at, i, path)
+            rank = (landed_at, path, i)  # a later file wins, then a later record of it
             if uid not in best or rank > best[uid][0]:
                 seg = rec.get("Segment")
 

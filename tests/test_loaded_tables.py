@@ -52,14 +52,14 @@ def test_a_load_without_readable_files_is_reported(spark):
 
 def test_a_failed_write_is_reported_with_its_reason(spark, monkeypatch):
     store = TableStore(spark, "failing_writes")
-    replace = store.replace
+    publish = store.publish
 
-    def refuse_one(df, name):
+    def refuse_one(location, name):
         if name == "two":
             raise OSError("no space left")
-        return replace(df, name)
+        return publish(location, name)
 
-    monkeypatch.setattr(store, "replace", refuse_one)
+    monkeypatch.setattr(store, "publish", refuse_one)
     files = {"inbox/one.json": ['{"v": 1}'], "inbox/two.json": ['{"v": 2}']}
     audit = {r.table_name: r for r in load_directory(spark, landed(spark, files), store).audit.collect()}
     assert (audit["one"].status, audit["one"].rows_written, audit["one"].reason) == ("loaded", 1, None)
@@ -67,6 +67,55 @@ def test_a_failed_write_is_reported_with_its_reason(spark, monkeypatch):
     assert audit["two"].rows_read is None
 
 
+def test_files_of_one_schema_are_written_together_or_one_by_one(spark, monkeypatch):
+    """Three files share their columns; when a job over several files fails, each is written by itself."""
+    store = TableStore(spark, "shared_writes")
+    write, jobs = store.write, []
+
+    def count(df, name, by=None):
+        if by:
+            jobs.append(df.columns)
+        return write(df, name, by)
+
+    monkeypatch.setattr(store, "write", count)
+    files = {f"inbox/{n}.json": ['{"v": %d, "w": "x"}' % n, '{"w": "y"}'] for n in range(3)} | {"inbox/other.json": ['{"v": 1.5}']}
+    load_directory(spark, landed(spark, files), store)
+    assert sorted(map(len, jobs)) == [2, 3]
+    assert [sorted((r.v or 0, r.w) for r in store.read(str(n)).collect()) for n in range(3)] == [sorted([(0, "y"), (n, "x")]) for n in range(3)]
+
+    def refuse_many(df, name, by=None):
+        if by and df.select(by).distinct().count() > 1:
+            raise OSError("too large")
+        return write(df, name, by)
+
+    monkeypatch.setattr(store, "write", refuse_many)
+    audit = load_directory(spark, landed(spark, files | {"inbox/0.json": ['{"v": 7, "w": "z"}']}), store).audit
+    assert audit.where("status = 'loaded'").count() == 4
+    assert store.read("0").first().v == 7 and store.read("1").count() == 2
+
+
+LONG = "-1234567890123456789012345678901234567890"
+
+
+def test_integers_of_any_length_keep_their_digits(spark):
+    number = LONG[1:]
+    files = {
+        "inbox/long.json": ['{"a": %s, "b": 1.5, "c": [%s, "%s"], "d": "x %s, \\" %s", "e": {"f": %s}}' % (LONG, LONG, number, number, number, number),
+                            '{"a": 7, "b": %s}' % number],
+        "inbox/pretty.json": ["[", '{"a":', f"{LONG}", "}", "]"],
+        "inbox/id.json": ['{"a": 12345678901234567890}', '{"a": %se2}' % number],
+    }
+    store = TableStore(spark, "long_integers")
+    profile = load_directory(spark, landed(spark, files), store).loaded.profile.collect()
+    assert {(r.path[6:-5], r.column_name): r.data_type for r in profile if r.column_name in "ab"} == {
+        ("long", "a"): "string", ("long", "b"): "string", ("pretty", "a"): "string", ("id", "a"): "string"
+    }
+    first, second = store.read("long").orderBy("a").collect()
+    assert (first.a, first.b, first.c, first.d) == (LONG, "1.5", f'[{LONG},"{number}"]', f'x {number}, " {number}')
+    assert first["e.f"] == number and (second.a, second.b) == ("7", number)
+    assert store.read("pretty").first().a == LONG
+
+
 def test_a_failed_replace_keeps_the_old_table(spark, monkeypatch):
     store = TableStore(spark, "replaced")
     store.replace(spark.range(3), "t")
