@@ -9,7 +9,7 @@ from tarmac.functions.json import json_elements, json_int_field
 from tarmac.functions.timestamps import parse_booking_time, trim_space
 from tarmac.operators.relational import lookup
 from tarmac.plans.checks import latest_versions
-from tarmac.plans.models import journey_type
+from tarmac.plans.models import country_bookings_summary, enriched_from, journey_type
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import read_airports, read_bookings
 
@@ -60,6 +60,41 @@ def conformed_bookings(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
+def country_summary_restated(bookings: DataFrame, airports: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The published summary's figures per country beside those of the conformed bookings.
+
+    Both sides and the disputed bookings have a grain of their own. Each is
+    summed to countries by itself and the sums are laid side by side, so a
+    country that only one side knows appears as well.
+    """
+    names = ("reported_bookings", "reported_domestic", "_international", "reported_avg_segments")
+    reported = country_bookings_summary(enriched.withColumn("country", conformed(F.col("OriginCountry"))), "country", names)
+    clean_rows = conformed_bookings(bookings, airports)
+    clean = clean_rows.groupBy(F.col("origin_country").alias("country")).agg(
+        F.count(F.lit(1)).alias("clean_bookings"),
+        F.count_if(F.col("journey_type") == "Domestic").alias("clean_domestic"),
+        F.avg(F.when(F.col("n_segments") > 0, F.col("n_segments"))).alias("clean_avg_segments"),
+    )
+    claims = (
+        airports.select(conformed(F.col("AirportCode")).alias("origin"), conformed(F.col("CountryName")).alias("country"))
+        .dropna()
+        .distinct()
+    )
+    per_origin = clean_rows.where(F.col("origin_country").isNull()).groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
+    disputed = per_origin.join(claims, "origin").groupBy("country").agg(F.sum("n").alias("disputed_bookings"))
+    sides = reported.unionByName(clean, allowMissingColumns=True).unionByName(disputed, allowMissingColumns=True)
+    counts = ["reported_bookings", "clean_bookings", "disputed_bookings", "reported_domestic", "clean_domestic"]
+    return sides.groupBy("country").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts],
+        *[F.max(c).alias(c) for c in ("reported_avg_segments", "clean_avg_segments")],
+    )
+
+
+def run_country_summary_restated(spark: SparkSession, root: str) -> DataFrame:
+    enriched = enriched_from(spark, root, "OriginCountry", "JourneyType")
+    return country_summary_restated(read_bookings(spark, root), read_airports(spark, root), enriched)
+
+
 def run_conformed_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Replace the table of conformed bookings and return it; rows without an id go to a table of their own."""
     bookings = read_bookings(spark, root)

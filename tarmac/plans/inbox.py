@@ -13,7 +13,7 @@ from tarmac.sources import landing, loader
 from tarmac.sources.landing import VERSION
 from tarmac.sources.loader import leaf_text, restrict
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import AIRPORT_COLUMNS, BOOKING_COLUMNS, read_landing_files, source_key
+from tarmac.sources.tables import AIRPORT_COLUMNS, BOOKING_COLUMNS, read_airports, read_landing_files, source_key
 
 
 def _current_json(spark: SparkSession, root: str):
@@ -93,6 +93,27 @@ def run_load_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_unloaded_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """Why each current JSON file was not loaded, and which earlier version its table still holds.
+
+    Only the earlier versions of failed and empty files are read for that.
+    """
+    lines = read_landing_files(spark, root)
+    audit = loader.load_directory(spark, lines, TableStore(spark, "tarmac_inbox")).audit
+    unloaded = audit.where(F.col("status") != "loaded").select(*VERSION, "status", "reason")
+    unread = unloaded.where(F.col("status") != "collision").select("path", F.col("landed_at").alias("current_at"))
+    earlier = _all_json_versions(lines).join(unread, "path").where(F.col("landed_at") < F.col("current_at"))
+    readable = landing.parse_versions(landing.lines_of(lines, earlier)).status.where(F.col("status") == "ok")
+    serving = readable.groupBy("path").agg(F.max("landed_at").alias("serving_landed_at"))
+    return unloaded.join(serving, "path", "left").select("path", "landed_at", "status", "reason", "serving_landed_at")
+
+
+def run_loaded_table_values(spark: SparkSession, root: str) -> DataFrame:
+    """Load the inbox and read all tables back as one long table of typed values."""
+    loaded = _directory(spark, root, write=True).loaded
+    return loader.table_values(spark, loaded.written)
+
+
 def _loaded_profile(spark: SparkSession, root: str):
     result = _directory(spark, root, write=False)
     keep = loader.loaded_versions(result.audit)
@@ -320,6 +341,56 @@ def run_landing_bookings_merge(spark: SparkSession, root: str) -> DataFrame:
     return merged
 
 
+def _number_field(record, path: str):
+    """A JSON number as a double; NULL for anything else, NaN included."""
+    value = F.try_variant_get(record, path, "variant")
+    text = F.try_variant_get(value, "$", "string")
+    number = F.when(is_long_integer(text), leaf_text(value).try_cast("double")).when(
+        variant_kind(value).isin("BIGINT", "DECIMAL", "DOUBLE", "FLOAT"), F.try_variant_get(value, "$", "double")
+    )
+    return F.nanvl(number, F.lit(None).cast("double"))
+
+
+def fare_revenue(records: DataFrame, airports: DataFrame) -> DataFrame:
+    """Fares booked per origin country and currency, from records of landed files.
+
+    The fare travels with its record through the merge, so each booking counts
+    once, with its latest fare. It counts in every distinct country that the
+    airports name for its origin.
+    """
+    record = F.col("record")
+    currency = F.try_variant_get(record, "$.Fare.Currency", "variant")
+    fares = records.select(
+        _text_field(record, "UniqueId").alias("UniqueId"),
+        F.struct(
+            "landed_at",
+            "path",
+            "record_no",
+            _text_field(record, "OriginAirportCode").alias("origin"),
+            _number_field(record, "$.Fare.Amount").alias("amount"),
+            F.when(variant_kind(currency) == "STRING", F.try_variant_get(currency, "$", "string")).alias("currency"),
+        ).alias("version"),
+    ).where(F.col("UniqueId") != "")
+    latest = fares.groupBy("UniqueId").agg(F.max("version").alias("version")).select("version.*").where(F.col("amount").isNotNull())
+    countries = airports.select("AirportCode", "CountryName").distinct()
+    # Airports have few codes: fares are summed per code before they meet the countries.
+    per_origin = latest.groupBy("origin", "currency").agg(F.count(F.lit(1)).alias("bookings"), F.sum("amount").alias("total_fare"))
+    placed = per_origin.join(countries, F.col("origin") == F.col("AirportCode"), "left")
+    return placed.groupBy(F.col("CountryName").alias("origin_country"), "currency").agg(
+        F.sum("bookings").alias("bookings"),
+        F.sum("total_fare").alias("total_fare"),
+        (F.sum("total_fare") / F.sum("bookings")).alias("average_fare"),
+    )
+
+
+def run_landing_fare_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Fare revenue from every readable version of the landed files."""
+    lines = read_landing_files(spark, root).where(landing.is_json_path(F.col("path")))
+    parsed = landing.parse_versions(lines, stage=lambda df, name: loader.materialize(spark, df, name))
+    readable = parsed.status.where(F.col("status") == "ok")
+    return fare_revenue(restrict(parsed.records, readable), read_airports(spark, root))
+
+
 def run_landing_country_summary(spark: SparkSession, root: str) -> DataFrame:
     """From the current landed files to the published per-origin-country summary."""
     result = _directory(spark, root, write=True)

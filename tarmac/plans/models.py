@@ -141,7 +141,10 @@ def enriched_base(staging: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def with_departure_counts(rows: DataFrame) -> DataFrame:
-    """Add NumberOfSegments, the distinct departure codes of each id, to distinct enriched rows."""
+    """Add NumberOfSegments, the distinct departure codes of each id, to distinct enriched rows.
+
+    The rows may lack columns, other than UniqueId and DepartureAirportCode.
+    """
     # Deduplicated rows keep every (id, departure) pair, so the count can be
     # taken from them. Spark cannot reuse a shuffle whose input comes from a
     # generator, so rows that are not stored are parsed once per branch.
@@ -149,13 +152,9 @@ def with_departure_counts(rows: DataFrame) -> DataFrame:
         rows, ["UniqueId"], "DepartureAirportCode", "NumberOfSegments"
     ).withColumnRenamed("UniqueId", "_id")
     joined = rows.join(departures, rows["UniqueId"].eqNullSafe(departures["_id"]), "left")
-    return joined.select(
-        *STAGING_COLUMNS,
-        "OriginCountry",
-        "DestinationCountry",
-        F.coalesce(F.col("NumberOfSegments"), F.lit(0)).cast("bigint").alias("NumberOfSegments"),
-        "JourneyType",
-    )
+    counted = {"NumberOfSegments": F.coalesce(F.col("NumberOfSegments"), F.lit(0)).cast("bigint").alias("NumberOfSegments")}
+    order = [*STAGING_COLUMNS, "OriginCountry", "DestinationCountry", "NumberOfSegments", "JourneyType"]
+    return joined.select(*[counted.get(c, c) for c in order if c in counted or c in rows.columns])
 
 
 def per_country_bookings(enriched: DataFrame, country: str) -> DataFrame:
@@ -221,9 +220,15 @@ def segment_distribution(enriched: DataFrame) -> DataFrame:
 # -- jobs over a directory of raw tables --------------------------------------
 
 
-def enriched_from(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched rows with the departure count, which needs them twice: they are stored in between."""
-    return with_departure_counts(stored(enriched_base_from(spark, root), "enriched"))
+def enriched_from(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Enriched rows with the departure count, which needs them twice: they are stored in between.
+
+    Only the named columns (all if none is named) and those that the count needs are stored.
+    """
+    rows = enriched_base_from(spark, root)
+    if columns:
+        rows = rows.select("UniqueId", "DepartureAirportCode", *columns)
+    return with_departure_counts(stored(rows, "enriched"))
 
 
 def enriched_base_from(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +249,7 @@ def run_transactions_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_country_summary(spark: SparkSession, root: str) -> DataFrame:
-    return country_summary(enriched_from(spark, root))
+    return country_summary(enriched_from(spark, root, "OriginCountry", "JourneyType"))
 
 
 def run_origin_country_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +261,7 @@ def run_journey_type_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_segment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return segment_distribution(enriched_from(spark, root))
+    return segment_distribution(enriched_from(spark, root, "JourneyType"))
 
 
 # -- reference SQL (DuckDB) over tables registered as bookings and airports ---

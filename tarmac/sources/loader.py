@@ -21,13 +21,14 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tarmac.functions.json import LONG_INTEGER, is_long_integer, null_safe_size, unmarked, variant_kind
+from tarmac.functions.json import LONG_INTEGER, is_long_integer, null_safe_size, parse_json_array, unmarked, variant_kind
 from tarmac.functions.timestamps import DATETIME_PATTERNS, coerce_datetime, has_utc_word, starts_with_pattern, strip_utc
 from tarmac.operators.normalize import DATETIME_SHARE
 from tarmac.sources import landing
@@ -142,6 +143,7 @@ def column_profile(cells: DataFrame) -> DataFrame:
         big_int.alias("_big_int"),
         (kind.isin("DOUBLE", "FLOAT") | ((kind == "DECIMAL") & ~big_int)).alias("_fraction"),
         (kind == "STRING").alias("_string"),
+        (kind == "ARRAY").alias("_array"),
         ((kind == "DOUBLE") & F.isnan(F.try_variant_get(value, "$", "double"))).alias("_nan"),
         (has_utc & has_utc_word(text)).alias("_utc"),
         head.alias("_head"),
@@ -163,6 +165,7 @@ def column_profile(cells: DataFrame) -> DataFrame:
         F.count_if("_big_int").alias("n_big_int"),
         F.count_if("_fraction").alias("n_fraction"),
         F.count_if("_string").alias("n_string"),
+        F.count_if("_array").alias("n_array"),
         F.count_if("_nan").alias("n_nan"),
         # Fixed-width buffers only (no strings or arrays), so Spark can use its
         # hash aggregate instead of sorting every cell.
@@ -216,6 +219,7 @@ def column_profile(cells: DataFrame) -> DataFrame:
         "utc_flagged",
         is_datetime.alias("is_datetime"),
         data_type.alias("data_type"),
+        F.when(F.col("n_array") == 0, F.lit("none")).when(F.col("n_array") == non_null, F.lit("all")).otherwise(F.lit("some")).alias("arrays"),
     )
 
 
@@ -234,6 +238,12 @@ class ColumnSpec:
     paths: tuple[tuple[str, ...], ...]
     data_type: str
     utc_flagged: bool
+    arrays: str = "none"  # whether "all", "some" or "none" of the values are arrays
+
+    @property
+    def column_name(self) -> str:
+        """The flattened name; ``name`` may differ from it where two names differ only in case."""
+        return ".".join(self.paths[0])
 
 
 def _value_at(fields: Column, path: tuple[str, ...]) -> Column:
@@ -274,6 +284,16 @@ def _typed_columns(specs: list[ColumnSpec]) -> list[Column]:
     return [typed_column(F.col("fields"), s) for s in specs]
 
 
+@dataclass(frozen=True)
+class WrittenTable:
+    """A published table: its rows are those of ``file_id`` in ``folder``, which tables of equal columns share."""
+
+    table_name: str
+    folder: str
+    file_id: int
+    specs: tuple[ColumnSpec, ...]
+
+
 @dataclass
 class LoadedFiles:
     """Everything the loader learned about a set of file versions."""
@@ -283,6 +303,7 @@ class LoadedFiles:
     cells: DataFrame
     profile: DataFrame
     specs: dict[tuple[str, object], list[ColumnSpec]] = field(default_factory=dict)
+    written: list[WrittenTable] = field(default_factory=list)
 
 
 def materialize(spark: SparkSession, df: DataFrame, prefix: str) -> DataFrame:
@@ -332,10 +353,10 @@ def analyse(spark: SparkSession, lines: DataFrame, versions: DataFrame) -> Loade
 def collect_specs(profile: DataFrame) -> dict[tuple[str, object], list[ColumnSpec]]:
     """Bring the per-file column specs (one small row per file and column) to the driver."""
     specs: dict[tuple[str, object], list[ColumnSpec]] = {}
-    rows = profile.select(*VERSION, "column_name", "paths", "data_type", "utc_flagged").collect()
+    rows = profile.select(*VERSION, "column_name", "paths", "data_type", "utc_flagged", "arrays").collect()
     for r in rows:
         specs.setdefault((r.path, r.landed_at), []).append(
-            ColumnSpec(r.column_name, tuple(map(tuple, r.paths)), r.data_type, bool(r.utc_flagged))
+            ColumnSpec(r.column_name, tuple(map(tuple, r.paths)), r.data_type, bool(r.utc_flagged), r.arrays)
         )
     return {version: distinct_names(sorted(columns, key=lambda s: s.name)) for version, columns in specs.items()}
 
@@ -382,7 +403,7 @@ def write_tables(store: TableStore, loaded: LoadedFiles, targets: list[Target])
     jobs = [(specs, list(some)) for specs, own in alike.items() for some in batched(own, FILES_PER_WRITE)]
 
     def write(specs: tuple[ColumnSpec, ...], some: list[Target]) -> list[tuple]:
-        """(folder, target) for each written table, and a problem for each other target."""
+        """(written table, target) for each file that was written, and a problem for each other one."""
         ids = [file_ids[target[:2]] for target in some]
         records = loaded.records.where(F.col("file_id").isin(ids))
         rows = records.select(_as_map(F.col("record")).alias("fields"), F.col("file_id").alias(FILE_COLUMN))
@@ -392,14 +413,15 @@ def write_tables(store: TableStore, loaded: LoadedFiles, targets: list[Target])
             if len(some) == 1:
                 return [(*some[0][:2], str(error))]
             return [done for target in some for done in write(specs, [target])]
-        return [(f"{folder}/{FILE_COLUMN}={i}", target) for i, target in zip(ids, some, strict=True)]
+        return [(WrittenTable(target[2], folder, i, specs), target) for i, target in zip(ids, some, strict=True)]
 
     def publish(done: tuple) -> Target | None:
         if len(done) == 3:
             return done
-        folder, (path, landed_at, table) = done
+        table, (path, landed_at, name) = done
         try:
-            store.publish(folder, table)
+            store.publish(f"{table.folder}/{FILE_COLUMN}={table.file_id}", name)
+            loaded.written.append(table)
             return None
         except Exception as error:  # one bad table must not stop the others
             return path, landed_at, str(error)
@@ -409,6 +431,56 @@ def write_tables(store: TableStore, loaded: LoadedFiles, targets: list[Target])
         return [problem for problem in pool.map(publish, written) if problem]
 
 
+def table_values(spark: SparkSession, written: list[WrittenTable]) -> DataFrame:
+    """Every value that the stored tables hold, one row each, in the value column that fits its type.
+
+    Tables of equal columns lie in one folder and are read together, so the
+    plan grows with the number of distinct schemas, not of tables. In a column
+    that mixes arrays with text, values that read as a JSON array count as such.
+    """
+    together: dict[tuple[str, tuple[ColumnSpec, ...]], list[WrittenTable]] = {}
+    for table in written:
+        together.setdefault((table.folder, table.specs), []).append(table)
+    parts = [_values_of(spark, folder, specs, tables) for (folder, specs), tables in together.items()]
+    return reduce(DataFrame.unionAll, parts, spark.createDataFrame([], VALUE_SCHEMA))
+
+
+VALUE_SCHEMA = (
+    "table_name string, UniqueId string, column_name string, data_type string, text_value string, json_value string,"
+    " bigint_value bigint, double_value double, boolean_value boolean, time_value timestamp_ntz"
+)
+VALUE_COLUMNS = {"bigint": "bigint_value", "double": "double_value", "boolean": "boolean_value", "timestamp_ntz": "time_value"}
+
+
+def _values_of(spark: SparkSession, folder: str, specs: tuple[ColumnSpec, ...], tables: list[WrittenTable]) -> DataFrame:
+    def stored_value(spec: ColumnSpec) -> Column:
+        return F.col("`" + spec.name.replace("`", "``") + "`")
+
+    def cell(spec: ColumnSpec) -> Column:
+        value = stored_value(spec)
+        is_array = {"all": F.lit(True), "none": F.lit(False)}.get(spec.arrays, parse_json_array(value).isNotNull())
+        values = {
+            "text_value": F.when(~is_array, value) if spec.data_type == "string" else None,
+            "json_value": F.when(is_array, value) if spec.data_type == "string" else None,
+        } | {name: value if spec.data_type == kind else None for kind, name in VALUE_COLUMNS.items()}
+        kinds = {f.name: f.dataType for f in StructType.fromDDL(VALUE_SCHEMA)}
+        return F.struct(
+            F.lit(spec.column_name).alias("column_name"),
+            F.lit(spec.data_type).alias("data_type"),
+            *[(F.lit(None).cast(kinds[n]) if v is None else v).alias(n) for n, v in values.items()],
+            value.isNotNull().alias("held"),
+        )
+
+    names = spark.createDataFrame([(t.file_id, t.table_name) for t in tables], "_file long, table_name string")
+    own_id = next((stored_value(s).cast("string") for s in specs if s.column_name == "UniqueId"), F.lit(None).cast("string"))
+    rows = spark.read.parquet(folder).select(
+        F.col(FILE_COLUMN).cast("long").alias("_file"), own_id.alias("UniqueId"), F.explode(F.array(*map(cell, specs))).alias("cell")
+    )
+    return (
+        rows.where("cell.held").join(F.broadcast(names), "_file").select("table_name", "UniqueId", "cell.*").drop("held")
+    )
+
+
 def file_audit(status: DataFrame, names: DataFrame, profile: DataFrame) -> DataFrame:
     """One row per JSON file: table name, load status, rows and columns read and written, and why it was not loaded."""
     columns = profile.groupBy(*VERSION).agg(
@@ -425,7 +497,7 @@ def file_audit(status: DataFrame, names: DataFrame, profile: DataFrame) -> DataF
     )
     loaded = load_status == "loaded"
     reason = (
-        F.when(load_status == "collision", F.lit("another file gives the same table name"))
+        F.when(load_status == "collision", F.concat(F.lit("another file also gives table "), "table_name"))
         .when(load_status == "failed", F.concat(F.lit("no valid JSON"), F.coalesce(F.concat(F.lit(" at line "), "first_bad_line"), F.lit(""))))
         .when(load_status == "empty", F.lit("no records"))
     )
