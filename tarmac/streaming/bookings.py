@@ -8,18 +8,25 @@ Two ways of keeping results exact across restarts are used:
 
 * row-level outputs (deduplicated rows, alerts) use Spark's own state store
   and the exactly-once file sink;
-* aggregates that late rows may change at any time (distinct counts, the
-  country summary) are kept as per-batch partial results written under their
-  batch id. A replayed batch writes a new attempt and only a batch's newest
-  attempt is read, so nothing is counted twice; the published result is
-  recomputed from the partials after every batch, and no row is ever dropped
-  for arriving late.
+* aggregates that late rows may change at any time are kept as per-batch
+  partial results written under their batch id. A replayed batch writes a new
+  attempt and only a batch's newest attempt is read, so nothing is counted
+  twice, and no row is ever dropped for arriving late. Counts per hour and per
+  route are updated by key: a batch recomputes the groups that it touches, from
+  the partials of their buckets alone. The country summary depends on all rows
+  of an id wherever they lie and is rebuilt from all partials.
+
+A source whose known files have been replaced is streamed anew from its start.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -44,15 +51,42 @@ BOOKING_SCHEMA = ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
 
 
 # Version of the layout of stream state; state of another layout is never read.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
+# Parts that the groups of a keyed result are dealt to; a batch reads the parts it touches.
+KEY_BUCKETS = 64
 # New source files taken into one micro-batch. Published results are rebuilt once a
 # batch, so a backlog should make few batches.
 FILES_PER_BATCH = 1000
 
 
-def state_folder(spark: SparkSession, name: str, root: str) -> str:
-    """Progress and output folder of one streaming job over one source directory."""
-    return f"{shared_root(spark)}/streams-v{STATE_LAYOUT}/{name}-{source_key(root)}"
+def state_folder(spark: SparkSession, name: str, root: str, table: str = BOOKINGS) -> str:
+    """Progress and output folder of one streaming job over one source table.
+
+    New files continue the job's state. If a file that the job has seen changes
+    its size or time or is gone, its rows can't be taken back, and a new state begins.
+    """
+    base = f"{shared_root(spark)}/streams-v{STATE_LAYOUT}/{name}-{source_key(root)}"
+    listed = spark.read.format("binaryFile").load(table_path(root, table)).select("path", "length", "modificationTime")
+    now = {(r.path, r.length, r.modificationTime) for r in listed.collect()}
+    seen = _read_if_there(spark, f"{base}/files", "state int, path string, length bigint, modificationTime timestamp")
+    state = seen.agg(F.max("state").alias("state")).first().state
+    known = {tuple(r) for r in seen.where(F.col("state") == state).drop("state").collect()} if state is not None else set()
+    if state is None or not known <= now:
+        state, known = (0 if state is None else state + 1), set()
+    if now - known:
+        fresh = spark.createDataFrame([(state, *f) for f in now - known], seen.schema)
+        fresh.coalesce(1).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/state-{state}"
+
+
+def _read_if_there(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The Parquet rows in ``folder``, none if it has not been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -112,30 +146,75 @@ def run_stream_unknown_airport_alerts(spark: SparkSession, root: str) -> DataFra
 # -- aggregates kept as per-batch partials -------------------------------------
 
 
-def _write_partial(df: DataFrame, folder: str, batch_id: int) -> None:
+def _write_partial(df: DataFrame, folder: str, batch_id: int, kind: str = "partials", by: str | None = None) -> None:
     """Write a batch's partial into a new attempt folder; earlier attempts are left as they are."""
     attempt = f"{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{folder}/partials/batch={batch_id}/attempt={attempt}")
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(by) if by else writer).parquet(f"{folder}/{kind}/batch={batch_id}/attempt={attempt}")
+
+
+ATTEMPT = re.compile(r"/batch=(\d+)/attempt=([0-9a-f]+)/")
 
 
-def _partials(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The latest committed attempt of every batch's partial, with the partial's own columns.
+def _partials(spark: SparkSession, folder: str, schema, kind: str = "partials", only_batch: int | None = None) -> DataFrame:
+    """The latest attempt of every batch's partial (or of one batch's), with the partial's own columns.
 
     A batch replayed after a restart writes a second attempt; only the newest
-    one is read, so the batch counts once.
+    one is read, so the batch counts once. The choice is made from folder names.
     """
     empty = spark.createDataFrame([], schema)
     try:
-        stored = spark.read.parquet(f"{folder}/partials")
+        stored = spark.read.parquet(f"{folder}/{kind}")
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return empty
     if "attempt" not in stored.columns:
         return empty
-    stored = stored.withColumn("attempt", F.col("attempt").cast("string"))
-    latest = stored.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-    return stored.join(latest, ["batch", "attempt"], "left_semi").select(*empty.columns)
+    attempts = {(int(m[1]), m[2]) for m in map(ATTEMPT.search, stored.inputFiles()) if m}
+    newest = {batch: max(a for b, a in attempts if b == batch) for batch in {b for b, _ in attempts}}
+    replaced = [a for b, a in attempts if a != newest[b]]
+    if replaced:
+        stored = stored.where(~F.col("attempt").cast("string").isin(replaced))
+    if only_batch is not None:
+        stored = stored.where(F.col("batch") == only_batch)
+    return stored.select(*empty.columns)
+
+
+def update_by_key(
+    spark: SparkSession,
+    folder: str,
+    batch_id: int,
+    partial: DataFrame,
+    keys: list[str],
+    summarise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Take a batch's partial into a result with one row per ``keys``, and return the whole result.
+
+    Only groups that the batch touches are summarised again, and only the
+    buckets that hold them are read; all others are carried over from the
+    result of the batch before.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    dealt = partial.withColumn("bucket", bucket)
+    _write_partial(dealt.repartition("bucket"), folder, batch_id, by="bucket")
+    own = _partials(spark, folder, dealt.schema, only_batch=batch_id)
+    touched = own.select("bucket", *[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    history = _partials(spark, folder, dealt.schema).where(F.col("bucket").isin(buckets))
+    fresh = summarise(history.join(touched.drop("bucket"), same, "left_semi").select(*partial.columns))
+    before = _partials(spark, folder, fresh.schema, "results", batch_id - 1)
+    carried = before.join(touched.drop("bucket"), same, "left_anti")
+    _write_partial(carried.unionByName(fresh).coalesce(1), folder, batch_id, "results")
+    return _partials(spark, folder, fresh.schema, "results", batch_id)
+
+
+def latest_result(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The result of the last batch that ``update_by_key`` has taken in."""
+    stored = _partials(spark, folder, schema, "results")
+    last = max((int(m[1]) for m in map(ATTEMPT.search, stored.inputFiles()) if m), default=None)
+    return stored if last is None else _partials(spark, folder, schema, "results", last)
 
 
 HOURLY_PARTIAL = "window_start timestamp_ntz, UniqueId string, rows bigint"
@@ -161,11 +240,11 @@ def run_stream_hourly_bookings(spark: SparkSession, root: str) -> DataFrame:
         partial = timed.groupBy(hour_start.alias("window_start"), "UniqueId").agg(
             F.count(F.lit(1)).alias("rows")
         )
-        _write_partial(partial, folder, batch_id)
-        store.replace(hourly_from_partials(_partials(spark, folder, HOURLY_PARTIAL)), "hourly_bookings")
+        result = update_by_key(spark, folder, batch_id, partial, ["window_start"], hourly_from_partials)
+        store.replace(result, "hourly_bookings")
 
     run_to_end(booking_stream(spark, root).writeStream.foreachBatch(batch), folder)
-    return hourly_from_partials(_partials(spark, folder, HOURLY_PARTIAL))
+    return latest_result(spark, folder, hourly_from_partials(spark.createDataFrame([], HOURLY_PARTIAL)).schema)
 
 
 def run_stream_country_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -204,15 +283,15 @@ def run_stream_route_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = state_folder(spark, "route_counts", root)
     store = TableStore(spark, "tarmac_streams")
+    pair = ["OriginAirportCode", "DestinationAirportCode"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        pair = ["OriginAirportCode", "DestinationAirportCode", "UniqueId"]
         largest = F.max("NumberOfPassengers").alias("NumberOfPassengers")
-        _write_partial(stg_transactions(df).groupBy(*pair).agg(largest), folder, batch_id)
-        store.replace(route_counts(_partials(spark, folder, ROUTE_PARTIAL)), "route_counts")
+        partial = stg_transactions(df).groupBy(*pair, "UniqueId").agg(largest)
+        store.replace(update_by_key(spark, folder, batch_id, partial, pair, route_counts), "route_counts")
 
     run_to_end(booking_stream(spark, root).writeStream.foreachBatch(batch), folder)
-    return route_counts(_partials(spark, folder, ROUTE_PARTIAL))
+    return latest_result(spark, folder, route_counts(spark.createDataFrame([], ROUTE_PARTIAL)).schema)
 
 
 # The final results of the streaming jobs, stated over the whole table.

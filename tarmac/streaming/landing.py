@@ -59,7 +59,7 @@ def latest_audit(audits: DataFrame) -> DataFrame:
 
 def run_stream_landing_loads(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Load every JSON file version that has landed since the last run; return the audit of all versions."""
-    folder = state_folder(spark, "landing_loads", root)
+    folder = state_folder(spark, "landing_loads", root, LANDING_FILES)
     store = TableStore(spark, "tarmac_stream_inbox")
     table_name = landing.table_name_of(F.col("path"))
 

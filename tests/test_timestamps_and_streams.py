@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 import landing_oracle as ref
+from pyspark.sql import functions as F
 from tarmac.plans import cleaning
 from tarmac.sources.store import TableStore
 from tarmac.streaming import landing as streamed_landing
@@ -67,11 +68,11 @@ def stop_at_call(monkeypatch, module, name, number):
     """Let the given call of a module's function fail, and count the calls."""
     calls, original = [], getattr(module, name)
 
-    def counted(*args):
+    def counted(*args, **kwargs):
         calls.append(name)
         if len(calls) == number:
             raise Stopped
-        return original(*args)
+        return original(*args, **kwargs)
 
     monkeypatch.setattr(module, name, counted)
     return calls
@@ -141,3 +142,55 @@ def test_row_streams_over_part_files(spark, data_dir, tmp_path):
                      rows_of_duckdb(con, streamed.STREAM_HOURLY_BOOKINGS_SQL))
     assert_same_rows(rows_of_spark(streamed.run_stream_unknown_airport_alerts(spark, root)),
                      rows_of_duckdb(con, streamed.STREAM_UNKNOWN_AIRPORT_ALERTS_SQL))
+
+
+def test_keyed_results_over_batches_restarts_and_replaced_files(spark, data_dir, tmp_path, monkeypatch):
+    """Results stay right over many batches, a stop midway, new files and a replaced table."""
+    from compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
+    from tarmac.plans import analytics, checks
+    from tarmac.streaming import bookings as streamed
+
+    root = str(tmp_path / "raw")
+    spark.read.parquet(f"{data_dir}/sf0.001/airports.parquet").write.parquet(f"{root}/airports.parquet")
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/bookings.parquet")
+    rows.sample(0.5, seed=1).repartition(3).write.parquet(f"{root}/bookings.parquet")
+    original = streamed.booking_stream
+    monkeypatch.setattr(streamed, "booking_stream", lambda spark, root: original(spark, root, files_per_batch=1))
+    jobs = [
+        (streamed.run_stream_route_counts, analytics.ROUTE_COUNTS_SQL),
+        (streamed.run_stream_hourly_bookings, streamed.STREAM_HOURLY_BOOKINGS_SQL),
+        (streamed.run_stream_dedup_bookings, checks.DISTINCT_BOOKING_ROWS_SQL),
+    ]
+
+    def all_right():
+        con = duckdb_over(str(tmp_path / "none"))
+        for name in ("bookings", "airports"):
+            con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet/*.parquet')")
+        for job, sql in jobs:
+            assert_same_rows(rows_of_spark(job(spark, root)), rows_of_duckdb(con, sql))
+
+    with monkeypatch.context() as patch:
+        stop_at_call(patch, streamed, "_write_partial", 4)  # after the second batch's partial, before its result
+        with pytest.raises(Exception, match="Stopped"):
+            streamed.run_stream_route_counts(spark, root)
+    all_right()
+    rows.sample(0.3, seed=2).coalesce(1).write.mode("append").parquet(f"{root}/bookings.parquet")
+    all_right()
+    rows.sample(0.2, seed=3).repartition(2).write.mode("overwrite").parquet(f"{root}/bookings.parquet")
+    all_right()
+
+
+def test_a_batch_reads_only_the_groups_it_touches(spark, tmp_path):
+    from tarmac.streaming import bookings as streamed
+
+    folder, seen = str(tmp_path / "state"), []
+
+    def total(rows):
+        seen.append({r.k for r in rows.select("k").distinct().collect()})
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+
+    batches = [[("a", 1), ("b", 2), (None, 3)], [("b", 5)], [(None, 1), ("c", 1)]]
+    for n, rows in enumerate(batches):
+        result = streamed.update_by_key(spark, folder, n, spark.createDataFrame(rows, "k string, v long"), ["k"], total)
+    assert seen == [{"a", "b", None}, {"b"}, {None, "c"}]
+    assert {r.k: r.v for r in result.collect()} == {"a": 1, "b": 7, None: 4, "c": 1}
