@@ -76,9 +76,9 @@ def run_malformed_file_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return failing
 
 
-def _directory(spark: SparkSession, root: str, write: bool) -> loader.DirectoryLoad:
+def _directory(spark: SparkSession, root: str, write: bool, numbered: bool = False) -> loader.DirectoryLoad:
     store = TableStore(spark, "tarmac_inbox")
-    return loader.load_directory(spark, read_landing_files(spark, root), store, write=write)
+    return loader.load_directory(spark, read_landing_files(spark, root), store, write, numbered)
 
 
 def run_load_json_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +114,8 @@ def run_loaded_table_values(spark: SparkSession, root: str) -> DataFrame:
     return loader.table_values(spark, loaded.written)
 
 
-def _loaded_profile(spark: SparkSession, root: str):
-    result = _directory(spark, root, write=False)
+def _loaded_profile(spark: SparkSession, root: str, numbered: bool = False):
+    result = _directory(spark, root, write=False, numbered=numbered)
     keep = loader.loaded_versions(result.audit)
     return result, restrict(result.loaded.profile, keep), keep
 
@@ -154,7 +154,7 @@ def run_json_key_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def run_arrays_to_json(spark: SparkSession, root: str) -> DataFrame:
     """Every record of each column whose first non-null value is an array, as JSON text."""
-    result, profile, keep = _loaded_profile(spark, root)
+    result, profile, keep = _loaded_profile(spark, root, numbered=True)
     array_columns = profile.where(F.col("first_kind") == "ARRAY").select(*VERSION, "column_name")
     records = restrict(result.loaded.records, keep).select(*VERSION, "record_no")
     grid = records.join(array_columns, VERSION)
@@ -331,7 +331,7 @@ def run_landing_bookings_merge(spark: SparkSession, root: str) -> DataFrame:
     versions = loader.materialize(spark, versions, "pending")
     if versions.isEmpty() and store.exists("bookings_merged"):
         return store.read("bookings_merged")
-    result = loader.analyse(spark, lines, versions)
+    result = loader.analyse(spark, lines, versions, numbered=True)
     readable = result.parsed.status.where(F.col("status") == "ok").select(*VERSION)
     fresh = booking_candidates(restrict(result.records, readable))
     if store.exists("bookings_merged"):

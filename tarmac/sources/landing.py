@@ -14,7 +14,8 @@ Reading a version follows one rule for both layouts:
 
 Lines are parsed independently and in parallel. Content is assembled per
 version only for versions with two or more non-blank lines that are not all
-valid records, which is the only case where a multi-line document can exist;
+valid records and mostly no complete values, which is the only case where a
+multi-line document can exist;
 such a document is one value and cannot be split, as with Spark's own
 multi-line JSON reader. Records are numbered in file order with a blocked
 prefix sum, so no version's lines are sorted in a single task.
@@ -34,6 +35,8 @@ from tarmac.sources.tables import bounded_broadcast, keep_last_repeated_key
 VERSION = ["path", "landed_at"]
 # Lines per block when numbering records in file order.
 NUMBERING_BLOCK = 8192
+# More records than one line can hold: a VARIANT's size limit leaves room for fewer.
+RECORDS_PER_LINE = 1 << 25
 # Largest number of file versions a lookup table may hold and still be broadcast.
 VERSION_BROADCAST_LIMIT = 1_000_000
 
@@ -103,8 +106,13 @@ def _records_of(value: Column) -> Column:
     return F.when(kind == "OBJECT", F.array(value)).when(kind == "ARRAY", elements)
 
 
+def _holds_nested_object(value: Column) -> Column:
+    """Whether a VARIANT may hold an object within an object; never false if it does."""
+    return F.coalesce(F.schema_of_variant(value).rlike("(?s)OBJECT<.*OBJECT<"), F.lit(False))
+
+
 def line_facts(lines: DataFrame) -> DataFrame:
-    """Per line: blank, parsed value, kind, whether it is a valid record line, and whether it holds a quote."""
+    """Per line: blank, parsed value, kind, whether it is a valid record line, and whether it holds quotes or nested objects."""
     value = parse_json_value(mark_long_integers(F.col("text")))
     kind = variant_kind(F.col("value"))
     elements = F.try_variant_get(F.col("value"), "$", "array<variant>")
@@ -115,6 +123,7 @@ def line_facts(lines: DataFrame) -> DataFrame:
         *VERSION,
         "line_no",
         "value",
+        _holds_nested_object(F.col("value")).alias("nested"),
         # Record lines hold objects or arrays of objects, so one of their
         # records has a key exactly when the text holds a quote.
         F.col("text").contains('"').alias("has_quote"),
@@ -145,10 +154,12 @@ class ParsedFiles:
     NULL), ``status`` ('ok', 'empty', 'error'), ``records``, plus the
     per-layout views used by the single-layout readers: ``lines_ok``,
     ``lines_records``, ``document_ok``, ``document_records``, and
-    ``first_bad_line`` and ``n_lines``.
+    ``first_bad_line``, ``n_lines`` and ``nested`` (false if no record holds
+    an object within an object).
 
     ``records`` has one row per record of each readable version:
-    (path, landed_at, record_no from 1, record VARIANT).
+    (path, landed_at, record_no, record VARIANT). Numbered records count from
+    1; others also carry ``file_id``, and their record_no only keeps file order.
     """
 
     status: DataFrame
@@ -159,15 +170,25 @@ def _keep(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame] | None = None) -> ParsedFiles:
+def file_id() -> Column:
+    """A number that stands for a file version in folder names."""
+    return F.xxhash64(*VERSION)
+
+
+def parse_versions(
+    lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame] | None = None, numbered: bool = True
+) -> ParsedFiles:
     """Parse every version present in ``lines`` under the document-or-lines rule.
 
     ``stage`` may store intermediate results (the parsed lines, assembled
     documents and the status) so that later steps read them instead of
     parsing the text again; without it everything stays one lazy plan.
+    Numbering records costs a shuffle of them all; without ``numbered`` they
+    are read where their lines are stored, and the stored lines must then have
+    a ``file_id``.
     """
     keep_last_repeated_key(lines.sparkSession)
-    stage = stage or _keep
+    staged, stage = stage is not None, stage or _keep
     facts = stage(line_facts(lines), "lines")
     line_records = _records_of(F.col("value"))
     n_rec = F.coalesce(null_safe_size(line_records), F.lit(0))
@@ -185,18 +206,23 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
         F.max(F.when(~F.col("blank"), F.col("kind_code"))).alias("single_kind_code"),
         F.max(F.when(~F.col("blank"), n_rec)).cast("bigint").alias("single_records"),
         F.max(F.when(~F.col("blank"), n_keyed)).cast("bigint").alias("single_keyed"),
-        F.min_by(F.coalesce("kind_code", F.lit(0)), F.when(~F.col("blank"), F.col("line_no"))).alias("first_kind_code"),
+        F.count_if(F.col("kind_code").isNotNull()).alias("n_values"),
+        F.coalesce(F.bool_or("nested"), F.lit(False)).alias("nested_lines"),
     )
+    per_version = stage(per_version, "versions")
 
     # Multi-line versions that are not valid JSON Lines: try them as one document,
-    # unless the first line is a complete value. Then more text follows a value and
-    # no document can come of it, so a large file of lines is never assembled.
-    not_lines = (F.col("n_nonblank") >= 2) & ~F.col("lines_ok") & (F.col("first_kind_code") == 0)
+    # unless more than every other line is a complete value. Two of them then follow
+    # each other with no comma between, which no document allows, so a large file of
+    # lines with a few broken ones is never assembled.
+    follow = F.col("n_values") * 2 > F.col("n_nonblank") + 1
+    not_lines = (F.col("n_nonblank") >= 2) & ~F.col("lines_ok") & ~follow
     candidates = per_version.where(not_lines).select(*VERSION)
+    no_documents = staged and candidates.isEmpty()
     # Joins against lists derived from the parse are left to AQE, which sees
     # their measured size at runtime; a count here would parse every line twice.
     assembled = (
-        lines.join(candidates, VERSION, "left_semi")
+        (lines.where(F.lit(False)) if no_documents else lines.join(candidates, VERSION, "left_semi"))
         .groupBy(*VERSION)
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
         .select(*VERSION, mark_long_integers(F.concat_ws("\n", F.transform("_lines", lambda x: x["text"]))).alias("text"))
@@ -208,13 +234,14 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
             F.coalesce("elements", _records_of(F.col("doc"))).alias("recs"),
         )
     )
-    assembled = stage(assembled, "documents")
+    assembled = assembled if no_documents else stage(assembled, "documents")
     d_rec, d_keyed = _record_counts(F.col("recs"))
     documents = assembled.select(
         *VERSION,
         "doc_kind",
         d_rec.cast("bigint").alias("doc_records"),
         d_keyed.cast("bigint").alias("doc_keyed"),
+        F.exists("recs", _holds_nested_object).alias("nested_document"),
     )
 
     # The kind is aggregated as a number so the per-version aggregate keeps
@@ -251,20 +278,24 @@ def parse_versions(lines: DataFrame, stage: Callable[[DataFrame, str], DataFrame
         F.when(document_ok & doc_kind.isin("OBJECT", "ARRAY"), document_records).alias("document_records"),
         "first_bad_line",
         "n_lines",
+        (F.col("nested_lines") | F.coalesce("nested_document", F.lit(False))).alias("nested"),
         ((F.col("n_nonblank") >= 2) & F.col("doc_kind").isNotNull()).alias("from_document"),
     )
     status = stage(status, "status")
 
     # Records of versions read line by line (including single-line documents).
     readable_lines = status.where((F.col("status") != "error") & ((F.col("layout") == "lines") | _single_line_document()))
-    from_lines = _number_line_records(facts.join(readable_lines.select(*VERSION), VERSION, "left_semi"))
+    readable_facts = facts.join(readable_lines.select(*VERSION), VERSION, "left_semi")
+    from_lines = _number_line_records(readable_facts) if numbered else _ordered_line_records(readable_facts)
     multi_docs = status.where((F.col("status") != "error") & (F.col("layout") == "document") & ~_single_line_document())
     from_docs = (
         assembled.join(multi_docs.select(*VERSION), VERSION, "left_semi")
         .select(*VERSION, F.posexplode("recs").alias("_idx", "record"))
         .select(*VERSION, (F.col("_idx") + 1).cast("bigint").alias("record_no"), "record")
     )
-    return ParsedFiles(status.drop("from_document"), from_lines.unionByName(from_docs))
+    from_docs = from_docs if numbered else from_docs.withColumn("file_id", file_id())
+    records = from_lines if no_documents else from_lines.unionByName(from_docs)
+    return ParsedFiles(status.drop("from_document"), records)
 
 
 def _single_line_document() -> Column:
@@ -272,6 +303,14 @@ def _single_line_document() -> Column:
     return (F.col("layout") == "document") & ~F.col("from_document")
 
 
+def _ordered_line_records(facts: DataFrame) -> DataFrame:
+    """Each line's records with a number that grows in file order (line, then element) but leaves gaps."""
+    exploded = facts.where(~F.col("blank")).select(
+        *VERSION, "file_id", "line_no", F.posexplode(_records_of(F.col("value"))).alias("_idx", "record")
+    )
+    return exploded.select(*VERSION, (F.col("line_no") * RECORDS_PER_LINE + F.col("_idx")).alias("record_no"), "record", "file_id")
+
+
 def _number_line_records(facts: DataFrame) -> DataFrame:
     """Explode each line's records and number them in file order (line, then element).
 

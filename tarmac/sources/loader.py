@@ -19,6 +19,7 @@ driver, where it becomes the projection for each file's table.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -42,8 +43,8 @@ WRITE_THREADS = 8
 FILES_PER_WRITE = 1000
 # Names the file that a written row belongs to; it is part of the folder's name, not of the table.
 FILE_COLUMN = "_loaded_file"
-# Consecutive records of one file stored and written together by one task.
-RECORDS_PER_CHUNK = 16_384
+# Consecutive rows of one file stored and written together by one task.
+ROWS_PER_CHUNK = 4096
 
 
 def _as_map(value: Column) -> Column:
@@ -254,34 +255,42 @@ def _value_at(fields: Column, path: tuple[str, ...]) -> Column:
     return value
 
 
-def typed_column(fields: Column, spec: ColumnSpec) -> Column:
-    """One flattened, cleaned and typed column of a file's table."""
-    value = F.coalesce(*(_value_at(fields, path) for path in spec.paths))
-    kind = variant_kind(value)
-    text = leaf_text(value)
-    if spec.utc_flagged:
-        text = F.when(kind == "STRING", strip_utc(text)).otherwise(text)
-    if spec.data_type == "boolean":
-        out = F.try_variant_get(value, "$", "boolean")
-    elif spec.data_type == "bigint":
-        out = F.try_variant_get(value, "$", "bigint")
-    elif spec.data_type == "double":
-        number = F.try_variant_get(value, "$", "double")
-        out = F.nanvl(number, F.lit(None).cast("double"))
-    elif spec.data_type == "timestamp_ntz":
-        out = coerce_datetime(text)
-    else:
-        out = text
-    return out.alias(spec.name)
+def typed_table(records: DataFrame, specs: Sequence[ColumnSpec], *keep: str) -> DataFrame:
+    """Rows of a file's table, in the order of ``specs``, with the columns ``keep`` of its records.
+
+    Value, text and cleaned text are columns of their own, one step after the
+    other: each is computed once, however often the next step uses it, and
+    plans stay small for tables of many columns.
+    """
 
+    def step(df: DataFrame, column: Callable[[int, ColumnSpec], Column]) -> DataFrame:
+        return df.select(*keep, *[column(i, spec).alias(f"_{i}") for i, spec in enumerate(specs)])
 
-def typed_table(records: DataFrame, specs: list[ColumnSpec]) -> DataFrame:
-    """Rows of a file's table, in the order of ``specs``."""
-    return records.select(_as_map(F.col("record")).alias("fields")).select(*_typed_columns(specs))
+    def as_text(spec: ColumnSpec) -> bool:
+        return spec.data_type in {"string", "timestamp_ntz"}
 
+    def value(i: int, spec: ColumnSpec) -> Column:
+        return F.coalesce(*(_value_at(F.col("_fields"), path) for path in spec.paths))
 
-def _typed_columns(specs: list[ColumnSpec]) -> list[Column]:
-    return [typed_column(F.col("fields"), s) for s in specs]
+    def plain(i: int, spec: ColumnSpec) -> Column:
+        """Numbers and booleans as such, all else as text beside a mark for strings that may hold UTC."""
+        value = F.col(f"_{i}")
+        if as_text(spec):
+            text = leaf_text(value)
+            return F.struct(text.alias("text"), (variant_kind(value) == "STRING").alias("string")) if spec.utc_flagged else text
+        number = F.try_variant_get(value, "$", spec.data_type)
+        return F.nanvl(number, F.lit(None).cast("double")) if spec.data_type == "double" else number
+
+    def cleaned(i: int, spec: ColumnSpec) -> Column:
+        value = F.col(f"_{i}")
+        if not (as_text(spec) and spec.utc_flagged):
+            return value
+        return F.when(value["string"], strip_utc(value["text"])).otherwise(value["text"])
+
+    rows = records.select(*keep, _as_map(F.col("record")).alias("_fields"))
+    rows = step(step(step(rows, value), plain), cleaned)
+    typed = [coerce_datetime(F.col(f"_{i}")) if s.data_type == "timestamp_ntz" else F.col(f"_{i}") for i, s in enumerate(specs)]
+    return rows.select(*[column.alias(spec.name) for column, spec in zip(typed, specs, strict=True)], *keep)
 
 
 @dataclass(frozen=True)
@@ -311,43 +320,40 @@ def materialize(spark: SparkSession, df: DataFrame, prefix: str) -> DataFrame:
     return spread(stored(df, prefix))
 
 
-def store_records(spark: SparkSession, records: DataFrame) -> DataFrame:
-    """Store records partitioned by file, each file cut into chunks of consecutive records.
+def store_by_file(df: DataFrame) -> DataFrame:
+    """Store rows partitioned by file, so that reading one file back prunes to its folder."""
+    folder = fresh_folder(shared_root(df.sparkSession) + "/loader", "rows")
+    df.withColumn("file_id", landing.file_id()).write.partitionBy("file_id").mode("errorifexists").parquet(folder)
+    schema = StructType([*df.schema.fields, StructField("file_id", LongType())])
+    return df.sparkSession.read.schema(schema).parquet(folder)
+
 
-    Reading one file back prunes to its folder, and a large file keeps one
-    task per chunk instead of landing in a single task; small files stay in
-    one chunk, so the number of stored files follows the data, not the
-    number of tasks times the number of files.
+def by_chunk(df: DataFrame, position: str) -> DataFrame:
+    """Rows dealt out by file and by chunk of consecutive rows.
+
+    A large file keeps one task per chunk instead of landing in a single task;
+    small files stay in one chunk, so the number of stored files follows the
+    data, not the number of tasks times the number of files.
     """
-    folder = fresh_folder(shared_root(spark) + "/loader", "records")
-    (
-        records.withColumn("file_id", F.xxhash64(*VERSION))
-        .withColumn("_chunk", F.floor(F.col("record_no") / F.lit(RECORDS_PER_CHUNK)))
-        .repartition("file_id", "_chunk")
-        .drop("_chunk")
-        .write.partitionBy("file_id")
-        .mode("errorifexists")
-        .parquet(folder)
-    )
-    schema = StructType([*records.schema.fields, StructField("file_id", LongType())])
-    return spark.read.schema(schema).parquet(folder)
+    return df.repartition(*VERSION, F.floor(F.col(position) / F.lit(ROWS_PER_CHUNK)))
 
 
-def spread_records(records: DataFrame) -> DataFrame:
-    """Stored records for whole-set work (profiling), spread over the cores when few."""
-    return spread(records)
+def analyse(spark: SparkSession, lines: DataFrame, versions: DataFrame, numbered: bool = False) -> LoadedFiles:
+    """Parse, flatten and profile the given file versions; keep records of readable ones.
 
+    ``numbered`` records count from 1 within their file.
+    """
 
-def analyse(spark: SparkSession, lines: DataFrame, versions: DataFrame) -> LoadedFiles:
-    """Parse, flatten and profile the given file versions; keep records of readable ones."""
-    parsed = landing.parse_versions(
-        landing.lines_of(lines, versions), stage=lambda df, name: materialize(spark, df, name)
-    )
-    status = parsed.status
-    records = store_records(spark, parsed.records)
-    cells = leaves(spread_records(records))
-    profile = materialize(spark, column_profile(cells), "profile")
-    return LoadedFiles(ParsedFiles(status, records), records, cells, profile)
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return store_by_file(df) if name == "lines" else stored(df, name)
+
+    # Lines are dealt out as text, so that parsing is spread as evenly as the stored rows.
+    parsed = landing.parse_versions(by_chunk(landing.lines_of(lines, versions), "line_no"), stage, numbered)
+    records = store_by_file(by_chunk(parsed.records, "record_no")) if numbered else parsed.records
+    flat = parsed.status.where("nested").isEmpty()
+    cells = leaves(records, 1 if flat else None)
+    profile = stored(column_profile(cells), "profile")
+    return LoadedFiles(ParsedFiles(parsed.status, records), records, cells, profile)
 
 
 def collect_specs(profile: DataFrame) -> dict[tuple[str, object], list[ColumnSpec]]:
@@ -405,10 +411,9 @@ def write_tables(store: TableStore, loaded: LoadedFiles, targets: list[Target])
     def write(specs: tuple[ColumnSpec, ...], some: list[Target]) -> list[tuple]:
         """(written table, target) for each file that was written, and a problem for each other one."""
         ids = [file_ids[target[:2]] for target in some]
-        records = loaded.records.where(F.col("file_id").isin(ids))
-        rows = records.select(_as_map(F.col("record")).alias("fields"), F.col("file_id").alias(FILE_COLUMN))
+        records = loaded.records.where(F.col("file_id").isin(ids)).withColumnRenamed("file_id", FILE_COLUMN)
         try:
-            folder = store.write(rows.select(*_typed_columns(list(specs)), FILE_COLUMN), "loads", FILE_COLUMN)
+            folder = store.write(typed_table(records, specs, FILE_COLUMN), "loads", FILE_COLUMN)
         except Exception as error:
             if len(some) == 1:
                 return [(*some[0][:2], str(error))]
@@ -532,17 +537,16 @@ class DirectoryLoad:
     loaded: LoadedFiles
 
 
-def load_directory(spark: SparkSession, lines: DataFrame, store: TableStore, write: bool = True) -> DirectoryLoad:
+def load_directory(spark: SparkSession, lines: DataFrame, store: TableStore, write: bool = True, numbered: bool = False) -> DirectoryLoad:
     """Load every current JSON file of the inbox into its own table and audit each file.
 
     Files that fail, hold no records or share a table name with another file
     are reported and leave their earlier table untouched.
     """
     lines = spread(lines)
-    files = landing.json_manifest(lines)
-    names = landing.table_name_map(files)
-    loaded = analyse(spark, lines, files)
-    audit = materialize(spark, file_audit(loaded.parsed.status, names, loaded.profile), "audit")
+    names = stored(landing.table_name_map(landing.json_manifest(lines)), "names")
+    loaded = analyse(spark, lines, names, numbered)
+    audit = stored(file_audit(loaded.parsed.status, names, loaded.profile), "audit")
     if write:
         loaded.specs = collect_specs(loaded.profile)
         targets = [

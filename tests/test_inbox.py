@@ -59,6 +59,8 @@ def test_made_up_layouts_agree(spark):
         "in/d.json": ["{", '"x": 1', "}", "{", '"x": 2', "}"],
         "in/e.json": ["{}"],
         "in/f.json": ['{"x": 1}', '{"x": '],
+        "in/g.json": ['{"x": ', '{"x": 1}', '{"x": 2}', '{"x": 3}'],
+        "in/h.json": ["[", '{"x": 1}', ",", '{"x": 2}', "]"],
     }
     rows = [(p, i + 1, t) for p, ls in files.items() for i, t in enumerate(ls)]
     lines = spark.createDataFrame(rows, "path string, line_no long, text string").selectExpr(
@@ -71,6 +73,8 @@ def test_made_up_layouts_agree(spark):
         "in/d.json": (None, "error", None),
         "in/e.json": ("document", "empty", 1),
         "in/f.json": (None, "error", None),
+        "in/g.json": (None, "error", None),
+        "in/h.json": ("document", "ok", 2),
     }
 
 
