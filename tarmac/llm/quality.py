@@ -1,9 +1,9 @@
 """Document quality from random-indexing word vectors and a small network.
 
 Every word gets a fixed random index vector; a word's own vector is the sum of
-the index vectors that it stands next to in a sample of documents. Words that
-the sample lacks are read by their shape (capitals, digits, marks), which has a
-vector of the same making. A document is the average of its words' vectors, and
+the index vectors that it stands next to in all documents. Words that are not
+among the most frequent ones are read by their shape (capitals, digits, marks),
+which has a vector of the same making. A document is the average of its words' vectors, and
 a two-layer network with a calibrated temperature turns it into a probability.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from operator import eq
 
@@ -22,9 +23,12 @@ from tarmac.llm.labelled import fold, labelled_texts
 from tarmac.llm.shared import map_rows, text_bytes
 from tarmac.sources.tables import read_table
 
-SAMPLE_ROWS = 8000  # labelled documents that vectors and network are fitted on
+SAMPLE_ROWS = 8000  # labelled documents that the network is fitted on
 KNOWN_WORDS = 20_000
 DIMENSIONS = 48
+SIGNS = 6  # entries of an index vector that are not zero
+COUNTED_AT_ONCE = 200_000  # different words that a task counts before it passes them on
+WORDS_AT_ONCE = 200_000
 HIDDEN = 24
 REPEATED_WORD, REPEATED_LINE = b" again", b" line again"  # count as words of their own
 RUNS = re.compile(rb"([A-Z])[A-Z]+|([a-z])[a-z]+|(0)0+|([^A-Za-z0])\4+")
@@ -75,19 +79,26 @@ def document_vector(text: bytes, vocabulary: Vocabulary, vectors: np.ndarray) ->
     return pooled / len(words)
 
 
-def frequent_units(sample: DataFrame, most: int) -> list[bytes]:
-    """The sample's most frequent words and word shapes."""
+def frequent_units(docs: DataFrame, most: int) -> list[bytes]:
+    """The most frequent words and word shapes of all documents."""
+
+    def totals(counts: Counter[bytes]) -> Iterator[tuple]:
+        shapes: Counter[bytes] = Counter()
+        for word, count in counts.items():
+            shapes[shape(word)] += count
+        yield from counts.items()
+        yield from shapes.items()
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
+        counts: Counter[bytes] = Counter()
         for (text,) in source:
-            counts: dict[bytes, int] = {}
-            for word in text.split():
-                counts[word] = counts.get(word, 0) + 1
-            for word, count in counts.items():
-                yield word, count
-                yield shape(word), count
-
-    counts = map_rows(sample.select("text"), "unit binary, times long", rows, 10_000)
+            counts.update(text.split())
+            if len(counts) > COUNTED_AT_ONCE:
+                yield from totals(counts)
+                counts = Counter()
+        yield from totals(counts)
+
+    counts = map_rows(docs.select(text_bytes()), "unit binary, times long", rows, 10_000)
     top = counts.groupBy("unit").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "unit").limit(most)
     found = {bytes(r.unit) for r in top.collect()} | {REPEATED_WORD, REPEATED_LINE}
     return sorted(found)
@@ -98,28 +109,65 @@ def index_vectors(units: list[bytes]) -> np.ndarray:
     out = np.zeros((len(units) + 1, DIMENSIONS), np.float32)
     for row, unit in enumerate(units):
         random = np.random.default_rng(zlib.crc32(unit))
-        out[row, random.choice(DIMENSIONS, 6, replace=False)] = random.choice((-1.0, 1.0), 6)
+        out[row, random.choice(DIMENSIONS, SIGNS, replace=False)] = random.choice((-1.0, 1.0), SIGNS)
     return out
 
 
-def word_vectors(sample: DataFrame, units: list[bytes]) -> np.ndarray:
-    """Each unit's index vector plus the normalised sum of those next to it."""
+def neighbour_sums(units: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """For every row of ``index``, the sum of the index vectors next to it in a sequence of row numbers."""
+    places = np.argsort(index == 0, axis=1, kind="stable")[:, :SIGNS]
+    signs = np.take_along_axis(index, places, axis=1)
+    sums = np.zeros(index.size)
+    for at in range(0, len(units) - 1, WORDS_AT_ONCE):
+        part = units[at : at + WORDS_AT_ONCE + 1]
+        for unit, beside in ((part[1:], part[:-1]), (part[:-1], part[1:])):
+            cells = unit[:, None] * DIMENSIONS + places[beside]
+            sums += np.bincount(cells.ravel(), signs[beside].ravel(), index.size)
+    return sums.reshape(index.shape)
+
+
+def word_vectors(docs: DataFrame, units: list[bytes]) -> np.ndarray:
+    """Each unit's index vector plus the normalised sum of those next to it in all documents.
+
+    A task sends one row of sums per unit that it met, and these are added up
+    by unit, so only one row per unit reaches the driver.
+    """
     index = index_vectors(units)
+    between = len(index)  # a row without a vector of its own parts the documents
+    parted = np.vstack([index, np.zeros_like(index[:1])])
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
-        vocabulary, sums = Vocabulary(units), np.zeros_like(index)
+        vocabulary, sums = Vocabulary(units), np.zeros(parted.shape)
+        held, size = [], 0
         for (text,) in source:
             words = text.split()
-            own = np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words))
-            shapes = np.fromiter((vocabulary[shape(w)] for w in words), np.int64, len(words))
-            for units_ in (own, shapes):
-                np.add.at(sums, units_[1:], index[own[:-1]])
-                np.add.at(sums, units_[:-1], index[own[1:]])
-        yield (sums.tobytes(),)
-
-    total = sum(np.frombuffer(r.sums, np.float32) for r in map_rows(sample.select("text"), "sums binary", rows).collect())
-    total = np.reshape(total, index.shape)
-    return index + total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6) * np.sqrt(6)
+            held += [np.fromiter(map(vocabulary.__getitem__, words), np.int64, len(words)), np.array([between])]
+            size += len(words)
+            if size > WORDS_AT_ONCE:
+                sums += neighbour_sums(np.concatenate(held), parted)
+                held, size = [], 0
+        if held:
+            sums += neighbour_sums(np.concatenate(held), parted)
+        for unit in np.flatnonzero(sums[:between].any(axis=1)).tolist():
+            yield unit, sums[unit].astype(np.int64).tobytes()
+
+    def added(source: Iterator[tuple]) -> Iterator[tuple]:
+        sums: dict[int, np.ndarray] = {}  # at most one entry per unit
+        for unit, part in source:
+            sums[unit] = sums.get(unit, 0) + np.frombuffer(part, np.int64)
+        for unit, total in sums.items():
+            yield unit, total.tobytes()
+
+    schema = "unit int, sums binary"
+    parts = map_rows(docs.select(text_bytes()), schema, rows)
+    total = np.zeros(index.shape)
+    for row in map_rows(parts.repartition("unit"), schema, added).collect():
+        total[row.unit] = np.frombuffer(row.sums, np.int64)
+    rows_of = {unit: i for i, unit in enumerate(units)}
+    for unit, row in rows_of.items():
+        if not unit.startswith(b" ") and shape(unit) in rows_of:
+            total[rows_of[shape(unit)]] += total[row]
+    return index + total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6) * np.sqrt(SIGNS)
 
 
 class Network:
@@ -181,8 +229,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     share = sample.agg(F.avg("label").alias("share")).first().share
     if share is None or share in (0.0, 1.0):
         return docs.select("doc_id", F.lit(0.5 if share is None else float(share)).alias("score"))
-    units = frequent_units(sample, KNOWN_WORDS)
-    vectors = word_vectors(sample, units).astype(np.float32)
+    units = frequent_units(docs, KNOWN_WORDS)
+    vectors = word_vectors(docs, units).astype(np.float32)
 
     def pooled(source: Iterator[tuple]) -> Iterator[tuple]:
         vocabulary = Vocabulary(units)
