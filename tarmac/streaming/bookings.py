@@ -13,8 +13,8 @@ Two ways of keeping results exact across restarts are used:
   attempt and only a batch's newest attempt is read, so nothing is counted
   twice, and no row is ever dropped for arriving late. Counts per hour and per
   route are updated by key: a batch recomputes the groups that it touches, from
-  the partials of their buckets alone. The country summary depends on all rows
-  of an id wherever they lie and is rebuilt from all partials.
+  the partials of their buckets alone. The country summary is kept as sums per
+  country, which a batch corrects by what its booking ids gave before and give now.
 
 A source whose known files have been replaced is streamed anew from its start.
 """
@@ -29,12 +29,13 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.aggregates import distinct_count_per_key
 from tarmac.functions.timestamps import parse_booking_time
 from tarmac.plans.analytics import route_counts
-from tarmac.plans.models import country_summary, enriched_base, stg_locations, stg_transactions, with_departure_counts
+from tarmac.plans.models import enriched_base, stg_locations, stg_transactions
 from tarmac.sources.store import TableStore
 from tarmac.sources.tables import (
     BOOKING_COLUMNS,
@@ -51,7 +52,7 @@ BOOKING_SCHEMA = ", ".join(f"{c} string" for c in BOOKING_COLUMNS)
 
 
 # Version of the layout of stream state; state of another layout is never read.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 # Parts that the groups of a keyed result are dealt to; a batch reads the parts it touches.
 KEY_BUCKETS = 64
 # New source files taken into one micro-batch. Published results are rebuilt once a
@@ -181,6 +182,23 @@ def _partials(spark: SparkSession, folder: str, schema, kind: str = "partials",
     return stored.select(*empty.columns)
 
 
+def take_in(spark: SparkSession, folder: str, batch_id: int, partial: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, Column]:
+    """Store a batch's partial and return the groups it touches, all their partials, and how the two are matched.
+
+    Only the buckets that hold these groups are read.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    dealt = partial.withColumn("bucket", bucket)
+    _write_partial(dealt.repartition("bucket"), folder, batch_id, by="bucket")
+    own = _partials(spark, folder, dealt.schema, only_batch=batch_id)
+    touched = own.select("bucket", *[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+    history = _partials(spark, folder, dealt.schema).where(F.col("bucket").isin(buckets))
+    touched = touched.drop("bucket")
+    return touched, history.join(touched, same, "left_semi").select(*partial.columns), same
+
+
 def update_by_key(
     spark: SparkSession,
     folder: str,
@@ -191,21 +209,13 @@ def update_by_key(
 ) -> DataFrame:
     """Take a batch's partial into a result with one row per ``keys``, and return the whole result.
 
-    Only groups that the batch touches are summarised again, and only the
-    buckets that hold them are read; all others are carried over from the
-    result of the batch before.
+    Only groups that the batch touches are summarised again; all others are
+    carried over from the result of the batch before.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
-    dealt = partial.withColumn("bucket", bucket)
-    _write_partial(dealt.repartition("bucket"), folder, batch_id, by="bucket")
-    own = _partials(spark, folder, dealt.schema, only_batch=batch_id)
-    touched = own.select("bucket", *[F.col(k).alias(f"_{k}") for k in keys]).distinct()
-    buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
-    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
-    history = _partials(spark, folder, dealt.schema).where(F.col("bucket").isin(buckets))
-    fresh = summarise(history.join(touched.drop("bucket"), same, "left_semi").select(*partial.columns))
+    touched, history, same = take_in(spark, folder, batch_id, partial, keys)
+    fresh = summarise(history)
     before = _partials(spark, folder, fresh.schema, "results", batch_id - 1)
-    carried = before.join(touched.drop("bucket"), same, "left_anti")
+    carried = before.join(touched, same, "left_anti")
     _write_partial(carried.unionByName(fresh).coalesce(1), folder, batch_id, "results")
     return _partials(spark, folder, fresh.schema, "results", batch_id)
 
@@ -247,29 +257,76 @@ def run_stream_hourly_bookings(spark: SparkSession, root: str) -> DataFrame:
     return latest_result(spark, folder, hourly_from_partials(spark.createDataFrame([], HOURLY_PARTIAL)).schema)
 
 
+COUNTRY_SUMS = ["bookings", "domestic", "international", "segment_sum", "n_rows"]
+
+
+def country_changes(counts: DataFrame, batch_id: int) -> DataFrame:
+    """Per origin country, how its sums change when ``batch_id`` arrives.
+
+    ``counts`` has every row count of the batch's booking ids, with the batch
+    that it came in. An id's share in the sums is taken with all its rows, less
+    what it was with those of earlier batches: one more departure airport
+    changes the segments of all rows that the id has.
+    """
+    earlier = F.when(F.col("since") < batch_id, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1)))
+    rows = counts.withColumn("sign", F.explode(earlier))
+    departures = distinct_count_per_key(rows, ["sign", "UniqueId"], "DepartureAirportCode", "departures").select(
+        F.col("sign").alias("_sign"), F.col("UniqueId").alias("_id"), "departures"
+    )
+    per_id = rows.groupBy("sign", "OriginCountry", "UniqueId").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.bool_or(F.col("JourneyType") == "Domestic").alias("domestic"),
+        F.bool_or(F.col("JourneyType") == "International").alias("international"),
+    )
+    joined = per_id.join(departures, (F.col("sign") == F.col("_sign")) & F.col("UniqueId").eqNullSafe(F.col("_id")))
+    known = F.col("UniqueId").isNotNull()
+    shares = {
+        "bookings": known.cast("bigint"),
+        "domestic": (known & F.col("domestic")).cast("bigint"),
+        "international": (known & F.col("international")).cast("bigint"),
+        "segment_sum": F.col("n_rows") * F.col("departures"),
+        "n_rows": F.col("n_rows"),
+    }
+    return joined.groupBy("OriginCountry").agg(*(F.sum(F.col("sign") * shares[c]).alias(c) for c in COUNTRY_SUMS))
+
+
+def summary_of_sums(sums: DataFrame) -> DataFrame:
+    """The country summary's columns from its sums."""
+    return sums.select(
+        "OriginCountry",
+        F.col("bookings").alias("TransactionCount"),
+        F.col("domestic").alias("DomesticTransactions"),
+        F.col("international").alias("InternationalTransactions"),
+        (F.col("segment_sum") / F.col("n_rows")).alias("AverageSegmentsPerTransaction"),
+    )
+
+
 def run_stream_country_summary(spark: SparkSession, root: str) -> DataFrame:
     """Keep the per-origin-country summary current while booking rows stream in.
 
-    Each batch contributes its distinct enriched rows (before the per-id
-    departure count); the summary is rebuilt from the union of all partials,
-    so ids reissued or repeated across batches are pooled exactly as in the
-    batch model.
+    Spark's state store lets each distinct enriched row through once. A batch
+    stores them as counts per booking id, country, journey type and departure
+    airport, and corrects the countries' sums for the ids that it brings, so an
+    id that is reissued or repeated later is pooled exactly as in the batch model.
     """
     folder = state_folder(spark, "country_summary", root)
     store = TableStore(spark, "tarmac_streams")
     locations = stg_locations(read_airports(spark, root))
-    schema = enriched_base(stg_transactions(spark.createDataFrame([], BOOKING_SCHEMA)), locations).schema
-
-    def summary() -> DataFrame:
-        rows = _partials(spark, folder, schema).distinct()
-        return country_summary(with_departure_counts(rows))
+    schema = "OriginCountry string, " + ", ".join(f"{c} bigint" for c in COUNTRY_SUMS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        _write_partial(enriched_base(stg_transactions(df), locations), folder, batch_id)
-        store.replace(summary(), "country_summary")
-
-    run_to_end(booking_stream(spark, root).writeStream.foreachBatch(batch), folder)
-    return summary()
+        counts = df.groupBy("UniqueId", "OriginCountry", "JourneyType", "DepartureAirportCode").agg(F.count(F.lit(1)).alias("n_rows"))
+        partial = counts.withColumn("since", F.lit(batch_id).cast("bigint"))
+        _, history, _ = take_in(spark, folder, batch_id, partial, ["UniqueId"])
+        before = _partials(spark, folder, schema, "results", batch_id - 1)
+        both = before.unionByName(country_changes(history, batch_id))
+        sums = both.groupBy("OriginCountry").agg(*(F.sum(c).alias(c) for c in COUNTRY_SUMS))
+        _write_partial(sums.coalesce(1), folder, batch_id, "results")
+        store.replace(summary_of_sums(_partials(spark, folder, schema, "results", batch_id)), "country_summary")
+
+    new_rows = enriched_base(stg_transactions(booking_stream(spark, root)), locations)
+    run_to_end(new_rows.writeStream.foreachBatch(batch), folder)
+    return summary_of_sums(latest_result(spark, folder, schema))
 
 
 ROUTE_PARTIAL = "OriginAirportCode string, DestinationAirportCode string, UniqueId string, NumberOfPassengers int"

@@ -117,12 +117,13 @@ def test_stream_resumes_over_part_files(spark, data_dir, tmp_path, monkeypatch):
     spark.read.parquet(f"{source}/airports.parquet").write.parquet(f"{root}/airports.parquet")
     original = streamed.booking_stream
     monkeypatch.setattr(streamed, "booking_stream", lambda spark, root: original(spark, root, files_per_batch=1))
-    calls = stop_at_call(monkeypatch, streamed, "_write_partial", 2)
+    # A batch writes its partial and then its result; the second one stops between the two.
+    calls = stop_at_call(monkeypatch, streamed, "_write_partial", 4)
     with pytest.raises(Exception, match="Stopped"):
         streamed.run_stream_country_summary(spark, root)
     expected = rows_of_duckdb(duckdb_over(source), models.COUNTRY_SUMMARY_SQL)
     assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)), expected)
-    assert len(calls) == 4
+    assert len(calls) == 8
     assert_same_rows(rows_of_spark(streamed.run_stream_country_summary(spark, root)), expected)
 
 
@@ -147,7 +148,7 @@ def test_row_streams_over_part_files(spark, data_dir, tmp_path):
 def test_keyed_results_over_batches_restarts_and_replaced_files(spark, data_dir, tmp_path, monkeypatch):
     """Results stay right over many batches, a stop midway, new files and a replaced table."""
     from compare import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
-    from tarmac.plans import analytics, checks
+    from tarmac.plans import analytics, checks, models
     from tarmac.streaming import bookings as streamed
 
     root = str(tmp_path / "raw")
@@ -160,6 +161,7 @@ def test_keyed_results_over_batches_restarts_and_replaced_files(spark, data_dir,
         (streamed.run_stream_route_counts, analytics.ROUTE_COUNTS_SQL),
         (streamed.run_stream_hourly_bookings, streamed.STREAM_HOURLY_BOOKINGS_SQL),
         (streamed.run_stream_dedup_bookings, checks.DISTINCT_BOOKING_ROWS_SQL),
+        (streamed.run_stream_country_summary, models.COUNTRY_SUMMARY_SQL),
     ]
 
     def all_right():
@@ -194,3 +196,23 @@ def test_a_batch_reads_only_the_groups_it_touches(spark, tmp_path):
         result = streamed.update_by_key(spark, folder, n, spark.createDataFrame(rows, "k string, v long"), ["k"], total)
     assert seen == [{"a", "b", None}, {"b"}, {None, "c"}]
     assert {r.k: r.v for r in result.collect()} == {"a": 1, "b": 7, None: 4, "c": 1}
+
+
+def test_country_sums_change_only_by_the_ids_of_a_batch(spark):
+    """Sums corrected batch by batch equal those of all rows, for ids that return with new airports or countries."""
+    from tarmac.streaming import bookings as streamed
+
+    columns = "UniqueId string, OriginCountry string, JourneyType string, DepartureAirportCode string, n_rows long, since long"
+    rows = [
+        ("a", "X", "Domestic", "P", 2, 0), ("b", "X", "International", "P", 1, 0), (None, None, "International", None, 1, 0),
+        ("a", "X", "International", "Q", 1, 1), ("a", "Y", "Domestic", "Q", 1, 1),
+        (None, "X", "Domestic", "P", 3, 2), ("c", "Y", "Domestic", None, 2, 2),
+    ]
+    sums = {}
+    for n in range(3):
+        ids = {r[0] for r in rows if r[5] == n}
+        known = spark.createDataFrame([r for r in rows if r[5] <= n and r[0] in ids], columns)
+        for r in streamed.country_changes(known, n).collect():
+            sums[r[0]] = tuple(map(sum, zip(sums.get(r[0], (0,) * 5), r[1:], strict=True)))
+    # bookings, domestic, international, departure airports summed over rows, rows
+    assert sums == {"X": (2, 1, 2, 2 * 3 + 1 + 1 * 3, 7), "Y": (2, 2, 0, 2, 3), None: (0, 0, 0, 1, 1)}
