@@ -113,14 +113,3 @@ def coerce_timestamps(df: DataFrame, decisions: TextDecisions | None = None) ->
             for c in stripped.columns
         ]
     )
-
-
-def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into NULL in every floating-point column."""
-    out = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() in ("double", "float"):
-            out.append(F.nanvl(F.col(f"`{f.name}`"), F.lit(None).cast(f.dataType)).alias(f.name))
-        else:
-            out.append(F.col(f"`{f.name}`"))
-    return df.select(*out)

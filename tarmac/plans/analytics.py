@@ -65,26 +65,17 @@ def route_counts(enriched: DataFrame) -> DataFrame:
 
 def airport_traffic(staging: DataFrame) -> DataFrame:
     """Per airport code ('' included): departures, arrivals and passengers departing."""
-    departures = staging.select(
-        F.col("DepartureAirportCode").alias("code"),
-        F.lit(1).alias("dep"),
-        F.lit(0).alias("arr"),
-        F.col("NumberOfPassengers").cast("bigint").alias("pax"),
+    ends = F.array(
+        F.struct(F.col("DepartureAirportCode").alias("code"), F.lit(True).alias("leaves")),
+        F.struct(F.col("ArrivalAirportCode").alias("code"), F.lit(False).alias("leaves")),
     )
-    arrivals = staging.select(
-        F.col("ArrivalAirportCode").alias("code"),
-        F.lit(0).alias("dep"),
-        F.lit(1).alias("arr"),
-        F.lit(None).cast("bigint").alias("pax"),
-    )
-    return (
-        departures.unionByName(arrivals)
-        .groupBy("code")
-        .agg(
-            F.sum("dep").cast("bigint").alias("departures"),
-            F.sum("arr").cast("bigint").alias("arrivals"),
-            F.coalesce(F.sum("pax"), F.lit(0)).cast("bigint").alias("passengers_departing"),
-        )
+    # Both ends come from one pass, so the bookings are parsed once.
+    uses = staging.select("NumberOfPassengers", F.explode(ends).alias("end")).select("end.*", "NumberOfPassengers")
+    leaving = F.sum(F.when(F.col("leaves"), F.col("NumberOfPassengers").cast("bigint")))
+    return uses.groupBy("code").agg(
+        F.count_if("leaves").alias("departures"),
+        F.count_if(~F.col("leaves")).alias("arrivals"),
+        F.coalesce(leaving, F.lit(0)).cast("bigint").alias("passengers_departing"),
     )
 
 

@@ -34,6 +34,12 @@ def airport_conflicts(airports: DataFrame) -> DataFrame:
     return per_code.where(F.size("countries") >= 2)
 
 
+def codes_in_roles(rows: DataFrame, roles: dict[str, str]) -> DataFrame:
+    """(code, role) for every row and role, from one pass over the rows; ``roles`` names each role's column."""
+    pairs = F.array(*(F.struct(F.col(column).alias("code"), F.lit(role).alias("role")) for role, column in roles.items()))
+    return rows.select(F.explode(pairs).alias("pair")).select("pair.*")
+
+
 def unknown_airport_codes(bookings: DataFrame, staging: DataFrame, airports: DataFrame) -> DataFrame:
     """Codes used as origin, destination, departure or arrival that no airport row lists.
 
@@ -41,10 +47,8 @@ def unknown_airport_codes(bookings: DataFrame, staging: DataFrame, airports: Dat
     table meets the anti-join against the (size-checked, broadcast) dimension.
     """
     uses = (
-        bookings.select(F.col("OriginAirportCode").alias("code"), F.lit("origin").alias("role"))
-        .unionByName(bookings.select(F.col("DestinationAirportCode").alias("code"), F.lit("destination").alias("role")))
-        .unionByName(staging.select(F.col("DepartureAirportCode").alias("code"), F.lit("departure").alias("role")))
-        .unionByName(staging.select(F.col("ArrivalAirportCode").alias("code"), F.lit("arrival").alias("role")))
+        codes_in_roles(bookings, {"origin": "OriginAirportCode", "destination": "DestinationAirportCode"})
+        .unionByName(codes_in_roles(staging, {"departure": "DepartureAirportCode", "arrival": "ArrivalAirportCode"}))
         .where(F.col("code").isNotNull() & (F.col("code") != ""))
         .groupBy("code", "role")
         .agg(F.count(F.lit(1)).alias("uses"))

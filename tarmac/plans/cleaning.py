@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.timestamps import DATETIME_PATTERNS
 from tarmac.operators.normalize import coerce_timestamps, strip_utc_marker, text_profile
 from tarmac.sources.tables import BOOKING_COLUMNS, read_bookings
 
@@ -59,20 +60,11 @@ STRIP_UTC_MARKER_SQL = (
     + "\nFROM bookings, f"
 )
 
-_PATTERNS_RE2 = [
-    r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?",
-    r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}",
-    r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}",
-    r"\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}",
-    r"\d{4}-\d{2}-\d{2}",
-    r"\d{2}/\d{2}/\d{4}",
-]
-
 DETECT_DATETIME_COLUMNS_SQL = (
     f"WITH s AS ({STRIP_UTC_MARKER_SQL}),\nc AS ("
     + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS v FROM s" for c in BOOKING_COLUMNS)
     + "),\np AS (SELECT column_name, count(v) AS non_null, greatest("
-    + ", ".join(f"count(*) FILTER (WHERE regexp_matches(v, '^{p}'))" for p in _PATTERNS_RE2)
+    + ", ".join(f"count(*) FILTER (WHERE regexp_matches(v, '^{p}'))" for p in DATETIME_PATTERNS)
     + ") AS best_matches FROM c GROUP BY column_name)\n"
     "SELECT column_name, non_null, best_matches, non_null > 0 AND best_matches > 0.8 * non_null AS is_datetime FROM p"
 )

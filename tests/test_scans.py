@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from tarmac.plans import analytics, estimates, models
+from tarmac.plans import analytics, checks, estimates, models
 
 JOBS = [
     models.run_origin_country_ranking,
     models.run_journey_type_split,
     models.run_country_summary,
     models.run_segment_distribution,
+    analytics.run_airport_traffic,
+    checks.run_unknown_airport_codes,
     analytics.run_country_pair_matrix,
     analytics.run_daily_bookings,
     analytics.run_passengers_by_country,
