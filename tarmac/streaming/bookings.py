@@ -182,7 +182,9 @@ def _partials(spark: SparkSession, folder: str, schema, kind: str = "partials",
     return stored.select(*empty.columns)
 
 
-def take_in(spark: SparkSession, folder: str, batch_id: int, partial: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame, Column]:
+def take_in(
+    spark: SparkSession, folder: str, batch_id: int, partial: DataFrame, keys: list[str]
+) -> tuple[DataFrame, DataFrame, Column]:
     """Store a batch's partial and return the groups it touches, all their partials, and how the two are matched.
 
     Only the buckets that hold these groups are read.
@@ -315,8 +317,9 @@ def run_stream_country_summary(spark: SparkSession, root: str) -> DataFrame:
     schema = "OriginCountry string, " + ", ".join(f"{c} bigint" for c in COUNTRY_SUMS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        counts = df.groupBy("UniqueId", "OriginCountry", "JourneyType", "DepartureAirportCode").agg(F.count(F.lit(1)).alias("n_rows"))
-        partial = counts.withColumn("since", F.lit(batch_id).cast("bigint"))
+        partial = df.groupBy("UniqueId", "OriginCountry", "JourneyType", "DepartureAirportCode").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.lit(batch_id).cast("bigint").alias("since")
+        )
         _, history, _ = take_in(spark, folder, batch_id, partial, ["UniqueId"])
         before = _partials(spark, folder, schema, "results", batch_id - 1)
         both = before.unionByName(country_changes(history, batch_id))
