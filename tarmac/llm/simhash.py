@@ -88,7 +88,11 @@ def first_shared_variant(pos: Column, differing: Column, max_bits: int) -> Colum
 
 
 def links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(src, dst) pairs of different fingerprints within ``max_bits`` bits; ``prints`` holds each one once."""
+    """(src, dst) pairs of different fingerprints within ``max_bits`` bits; ``prints`` holds each one once.
+
+    The variants take many times the room of their fingerprints, by whose size
+    Spark would choose to broadcast them, so they are joined by a shuffle.
+    """
     index = prints.select("fingerprint", F.posexplode(deletion_variants(F.col("fingerprint"), max_bits)))
     a = index.select(F.col("pos"), F.col("col"), F.col("fingerprint").alias("src"))
     b = index.select(F.col("pos"), F.col("col"), F.col("fingerprint").alias("dst"))
@@ -96,7 +100,7 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
     near = (F.col("src") < F.col("dst")) & (F.bit_count(differing) <= max_bits)
     same_variant = (a["pos"] == b["pos"]) & (a["col"] == b["col"])
     once = first_shared_variant(a["pos"], differing, max_bits)
-    return a.join(b, same_variant & near & once).select("src", "dst")
+    return a.join(b.hint("merge"), same_variant & near & once).select("src", "dst")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
