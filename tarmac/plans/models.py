@@ -151,7 +151,9 @@ def with_departure_counts(rows: DataFrame) -> DataFrame:
     departures = distinct_count_per_key(
         rows, ["UniqueId"], "DepartureAirportCode", "NumberOfSegments"
     ).withColumnRenamed("UniqueId", "_id")
-    joined = rows.join(departures, rows["UniqueId"].eqNullSafe(departures["_id"]), "left")
+    # There is a count for every booking. Spark plans by the size of the compressed
+    # source, which can make the counts look small enough to broadcast.
+    joined = rows.join(departures.hint("merge"), rows["UniqueId"].eqNullSafe(departures["_id"]), "left")
     counted = {"NumberOfSegments": F.coalesce(F.col("NumberOfSegments"), F.lit(0)).cast("bigint").alias("NumberOfSegments")}
     order = [*STAGING_COLUMNS, "OriginCountry", "DestinationCountry", "NumberOfSegments", "JourneyType"]
     return joined.select(*[counted.get(c, c) for c in order if c in counted or c in rows.columns])

@@ -1,6 +1,6 @@
 """Plans whose work must follow the input: texts parsed once, no join that multiplies rows, no large broadcast."""
 
-from tarmac.plans import inbox
+from tarmac.plans import inbox, models
 
 BOOKING = "UniqueId string, TransactionDateUTC string, OriginAirportCode string, DestinationAirportCode string, Itinerary string, OneWayOrReturn string, Segment string"
 SEGMENT = '[{"DepartureAirportCode": "AAA", "ArrivalAirportCode": "BBB"}, {"DepartureAirportCode": "BBB", "ArrivalAirportCode": "CCC"}]'
@@ -20,6 +20,12 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_departure_counts_are_never_broadcast(spark):
+    rows = models.enriched_base(models.stg_transactions(bookings(spark)), airports(spark))
+    last_join = next(line for line in optimized(models.with_departure_counts(rows)).splitlines() if "Join" in line)
+    assert "strategy=merge" in last_join
+
+
 def test_array_texts_are_never_broadcast(spark, data_dir):
     result = inbox.run_arrays_to_json(spark, f"{data_dir}/sf0.001")
     last_join = next(line for line in optimized(result).splitlines() if "Join" in line)
