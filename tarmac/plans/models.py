@@ -133,8 +133,13 @@ def transactions_enriched(staging: DataFrame, locations: DataFrame) -> DataFrame
 
 
 def enriched_base(staging: DataFrame, locations: DataFrame) -> DataFrame:
-    """Distinct segment rows with countries and journey type (everything but the departure count)."""
-    typed = with_countries(staging, locations).withColumn(
+    """Distinct segment rows with countries and journey type (everything but the departure count).
+
+    An airport may be listed many times. Only its distinct countries are looked
+    up, since each further match would multiply the rows before they are made distinct.
+    """
+    countries = locations.select("AirportCode", "CountryName").distinct()
+    typed = with_countries(staging, countries).withColumn(
         "JourneyType", journey_type(F.col("OriginCountry"), F.col("DestinationCountry"))
     )
     return typed.distinct()

@@ -20,6 +20,12 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_repeated_airports_do_not_multiply_rows(spark):
+    repeated = airports(spark).repartition(2)
+    plan = optimized(models.enriched_base(models.stg_transactions(bookings(spark)), repeated))
+    assert plan.count("Aggregate [AirportCode") == 2
+
+
 def test_departure_counts_are_never_broadcast(spark):
     rows = models.enriched_base(models.stg_transactions(bookings(spark)), airports(spark))
     last_join = next(line for line in optimized(models.with_departure_counts(rows)).splitlines() if "Join" in line)
