@@ -18,12 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import json_elements, json_int_field, json_string_field
+from tarmac.functions.json import json_elements, json_int_field
+from tarmac.operators.relational import lookup
 from tarmac.operators.sketches import in_hash_sample
 from tarmac.plans.analytics import airport_traffic
-from tarmac.plans.models import enriched_base_from, stg_transactions
-from tarmac.plans.segments import consecutive_pairs
-from tarmac.sources.tables import bounded_broadcast, read_bookings, stored
+from tarmac.plans.models import enriched_base_from, stg_locations, stg_transactions
+from tarmac.plans.segments import consecutive_pairs, segment_ends
+from tarmac.sources.tables import bounded_broadcast, ensure_checkpoint_dir, read_airports, read_bookings, stored
 
 TRIP_LABELS = ["One Way", "Return"]
 HOLDOUT_SHARE = 0.2
@@ -32,16 +33,23 @@ LONGEST_PAUSE = 30  # days without any booking that a continuous calendar may ha
 
 
 def segment_features(df: DataFrame) -> DataFrame:
-    """Numeric features of each row's Segment array (never its label or itinerary)."""
-    elements = json_elements(F.col("Segment"))
-    departures = F.transform(elements, lambda e: json_string_field(e, "DepartureAirportCode"))
-    arrivals = F.transform(elements, lambda e: json_string_field(e, "ArrivalAirportCode"))
-    legs = F.transform(elements, lambda e: json_int_field(e, "LegNumber"))
-    pairs = consecutive_pairs(elements)
-    n = F.size(elements)
-    return df.select(
-        "*",
-        n.cast("double").alias("f_elements"),
+    """Numeric features of each row's Segment array (never its label or itinerary).
+
+    The text is parsed and its fields are read in steps of their own, once for all features.
+    """
+    elements = F.col("_elements")
+    parsed = df.select("*", json_elements(F.col("Segment")).alias("_elements"))
+    read = parsed.select(
+        *df.columns,
+        segment_ends(elements).alias("_ends"),
+        F.transform(elements, lambda e: json_int_field(e, "LegNumber")).alias("_legs"),
+    )
+    ends, legs = F.col("_ends"), F.col("_legs")
+    departures, arrivals = ends["departure"], ends["arrival"]
+    pairs = consecutive_pairs(ends)
+    return read.select(
+        *df.columns,
+        F.size(ends).cast("double").alias("f_elements"),
         F.size(F.array_distinct(departures)).cast("double").alias("f_departures"),
         F.size(F.filter(legs, lambda x: x == 2)).cast("double").alias("f_return_legs"),
         F.size(F.filter(legs, lambda x: x.isNull())).cast("double").alias("f_missing_legs"),

@@ -125,24 +125,34 @@ def return_bookings_by_origin(bookings: DataFrame) -> DataFrame:
 # -- consecutive segments inside each row ------------------------------------
 
 
-def consecutive_pairs(elements: Column) -> Column:
-    """Array of struct(position k, arrival of k, departure of k+1) for k = 1 .. n-1."""
-    arrivals = F.transform(elements, lambda e: json_string_field(e, "ArrivalAirportCode"))
-    departures = F.transform(elements, lambda e: json_string_field(e, "DepartureAirportCode"))
-    n = F.size(elements)
-    index = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
+def segment_ends(elements: Column) -> Column:
+    """Array of struct(departure, arrival) with the airport codes of each element, '' when missing."""
+    return F.transform(
+        elements,
+        lambda e: F.struct(
+            json_string_field(e, "DepartureAirportCode").alias("departure"),
+            json_string_field(e, "ArrivalAirportCode").alias("arrival"),
+        ),
+    )
+
+
+def consecutive_pairs(ends: Column) -> Column:
+    """Array of struct(position k, arrival of k, departure of k+1) for k = 1 .. n-1, given ``segment_ends``.
+
+    ``ends`` should be a stored or computed column, since it is used several times.
+    """
+    following = F.slice(ends, 2, F.size(ends))
     return F.transform(
-        index,
-        lambda k: F.struct(
-            k.alias("position"),
-            F.element_at(arrivals, k).alias("arrival"),
-            F.element_at(departures, k + 1).alias("next_departure"),
+        following,
+        lambda e, i: F.struct(
+            (i + 1).alias("position"), F.get(ends, i)["arrival"].alias("arrival"), e["departure"].alias("next_departure")
         ),
     )
 
 
 def booking_pairs(bookings: DataFrame, keep: list[str]) -> DataFrame:
-    pairs = bookings.select(*keep, F.explode(consecutive_pairs(json_elements(F.col("Segment")))).alias("p"))
+    ends = bookings.select(*keep, segment_ends(json_elements(F.col("Segment"))).alias("_ends"))
+    pairs = ends.select(*keep, F.explode(consecutive_pairs(F.col("_ends"))).alias("p"))
     return pairs.select(*keep, "p.position", "p.arrival", "p.next_departure")
 
 
