@@ -1,6 +1,6 @@
 """Plans whose work must follow the input: texts parsed once, no join that multiplies rows, no large broadcast."""
 
-from tarmac.plans import inbox, learning, models
+from tarmac.plans import inbox, learning, models, segments
 
 BOOKING = "UniqueId string, TransactionDateUTC string, OriginAirportCode string, DestinationAirportCode string, Itinerary string, OneWayOrReturn string, Segment string"
 SEGMENT = '[{"DepartureAirportCode": "AAA", "ArrivalAirportCode": "BBB"}, {"DepartureAirportCode": "BBB", "ArrivalAirportCode": "CCC"}]'
@@ -20,6 +20,10 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_connections_parse_each_text_once(spark):
+    assert optimized(segments.connections(bookings(spark).repartition(2))).count("from_json") == 1
+
+
 def test_trip_features_parse_each_text_once(spark):
     assert optimized(learning.segment_features(bookings(spark).repartition(2))).count("from_json") == 1
 
