@@ -102,14 +102,32 @@ def run_trip_type_classifier(spark: SparkSession, root: str) -> DataFrame:
     return trip_type_classifier(read_bookings(spark, root)).drop("label_text", "held_out")
 
 
+def international_shares(staging: DataFrame, locations: DataFrame) -> DataFrame:
+    """(code, international_share): the share of a departure airport's enriched rows that are international.
+
+    Airports listed under several countries give an enriched row for every pair
+    of an origin and a destination country. These rows are counted from the sets
+    of countries instead of being built, so the work follows the segments.
+    """
+    unnamed = F.max(F.col("CountryName").isNull().cast("int"))
+    listed = locations.groupBy("AirportCode").agg(F.collect_set("CountryName").alias("names"), unnamed.alias("unnamed"))
+    ends = ["OriginAirportCode", "DestinationAirportCode"]
+    rows = staging.distinct().groupBy("DepartureAirportCode", *ends).agg(F.count(F.lit(1)).alias("n"))
+    for end in ends:
+        rows = lookup(rows, listed, end, "AirportCode", {"names": f"{end}_names", "unnamed": f"{end}_unnamed"})
+    names = [F.coalesce(f"{end}_names", F.array().cast("array<string>")) for end in ends]
+    # An unlisted airport has one country, which is null, like an airport without a country name.
+    origins, destinations = (F.size(own) + F.coalesce(f"{end}_unnamed", F.lit(1)) for own, end in zip(names, ends, strict=True))
+    pairs = F.sum(F.col("n") * origins * destinations)
+    domestic = F.sum(F.col("n") * F.size(F.array_intersect(*names)))
+    return rows.groupBy(F.col("DepartureAirportCode").alias("code")).agg(((pairs - domestic) / pairs).alias("international_share"))
+
+
 def airport_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Per airport: departures, arrivals, passengers departing and international share of departures."""
-    bookings = read_bookings(spark, root)
-    traffic = airport_traffic(stg_transactions(bookings)).where(F.col("code") != "")
-    enriched = enriched_base_from(spark, root)
-    share = enriched.groupBy(F.col("DepartureAirportCode").alias("code")).agg(
-        F.avg((F.col("JourneyType") == "International").cast("double")).alias("international_share")
-    )
+    staging = stg_transactions(read_bookings(spark, root))
+    traffic = airport_traffic(staging).where(F.col("code") != "")
+    share = international_shares(staging, stg_locations(read_airports(spark, root)))
     return traffic.join(share, "code", "left").fillna(0.0, ["international_share"])
 
 
@@ -122,6 +140,9 @@ def run_airport_traffic_clusters(spark: SparkSession, root: str, k: int = 4) ->
             "f_international": F.col("international_share"),
         }
     )
+    # Fitting reads the profiles many times.
+    ensure_checkpoint_dir(spark)
+    profiles = profiles.checkpoint()
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=["f_volume", "f_passengers", "f_international"], outputCol="raw"),

@@ -1,5 +1,7 @@
 """Plans whose work must follow the input: texts parsed once, no join that multiplies rows, no large broadcast."""
 
+from pyspark.sql import functions as F
+
 from tarmac.plans import inbox, learning, models, segments
 
 BOOKING = "UniqueId string, TransactionDateUTC string, OriginAirportCode string, DestinationAirportCode string, Itinerary string, OneWayOrReturn string, Segment string"
@@ -44,3 +46,12 @@ def test_array_texts_are_never_broadcast(spark, data_dir):
     result = inbox.run_arrays_to_json(spark, f"{data_dir}/sf0.001")
     last_join = next(line for line in optimized(result).splitlines() if "Join" in line)
     assert "strategy=merge" in last_join
+
+
+def test_international_shares_equal_those_of_the_enriched_rows(spark):
+    staging = models.stg_transactions(bookings(spark).union(bookings(spark)))
+    international = (F.col("JourneyType") == "International").cast("double")
+    rows = models.enriched_base(staging, airports(spark))
+    expected = {r[0]: r[1] for r in rows.groupBy("DepartureAirportCode").agg(F.avg(international)).collect()}
+    found = {r.code: r.international_share for r in learning.international_shares(staging, airports(spark)).collect()}
+    assert found == expected and 0 < found["AAA"] < 1
