@@ -106,6 +106,9 @@ def links(prints: DataFrame, max_bits: int) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, text_key, fingerprint, root, component_id) for every document row.
 
+    Tables with a row for each fingerprint are joined by a shuffle, so that the
+    driver never holds them for a broadcast.
+
     ``root`` is one fingerprint of the group and ``component_id`` the smallest
     doc_id that links lead to. A null or
     wordless text has fingerprint zero and is linked like any other. Rows that
@@ -117,12 +120,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) ->
     pairs = stored(links(prints.select("fingerprint"), max_bits))
     ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     roots = connected_components(ends, pairs)
-    placed = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
+    placed = prints.join(roots.hint("merge"), prints["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
     )
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_print = placed.join(smallest, "root").select("fingerprint", "root", "component_id")
-    return own.join(by_print, "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
+    by_print = placed.join(smallest.hint("merge"), "root").select("fingerprint", "root", "component_id")
+    return own.join(by_print.hint("merge"), "fingerprint").select("doc_id", "text_key", "fingerprint", "root", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -135,7 +138,7 @@ def keep_one_per_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> Da
     kept = near_duplicate_groups(docs, words, max_bits).groupBy("root").agg(first).select("first.doc_id", "first.text_key")
     marked = docs.withColumn("_text_key", F.xxhash64("text"))
     same = marked["doc_id"].eqNullSafe(kept["doc_id"]) & (marked["_text_key"] == kept["text_key"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    return marked.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, root: str) -> DataFrame:
