@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tarmac.functions.json import json_elements
 from tarmac.plans import inbox, learning, models, segments
 
 BOOKING = "UniqueId string, TransactionDateUTC string, OriginAirportCode string, DestinationAirportCode string, Itinerary string, OneWayOrReturn string, Segment string"
@@ -55,3 +56,9 @@ def test_international_shares_equal_those_of_the_enriched_rows(spark):
     expected = {r[0]: r[1] for r in rows.groupBy("DepartureAirportCode").agg(F.avg(international)).collect()}
     found = {r.code: r.international_share for r in learning.international_shares(staging, airports(spark)).collect()}
     assert found == expected and 0 < found["AAA"] < 1
+
+
+def test_elements_are_built_by_the_parser(spark):
+    """Not copied out of a value that holds the whole array."""
+    elements = json_elements(F.col("Segment")).alias("e")
+    assert "array<variant>" not in optimized(bookings(spark).repartition(2).select(elements)).replace("array<array<variant>>", "").lower()
