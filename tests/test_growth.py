@@ -1,9 +1,11 @@
 """Plans whose work must follow the input: texts parsed once, no join that multiplies rows, no large broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from tarmac.functions.json import json_elements
+from tarmac.functions.json import json_elements, parse_json_value
 from tarmac.plans import inbox, learning, models, segments
+from tarmac.sources.landing import line_facts, object_levels
 
 BOOKING = "UniqueId string, TransactionDateUTC string, OriginAirportCode string, DestinationAirportCode string, Itinerary string, OneWayOrReturn string, Segment string"
 SEGMENT = '[{"DepartureAirportCode": "AAA", "ArrivalAirportCode": "BBB"}, {"DepartureAirportCode": "BBB", "ArrivalAirportCode": "CCC"}]'
@@ -62,3 +64,32 @@ def test_elements_are_built_by_the_parser(spark):
     """Not copied out of a value that holds the whole array."""
     elements = json_elements(F.col("Segment")).alias("e")
     assert "array<variant>" not in optimized(bookings(spark).repartition(2).select(elements)).replace("array<array<variant>>", "").lower()
+
+
+@pytest.mark.parametrize(
+    ("text", "levels"),
+    [
+        ('{"a": 1, "b": [1, 2], "c": {}}', 2),
+        ('{"a": 1, "b": [{"c": 2}]}', 1),
+        ('{"a": {"b": [{"c": 2}]}, "d": {"e": 1}}', 2),
+        ('{"a b": {"c>`<d": 1}}', 2),
+        ('{"a>b": {"c>": {"d": 1}}}', 3),
+        ('{"a": {"b": {"c": {"d": 1}}}}', 3),
+        ("7", 1),
+    ],
+)
+def test_levels_of_objects_are_known_from_the_schema(spark, text, levels):
+    row = spark.createDataFrame([(text,)], "t string").select(object_levels(F.schema_of_variant(parse_json_value(F.col("t"))))).first()
+    assert row[0] == levels
+
+
+def landed(spark, files):
+    rows = [(path, i, line) for path, lines in files.items() for i, line in enumerate(lines, 1)]
+    return spark.createDataFrame(rows, "path string, line_no long, text string").withColumn("landed_at", F.lit("2025-01-01").cast("timestamp"))
+
+
+def test_lines_carry_their_record_counts(spark):
+    """So that counting the records of a file doesn't read their values again."""
+    lines = landed(spark, {"a.json": ['{"a": 1}', '[{"a": 1}, {}]', '[1, {"a": 1}]', "", "{broken"]})
+    facts = line_facts(lines).orderBy("line_no").select("n_records", "n_keyed", "record_line").collect()
+    assert [tuple(r) for r in facts] == [(1, 1, True), (2, 1, True), (2, 1, False), (0, 0, True), (0, 0, False)]
