@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.json import json_elements, parse_json_value
 from tarmac.plans import inbox, learning, models, segments
 from tarmac.sources.landing import line_facts, object_levels
+from tarmac.sources.loader import load_directory
+from tarmac.sources.store import TableStore
 
 BOOKING = "UniqueId string, TransactionDateUTC string, OriginAirportCode string, DestinationAirportCode string, Itinerary string, OneWayOrReturn string, Segment string"
 SEGMENT = '[{"DepartureAirportCode": "AAA", "ArrivalAirportCode": "BBB"}, {"DepartureAirportCode": "BBB", "ArrivalAirportCode": "CCC"}]'
@@ -93,3 +95,13 @@ def test_lines_carry_their_record_counts(spark):
     lines = landed(spark, {"a.json": ['{"a": 1}', '[{"a": 1}, {}]', '[1, {"a": 1}]', "", "{broken"]})
     facts = line_facts(lines).orderBy("line_no").select("n_records", "n_keyed", "record_line").collect()
     assert [tuple(r) for r in facts] == [(1, 1, True), (2, 1, True), (2, 1, False), (0, 0, True), (0, 0, False)]
+
+
+def test_tables_of_one_folder_share_its_schema(spark):
+    """A published table doesn't read the columns of its files again."""
+    store = TableStore(spark, "shared_schema")
+    load_directory(spark, landed(spark, {f"{n}.json": ['{"v": %d}' % n] for n in range(3)}), store)
+    for n in range(3):
+        described = spark.sql(f"DESCRIBE EXTENDED {store.qualified(str(n))}").where("col_name = 'View Text'").first()
+        assert "parquet.`" not in described.data_type
+        assert store.read(str(n)).columns == ["v"] and store.read(str(n)).first().v == n
