@@ -64,8 +64,8 @@ def test_international_shares_equal_those_of_the_enriched_rows(spark):
 
 def test_elements_are_built_by_the_parser(spark):
     """Not copied out of a value that holds the whole array."""
-    elements = json_elements(F.col("Segment")).alias("e")
-    assert "array<variant>" not in optimized(bookings(spark).repartition(2).select(elements)).replace("array<array<variant>>", "").lower()
+    plan = optimized(bookings(spark).repartition(2).select(json_elements(F.col("Segment")).alias("e")))
+    assert "from_json" in plan and "$, ArrayType(VariantType" not in plan
 
 
 @pytest.mark.parametrize(
