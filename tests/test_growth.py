@@ -105,3 +105,14 @@ def test_tables_of_one_folder_share_its_schema(spark):
         described = spark.sql(f"DESCRIBE EXTENDED {store.qualified(str(n))}").where("col_name = 'View Text'").first()
         assert "parquet.`" not in described.data_type
         assert store.read(str(n)).columns == ["v"] and store.read(str(n)).first().v == n
+
+
+def test_stored_files_follow_the_rows_and_not_the_landed_files(spark):
+    """Sixty made-up files of one record each are kept, and written as tables, in a few files."""
+    landed = spark.range(60).selectExpr("concat('in/f', id, '.json') path", "1L line_no", """concat('{"v": ', id, '}') text""", "timestamp'2025-03-01' landed_at")
+    store = TableStore(spark, "few_stored_files")
+    loaded = load_directory(spark, landed, store).loaded
+    assert len(loaded.written) == 60
+    written = [file for folder in {t.folder for t in loaded.written} for file in spark.read.parquet(folder).inputFiles()]
+    assert len(written) <= 10 and len(loaded.records.inputFiles()) <= 10
+    assert [store.read(f"f{i}").collect() for i in (0, 7, 59)] == [[(0,)], [(7,)], [(59,)]]
