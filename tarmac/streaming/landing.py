@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tarmac.sources import landing, loader
 from tarmac.sources.landing import VERSION
 from tarmac.sources.store import TableStore
-from tarmac.sources.tables import LANDING_FILES
+from tarmac.sources.tables import LANDING_FILES, stored
 from tarmac.streaming.bookings import FILES_PER_BATCH, _partials, _write_partial, run_to_end, state_folder, table_stream
 
 LANDING_SCHEMA = "path string, line_no bigint, text string, landed_at timestamp"
@@ -28,7 +28,7 @@ AUDIT_SCHEMA = "path string, landed_at timestamp, table_name string, status stri
 
 def load_tables(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
     """Load the newest readable version of every table in ``lines``; return an audit row for each version."""
-    result = loader.analyse(spark, lines, lines.select(*VERSION).distinct())
+    result = loader.analyse(spark, lines)
     audit = result.parsed.status.select(
         *VERSION,
         landing.table_name_of(F.col("path")).alias("table_name"),
@@ -66,7 +66,7 @@ def run_stream_landing_loads(spark: SparkSession, root: str, files_per_batch: in
     def batch(df: DataFrame, batch_id: int) -> None:
         _write_partial(df.where(landing.is_json_path(F.col("path"))), f"{folder}/lines", batch_id)
         arrived = _partials(spark, f"{folder}/lines", LANDING_SCHEMA).withColumn("table_name", table_name)
-        touched = df.select(table_name.alias("table_name")).distinct()
+        touched = stored(df.select(table_name.alias("table_name")).distinct(), "touched")
         lines = arrived.join(touched, "table_name", "left_semi").drop("table_name")
         audit = load_tables(spark, lines, store)
         _write_partial(audit.withColumn("batch_id", F.lit(batch_id).cast("bigint")), folder, batch_id)

@@ -216,3 +216,11 @@ def test_country_sums_change_only_by_the_ids_of_a_batch(spark):
             sums[r[0]] = tuple(map(sum, zip(sums.get(r[0], (0,) * 5), r[1:], strict=True)))
     # bookings, domestic, international, departure airports summed over rows, rows
     assert sums == {"X": (2, 1, 2, 2 * 3 + 1 + 1 * 3, 7), "Y": (2, 2, 0, 2, 3), None: (0, 0, 0, 1, 1)}
+
+
+def test_a_stream_batch_reads_its_lines_for_parsing_only(spark, monkeypatch):
+    """All lines of a batch are loaded, so none are looked up by their version first."""
+    monkeypatch.setattr(streamed_landing.landing, "lines_of", lambda lines, versions: pytest.fail("looked up"))
+    lines = spark.sql("""SELECT 'in/a.json' path, 1L line_no, '{"v": 1}' text, timestamp'2025-03-01' landed_at""")
+    audit = streamed_landing.load_tables(spark, lines, TableStore(spark, "one_batch")).collect()
+    assert [(r.table_name, r.status, r.records) for r in audit] == [("a", "loaded", 1)]
